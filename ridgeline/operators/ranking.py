@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows by `order` with their 1-based rank.
@@ -37,6 +39,7 @@ def dense_index(spark: SparkSession, df: DataFrame, col: str, index_col: str = "
     local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     # Materialise once in the checkpoint folder so the counts and the numbering see the
     # same partition layout, even if an executor is lost in between.
+    ensure_checkpoint_dir(spark)
     local = local.checkpoint(eager=True)
     sizes = sorted((r["_part"], r["n"]) for r in local.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], 0

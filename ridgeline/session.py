@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not checkpoint and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task runs on this host, so a fresh scratch
+        # folder here is shared by all of them.  Clusters must name a shared folder.
+        checkpoint = tempfile.mkdtemp(prefix="ridgeline-")
+        spark.sparkContext.setCheckpointDir(checkpoint)
+        checkpoint = spark.sparkContext.getCheckpointDir() or checkpoint
     if not checkpoint:
         raise RuntimeError(
             "No shared output folder: set spark.checkpoint.dir (or ridgeline.output.dir) "
@@ -46,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return checkpoint.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, created for local sessions that lack one."""
+    shared_dir(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 class Workspace:
     """Folder of side tables written by one run of one job.
 
