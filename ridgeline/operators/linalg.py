@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Partial-sum vectors are added on the driver when (width x partitions) stays below this
+# many doubles; wider ones (Gram matrices of wide data) are added by a JVM aggregate.
+DRIVER_PARTIALS_LIMIT = 2_000_000
+
+
 def stack_arrays(series: pd.Series, width: int | None = None) -> np.ndarray:
     """An (n, d) float64 matrix from a pandas column of equal-length arrays."""
     if len(series) == 0:
@@ -24,8 +29,12 @@ def stack_arrays(series: pd.Series, width: int | None = None) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def partition_sums(df: DataFrame, width: int, fn: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """Element-wise sum over all rows of fn(batch), a vector of length `width` per batch."""
+def partition_sums(df: DataFrame, width: int, fn: Callable[[pd.DataFrame], np.ndarray],
+                   partitions: int | None = None) -> np.ndarray:
+    """Element-wise sum over all rows of fn(batch), a vector of length `width` per batch.
+
+    `partitions`, when known, saves planning the input just to count its partitions.
+    """
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros(width)
         seen = False
@@ -37,6 +46,15 @@ def partition_sums(df: DataFrame, width: int, fn: Callable[[pd.DataFrame], np.nd
             yield pd.DataFrame({"s": [acc.tolist()]})
 
     parts = df.mapInPandas(partials, "s array<double>")
+    if partitions is None:
+        partitions = df.rdd.getNumPartitions()
+    if width * max(1, partitions) <= DRIVER_PARTIALS_LIMIT:
+        # Few, narrow partials: fetch one vector per partition and add them here, which
+        # saves the shuffle stage of a distributed sum.
+        acc = np.zeros(width)
+        for r in parts.collect():
+            acc += np.asarray(r["s"], dtype=np.float64)
+        return acc
     row = parts.select(array_to_vector("s").alias("v")).agg(Summarizer.sum(F.col("v")).alias("t")).first()
     if row is None or row["t"] is None:
         return np.zeros(width)

@@ -6,9 +6,9 @@ else 0.  Squared: (w.x - y) x.  L2: w <- w (1 - eta l2) - eta g.  L1: w <- w - e
 every weight moves towards 0 by eta l1, stopping at 0.  Weights start at 0; an intercept is
 a leading constant feature whose weight starts at 1.0 and is penalised like the others.
 
-Logistic and hinge need one pass per iteration: each pass is a single Catalyst aggregate
-that advances every requested setting at once, with the weights inlined as literals, so the
-gradient sums stay in generated code and only d numbers per setting reach the driver.
+Logistic and hinge need one pass per iteration: each pass advances every requested setting
+at once (per-partition NumPy partial sums added by one JVM aggregate), and only d numbers
+per setting reach the driver.
 Squared loss has sufficient statistics: one pass builds X^T X and X^T y, after which every
 iteration of every setting is a d x d product on the driver.
 """
@@ -22,8 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.vectors import linear_combination
-from ridgeline.operators.linalg import gram_statistics
+from ridgeline.operators.linalg import gram_statistics, partition_sums
 
 
 @dataclass(frozen=True)
@@ -69,63 +68,72 @@ def _start(d: int, intercept: bool) -> np.ndarray:
     return w
 
 
-def _margin(xs: list[Column], w: np.ndarray, intercept: bool) -> Column:
-    if intercept:
-        return linear_combination(xs, w[1:], bias=w[0])
-    return linear_combination(xs, w)
-
-
-def _multiplier(loss: str, margin: Column, y: Column) -> Column:
-    if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y
-    if loss == "hinge":
-        s = F.lit(2.0) * y - F.lit(1.0)
-        return F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
-    if loss == "squared":
-        return margin - y
-    raise ValueError(f"unknown loss {loss}")
+def _gradients(x: np.ndarray, y: np.ndarray, keys: list[tuple], weights: list[np.ndarray]) -> np.ndarray:
+    """Summed gradients of every active chain over one batch, concatenated."""
+    out = []
+    ones = np.ones((x.shape[0], 1))
+    for key, w in zip(keys, weights):
+        xb = np.hstack([ones, x]) if key[4] else x
+        margin = xb @ w
+        if key[0] == "logistic":
+            mult = 1.0 / (1.0 + np.exp(-margin)) - y
+        elif key[0] == "hinge":
+            s = 2.0 * y - 1.0
+            mult = np.where(s * margin < 1.0, -s, 0.0)
+        elif key[0] == "squared":
+            mult = margin - y
+        else:
+            raise ValueError(f"unknown loss {key[0]}")
+        out.append(xb.T @ mult)
+    return np.concatenate(out) if out else np.zeros(0)
 
 
 def descend_by_passes(xy: DataFrame, xs: list[Column], settings: list[Descent]) -> dict[Descent, dict[int, np.ndarray]]:
-    """Run every setting; one aggregate over `xy` per iteration advances all of them.
+    """Run every setting; one pass over `xy` per iteration advances all of them.
 
-    Returns, per setting, the weights after each iteration count it asked for.  A chain whose
-    weights stop being finite is frozen there and reported as non-finite.
+    `xy` holds the feature columns named by `xs` and the label `y`.  Each pass sums the
+    gradients of all active settings per partition with NumPy and adds the partials in one
+    JVM aggregate; the weights travel in the task closure, so no code is regenerated per
+    iteration.  Returns, per setting, the weights after each iteration count it asked for.
+    A chain whose weights stop being finite is frozen there and reported as non-finite.
     """
     d = len(xs)
+    names = [f"x{j}" for j in range(d)]
+    data = xy.select(*[c.alias(n) for c, n in zip(xs, names)], F.col("y").cast("double").alias("y"))
     chains: dict[tuple, list[Descent]] = {}
     for s in settings:
         chains.setdefault(s.chain(), []).append(s)
     state = {key: _start(d, key[4]) for key in chains}
-    need = {key: max(max(s.wanted()) for s in group) for key, group in chains.items()}
-    recorded: dict[tuple, dict[int, np.ndarray]] = {key: {} for key in chains}
-    for key, group in chains.items():
-        if 0 in {i for s in group for i in s.wanted()}:
-            recorded[key][0] = state[key].copy()
-    y = F.col("y")
+    wanted = {key: {i for s in group for i in s.wanted()} for key, group in chains.items()}
+    need = {key: max(w) for key, w in wanted.items()}
+    recorded: dict[tuple, dict[int, np.ndarray]] = {key: ({0: state[key].copy()} if 0 in wanted[key] else {})
+                                                     for key in chains}
+    n_rows = None
+    partitions = data.rdd.getNumPartitions()
     for t in range(1, max(need.values(), default=0) + 1):
         active = [key for key in chains if need[key] >= t and np.all(np.isfinite(state[key]))]
         if not active:
             break
-        mults = [_multiplier(key[0], _margin(xs, state[key], key[4]), y).alias(f"m{i}")
-                 for i, key in enumerate(active)]
-        projected = xy.select(*xs, *mults)
-        aggs = []
-        for i, key in enumerate(active):
-            m = F.col(f"m{i}")
-            if key[4]:
-                aggs.append(F.avg(m))
-            aggs += [F.avg(m * F.col(f"x{j}")) for j in range(d)]
-        row = projected.agg(*aggs).first()
+        weights = [state[key] for key in active]
+        width = sum(d + (1 if key[4] else 0) for key in active) + 1
+
+        def fn(batch, keys=tuple(active), ws=tuple(weights)):
+            x = batch[names].to_numpy(dtype=np.float64)
+            y = batch["y"].to_numpy(dtype=np.float64)
+            with np.errstate(all="ignore"):
+                return np.concatenate([_gradients(x, y, list(keys), list(ws)), [float(len(y))]])
+
+        total = partition_sums(data, width, fn, partitions)
+        n_rows = total[-1]
         pos = 0
         for key in active:
-            width = d + (1 if key[4] else 0)
-            g = np.array([np.nan if v is None else v for v in row[pos:pos + width]], dtype=np.float64)
-            pos += width
-            eta = key[1] / math.sqrt(t)
-            state[key] = _update(state[key], g, eta, key[2], key[3])
+            k = d + (1 if key[4] else 0)
+            g = total[pos:pos + k] / n_rows if n_rows else np.full(k, np.nan)
+            pos += k
+            with np.errstate(all="ignore"):
+                state[key] = _update(state[key], g, key[1] / math.sqrt(t), key[2], key[3])
         for key in chains:
-            if need[key] >= t and t in {i for s in chains[key] for i in s.wanted()}:
+            if need[key] >= t and t in wanted[key]:
                 recorded[key][t] = state[key].copy()
     out = {}
     for key, group in chains.items():
