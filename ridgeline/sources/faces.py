@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ridgeline.functions.text import label_from_path
@@ -94,7 +95,9 @@ def _pixels(content: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-pixel_vector = pandas_udf(_pixels, "array<double>")
+# A type object, not a DDL string: parsing DDL needs a session, which workers importing
+# this module do not have.
+pixel_vector = pandas_udf(_pixels, T.ArrayType(T.DoubleType()))
 
 
 def decoded_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
