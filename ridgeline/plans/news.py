@@ -6,6 +6,7 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.hashing import poisson_cdf, poisson_copies, uniform_hash
 from ridgeline.operators import text as tx
 from ridgeline.operators.metrics import multiclass_summary
 from ridgeline.operators.ranking import top_k
@@ -320,3 +321,30 @@ def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[st
         out = out.unionByName(top_k(syn, [F.col("similarity").desc(), F.col("synonym").asc()], k)
                               .select("word", "rank", "synonym", "similarity"))
     return out
+
+
+SAMPLE_SEED = 42
+SAMPLE_FRACTION = 0.1
+
+
+def news_document_sample(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
+                         seed: int = SAMPLE_SEED) -> DataFrame:
+    """With-replacement sample: each article appears Poisson(fraction) times, the count drawn
+    from a hash of its doc_id, so the sample does not depend on partitioning."""
+    docs = read_corpus(spark, tables_dir).select("doc_id", "topic")
+    copies = poisson_copies(uniform_hash(F.col("doc_id"), seed), fraction)
+    return docs.withColumn("copies", copies).filter(F.col("copies") > 0)
+
+
+def _sample_sql(fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> str:
+    cdf = poisson_cdf(fraction)
+    u = f"(('0x' || substr(md5(concat('{seed}:', doc_id)), 1, 8))::BIGINT / 4294967296.0)"
+    cases = " ".join(f"WHEN {u} <= {v!r} THEN {c}" for c, v in enumerate(cdf))
+    return f"""
+SELECT doc_id, topic, copies FROM (
+  SELECT doc_id, topic, CAST(CASE {cases} ELSE {len(cdf)} END AS INTEGER) AS copies FROM ({NEWS_CORPUS_SQL}))
+WHERE copies > 0
+"""
+
+
+NEWS_DOCUMENT_SAMPLE_SQL = _sample_sql()

@@ -81,3 +81,36 @@ def svm_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = row["n"]
     rows = [(name, row[f"e{i}"] / n if n else None, n) for i, name in enumerate(models)]
     return spark.createDataFrame(rows, "model string, test_error double, n_test bigint")
+
+
+def tree_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split rules of every fitted tree: the page classifier, the rental regression tree, and
+    the sparse-sample tree, forest and boosted trees, with each model's depth and node count."""
+    from pyspark.ml.classification import DecisionTreeClassifier as PageTree
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from ridgeline.operators.trees import as_vectors
+    from ridgeline.sources.bikes import bike_rows, ordinal_examples
+    from ridgeline.sources.pages import labeled_pages
+
+    ws = Workspace(spark, "tree_structure")
+    train, _ = _split_frames(spark, tables_dir, ws)
+    pages = as_vectors(labeled_pages(spark, tables_dir)).select("features", "label")
+    bikes = as_vectors(ordinal_examples(bike_rows(spark, tables_dir)[0])).select("features", "label")
+    fits = [
+        ("page_tree", PageTree(impurity="entropy", maxDepth=5, maxBins=32), pages),
+        ("bike_tree", DecisionTreeRegressor(maxDepth=5, maxBins=32), bikes),
+        ("svm_tree", DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32), train),
+        ("svm_forest", RandomForestClassifier(numTrees=3, maxDepth=4, maxBins=32, featureSubsetStrategy="auto",
+                                              seed=SPLIT_SEED), train),
+        ("svm_boosted", GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.1, seed=SPLIT_SEED), train),
+    ]
+    rules, sizes = [], []
+    for name, estimator, data in fits:
+        model = estimator.fit(data)
+        rules += ensemble_rules(model, name)
+        trees = getattr(model, "trees", None) or [model]
+        sizes += [(name, i, t.depth, t.numNodes) for i, t in enumerate(trees)]
+    table = rules_frame(spark, rules)
+    size_df = spark.createDataFrame(sizes, "model string, tree int, tree_depth int, tree_nodes int")
+    return table.join(size_df, ["model", "tree"]).orderBy("model", "tree", "node")

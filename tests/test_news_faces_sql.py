@@ -16,6 +16,7 @@ CASES = [
     (news.news_tfidf_weight_range, news.NEWS_TFIDF_WEIGHT_RANGE_SQL),
     (news.news_term_weight_probe, news.NEWS_TERM_WEIGHT_PROBE_SQL),
     (news.news_topic_similarity, news.NEWS_TOPIC_SIMILARITY_SQL),
+    (news.news_document_sample, news.NEWS_DOCUMENT_SAMPLE_SQL),
 ]
 
 
