@@ -65,10 +65,25 @@ def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int
     return users, items
 
 
-def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Attach the score u.v to (user_id, item_id) pairs; pairs with an unknown id drop out."""
+# A factor table is broadcast to a join only when its rows x rank stay below this many bytes;
+# larger tables take a shuffle join, where AQE splits partitions of heavily rated films.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def sized_broadcast(factors: DataFrame, rank: int) -> DataFrame:
+    """`factors` marked for broadcast if its counted size is below BROADCAST_BYTES."""
+    n = factors.count()
+    return F.broadcast(factors) if n * (rank * 4 + 48) < BROADCAST_BYTES else factors
+
+
+def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int = 50) -> DataFrame:
+    """Attach the score u.v to (user_id, item_id) pairs; pairs with an unknown id drop out.
+
+    Rating pairs are skewed towards popular films, so the film side is broadcast when its
+    size allows, which keeps a hot film from landing in a single reduce task.
+    """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
-    v = items.select(F.col("id").alias("item_id"), F.col("features").alias("vf"))
+    v = sized_broadcast(items.select(F.col("id").alias("item_id"), F.col("features").alias("vf")), rank)
     return pairs.join(u, "user_id").join(v, "item_id").withColumn("score", dot(F.col("uf"), F.col("vf"))) \
         .drop("uf", "vf")
 
