@@ -149,9 +149,15 @@ NEWS_TOKEN_EXTREMES_SQL = f"WITH f AS ({_FREQ_SQL})\n" + "\nUNION ALL\n".join(
     for stage, end in EXTREMES)
 
 
-def _tfidf(spark: SparkSession, tables_dir: str):
+def _tfidf(spark: SparkSession, tables_dir: str, ws: Workspace | None = None):
+    """Tokens, term counts and training idf.  With a workspace, tokens and term counts are
+    written once and read back, so later joins reuse them instead of re-tokenising."""
     cleaned, rare = _tokens(spark, tables_dir)
+    if ws is not None:
+        cleaned = ws.checkpoint(cleaned, "tokens")
     tf = tx.term_counts(cleaned)
+    if ws is not None:
+        tf = ws.checkpoint(tf, "term_counts")
     train_docs = cleaned.filter(is_train()).select("doc_id", "topic")
     idf, n_train = tx.inverse_document_frequency(tf, train_docs)
     return cleaned, tf, idf, n_train, train_docs, rare
@@ -208,9 +214,10 @@ SELECT p.word, p."group", coalesce(i.idf, ln(n.n + 1)) AS weight FROM p LEFT JOI
 def news_topic_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of tf-idf vectors: first vs second article of each topic, and first articles of
     every pair of topics.  Only the articles named by the pairs are joined."""
-    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir)
-    weights = tx.tfidf(tf.join(train_docs.select("doc_id"), "doc_id", "left_semi"), idf, n_train) \
-        .select("doc_id", "term", "weight")
+    ws = Workspace(spark, "news_topic_similarity")
+    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, ws)
+    weights = ws.checkpoint(tx.tfidf(tf.join(train_docs.select("doc_id"), "doc_id", "left_semi"), idf, n_train)
+                            .select("doc_id", "term", "weight"), "train_weights")
     with_terms = train_docs.join(weights.select("doc_id").distinct(), "doc_id", "left_semi")
     firsts = tx.first_docs_per_topic(with_terms, 2)
     one = firsts.filter(F.col("ord") == 1).select("topic", "doc_id")
@@ -266,8 +273,8 @@ def _classify(spark: SparkSession, ws: Workspace, train_w, train_docs, test_w, t
 
 
 def _tfidf_classifier(spark: SparkSession, tables_dir: str, ws: Workspace) -> dict:
-    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir)
-    weights = tx.tfidf(tf, idf, n_train).select("doc_id", "term", "weight")
+    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, ws)
+    weights = ws.checkpoint(tx.tfidf(tf, idf, n_train).select("doc_id", "term", "weight"), "weights")
     test_docs = cleaned.filter(~is_train()).select("doc_id", "topic")
     train_w = weights.join(train_docs.select("doc_id"), "doc_id", "left_semi")
     test_w = weights.join(test_docs.select("doc_id"), "doc_id", "left_semi")

@@ -52,9 +52,10 @@ FROM film_ratings WHERE rating BETWEEN 1 AND 5 AND user_id = {DEFAULT_USER}
 
 
 def rating_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's distinct rated films, ascending.  Pairs are de-duplicated map-side first."""
-    pairs = rating_rows(spark, tables_dir).select("user_id", "item_id").distinct()
-    return pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+    """Each user's distinct rated films, ascending.  The set is built partially on every
+    executor, so repeats are dropped before the single shuffle by user."""
+    pairs = rating_rows(spark, tables_dir).select("user_id", "item_id")
+    return pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 RATING_LISTS_SQL = """
