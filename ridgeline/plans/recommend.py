@@ -58,6 +58,23 @@ def recommend_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT
     return best.join(films, "item_id", "left").select("rank", "item_id", "score", "title").orderBy("rank")
 
 
+def recommend_unseen_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT_USER,
+                              k: int = K) -> DataFrame:
+    """The user's top k films by predicted rating among films the user has not rated yet."""
+    ws = Workspace(spark, "recommend_unseen_for_user")
+    users, items = learned_factors(spark, tables_dir, ws)
+    films = read_table(spark, tables_dir, "films", ["item_id", "title"])
+    schema = "rank int, item_id bigint, score double, title string"
+    vec = _vector_of(users, user)
+    if vec is None:
+        return spark.createDataFrame([], schema)
+    seen = rating_rows(spark, tables_dir).filter(F.col("user_id") == F.lit(user)).select("item_id")
+    scored = items.select(F.col("id").alias("item_id"), dot(F.col("features"), vec).alias("score")) \
+        .join(seen, "item_id", "left_anti")
+    best = top_k(scored, [F.col("score").desc(), F.col("item_id").asc()], k)
+    return best.join(films, "item_id", "left").select("rank", "item_id", "score", "title").orderBy("rank")
+
+
 def similar_films(spark: SparkSession, tables_dir: str, film: int = DEFAULT_FILM, k: int = K,
                   include_self: bool = False) -> DataFrame:
     """The k films whose factor vectors have the highest cosine with the given film's."""
