@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
+from ridgeline.plans.descent_sql import regression_sql
 from ridgeline.operators.linear import Descent, descend_least_squares, least_squares_statistics
 from ridgeline.operators.metrics import linear_regression_metrics, regression_metrics
 from ridgeline.operators.stats import histograms
@@ -248,3 +249,6 @@ def bike_tree_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         if param == "depth" and models[i].depth > value:
             raise AssertionError("tree deeper than its limit")
     return spark.createDataFrame(rows, "param string, value int, rmsle double")
+
+
+BIKE_LINEAR_SGD_SQL = regression_sql(BIKE_EXAMPLES_SQL, LINEAR.iters, LINEAR.step)

@@ -14,6 +14,7 @@ from ridgeline.operators.linear import Descent, descend_by_passes, expand_featur
 from ridgeline.operators.metrics import binary_metrics, confusion_counts
 from ridgeline.operators.trees import as_vectors, ensemble_rules, fit_all, rules_frame
 from ridgeline.functions.vectors import linear_combination
+from ridgeline.plans.descent_sql import binary_sql
 from ridgeline.session import Workspace
 from ridgeline.sources.pages import FEATURES, labeled_pages as parse_pages
 
@@ -174,6 +175,10 @@ def _clipped_xy(xy: DataFrame, xs):
     return clipped, [F.col(f"x{j}") for j in range(len(xs))]
 
 
+PAGE_LOGISTIC_SGD_SQL = binary_sql(LABELED_PAGES_SQL, "logistic", LOGISTIC.iters, LOGISTIC.step)
+PAGE_SVM_SGD_SQL = binary_sql(LABELED_PAGES_SQL, "hinge", SVM.iters, SVM.step, SVM.l2)
+
+
 def page_naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes on clipped features, scored on the training rows."""
     xy, xs = _examples_xy(spark, tables_dir)

@@ -12,6 +12,9 @@ CASES = [
     (pages.page_normalized_features, pages.PAGE_NORMALIZED_FEATURES_SQL),
     (pages.page_random_split, pages.PAGE_RANDOM_SPLIT_SQL),
     (pages.page_naive_bayes, pages.PAGE_NAIVE_BAYES_SQL),
+    (pages.page_logistic_sgd, pages.PAGE_LOGISTIC_SGD_SQL),
+    (pages.page_svm_sgd, pages.PAGE_SVM_SGD_SQL),
+    (bikes.bike_linear_sgd, bikes.BIKE_LINEAR_SGD_SQL),
     (pages.naive_bayes_smoothing_sweep, pages.NAIVE_BAYES_SMOOTHING_SWEEP_SQL),
     (bikes.bike_examples, bikes.BIKE_EXAMPLES_SQL),
     (bikes.bike_holdout_split, bikes.BIKE_HOLDOUT_SPLIT_SQL),
