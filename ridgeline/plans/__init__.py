@@ -1,5 +1,5 @@
 """Named jobs: each takes a SparkSession and a folder of raw tables and returns a DataFrame.
 
-Reference SQL constants beside a job state its result in DuckDB over the same tables
+Expected-result SQL constants beside a job state its result in DuckDB over the same tables
 (registered as views under their table names); the tests compare the two.
 """

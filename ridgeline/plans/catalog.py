@@ -13,7 +13,7 @@ from ridgeline.session import Workspace
 from ridgeline.sources.films import film_catalog as build_film_catalog
 from ridgeline.sources.tables import read_table
 
-REFERENCE_YEAR = 1998
+AGE_BASE_YEAR = 1998
 
 
 def members(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -106,12 +106,12 @@ def readable_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 def film_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films per age in years counted from 1998, unreadable years left out."""
     years = readable_years(spark, tables_dir).filter(F.col("year").isNotNull())
-    ages = years.select((F.lit(REFERENCE_YEAR) - F.col("year")).cast("int").alias("age"))
+    ages = years.select((F.lit(AGE_BASE_YEAR) - F.col("year")).cast("int").alias("age"))
     return ages.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy("age")
 
 
 FILM_AGE_DISTRIBUTION_SQL = f"""
-SELECT CAST({REFERENCE_YEAR} - {YEAR_SQL} AS INTEGER) AS age, count(*) AS n
+SELECT CAST({AGE_BASE_YEAR} - {YEAR_SQL} AS INTEGER) AS age, count(*) AS n
 FROM films WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1
 """
 

@@ -1,6 +1,6 @@
 """DuckDB statements of full-batch gradient descent, unrolled one CTE per iteration.
 
-Used as reference SQL for the fixed-setting descent jobs: the examples statement must give
+Used as expected-result SQL for the fixed-setting descent jobs: the examples statement must give
 `features` (a DOUBLE list) and `label`.
 """
 

@@ -1,4 +1,4 @@
-"""Rating, member and film jobs against their reference SQL, on regular and odd rows."""
+"""Rating, member and film jobs against their expected-result SQL, on regular and odd rows."""
 
 import pytest
 
