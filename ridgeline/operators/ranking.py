@@ -49,3 +49,21 @@ def dense_index(spark: SparkSession, df: DataFrame, col: str, index_col: str = "
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
     return (local.join(F.broadcast(offset_df), "_part")
             .select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(index_col)))
+
+
+def with_row_index(spark: SparkSession, df: DataFrame, order: list[str], index_col: str = "row_index") -> DataFrame:
+    """Contiguous 0-based index of every row in `order` (ties keep no particular order),
+    numbered per range partition plus the sizes of earlier partitions."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    ensure_checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
+    sizes = sorted((r["_part"], r["n"]) for r in local.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    return (local.join(F.broadcast(offset_df), "_part")
+            .withColumn(index_col, F.col("_offset") + F.col("_pos")).drop("_part", "_mid", "_pos", "_offset"))

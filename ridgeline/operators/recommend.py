@@ -54,8 +54,11 @@ def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int
         user_map = dense_index(spark, ratings, "user_id", "u")
         item_map = dense_index(spark, ratings, "item_id", "i")
         train = ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating")
+    # One factor block per core of the cluster (Spark's default of 10 leaves a large cluster idle).
+    blocks = max(2, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iters, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="rating",
-              implicitPrefs=False, nonnegative=False, coldStartStrategy="drop")
+              implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(train)
     users = model.userFactors.select(F.col("id").cast("long").alias("id"), "features")
     items = model.itemFactors.select(F.col("id").cast("long").alias("id"), "features")
