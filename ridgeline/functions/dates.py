@@ -11,9 +11,12 @@ def extract_year(col: Column) -> Column:
     return F.right(col, F.lit(4)).try_cast("int")
 
 
-def hour_of_day(epoch_seconds: Column) -> Column:
-    """UTC hour 0-23 of an epoch-seconds value, independent of the session time zone."""
-    return F.floor(F.pmod(epoch_seconds, F.lit(86400)) / F.lit(3600)).cast("int")
+def hour_of_day(epoch_seconds: Column, tz: str = "UTC") -> Column:
+    """Hour 0-23 of an epoch-seconds value in zone `tz`, independent of the session zone."""
+    if tz.upper() in ("UTC", "Z", "GMT"):
+        return F.floor(F.pmod(epoch_seconds, F.lit(86400)) / F.lit(3600)).cast("int")
+    local = F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), tz)
+    return F.floor(F.pmod(F.unix_timestamp(local), F.lit(86400)) / F.lit(3600)).cast("int")
 
 
 def time_of_day(hour: Column) -> Column:

@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from ridgeline.operators.linalg import partition_sums, stack_arrays
 
 
+# Per-partition Gram blocks are added on the driver while partitions x d^2 doubles stay
+# below this many bytes; beyond it they are summed by matrix row across the cluster.
+DRIVER_GRAM_BYTES = 512 * 1024 * 1024
+
+
 def column_means(df: DataFrame, col: str, d: int) -> tuple[np.ndarray, int]:
     def fn(batch: pd.DataFrame) -> np.ndarray:
         x = stack_arrays(batch[col], d)
@@ -43,6 +48,21 @@ def centred_gram(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarra
         if seen:
             yield pd.DataFrame({"i": np.arange(d), "r": [acc[i].tolist() for i in range(d)]})
 
+    partitions = df.rdd.getNumPartitions()
+    if partitions * d * d * 8 <= DRIVER_GRAM_BYTES:
+        # Few partials: fetch each partition's d x d block and add them here.
+        def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            acc = np.zeros((d, d))
+            for batch in batches:
+                if len(batch):
+                    x = stack_arrays(batch[col], d) - mean
+                    acc += x.T @ x
+            yield pd.DataFrame({"g": [acc.astype("<f8").tobytes()]})
+
+        gram = np.zeros((d, d))
+        for r in df.select(col).mapInPandas(whole, "g binary").collect():
+            gram += np.frombuffer(r["g"], dtype="<f8").reshape(d, d)
+        return gram
     parts = df.select(col).mapInPandas(rows, "i int, r array<double>")
     summed = parts.select("i", array_to_vector("r").alias("v")).groupBy("i").agg(
         Summarizer.sum(F.col("v")).alias("s"))

@@ -76,6 +76,13 @@ def term_counts(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
         F.count(F.lit(1)).alias("tf"))
 
 
+def hashed_term_frequencies(docs: DataFrame, tokens: str = "tokens", dim: int = 2 ** 18,
+                            out: str = "tf") -> DataFrame:
+    """Raw token counts hashed into a sparse vector of size `dim` (Spark's HashingTF)."""
+    from pyspark.ml.feature import HashingTF
+    return HashingTF(inputCol=tokens, outputCol=out, numFeatures=dim).transform(docs)
+
+
 def inverse_document_frequency(tf: DataFrame, train_docs: DataFrame) -> tuple[DataFrame, int]:
     """(term, idf) with idf = ln((N + 1) / (df + 1)) over training documents, and N."""
     n = train_docs.count()

@@ -69,3 +69,21 @@ def test_naive_bayes_topics_match_brute_force(spark):
 def test_space_tokens_keep_newlines(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(tx.space_tokens(df["t"]).alias("x")).first()["x"] == expected
+
+
+def test_hashed_counts_sum_to_token_count(spark):
+    docs = spark.createDataFrame([(["a", "b", "a"],), ([],), (["c"] * 5,)], "tokens array<string>")
+    rows = tx.hashed_term_frequencies(docs, dim=16).collect()
+    assert [sum(r.tf.values) for r in rows] == [3.0, 0.0, 5.0]
+    assert all(r.tf.size == 16 for r in rows)
+
+
+def test_hour_of_day_in_other_zones(spark):
+    from pyspark.sql import functions as F
+
+    from ridgeline.functions.dates import hour_of_day
+    df = spark.createDataFrame([(0,), (3600 * 23 + 59,), (-1,)], "ts long")
+    utc = [r.h for r in df.select(hour_of_day(F.col("ts")).alias("h")).collect()]
+    tokyo = [r.h for r in df.select(hour_of_day(F.col("ts"), "Asia/Tokyo").alias("h")).collect()]
+    assert utc == [0, 23, 23]
+    assert tokyo == [9, 8, 8]
