@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
-from ridgeline.plans.descent_sql import regression_sql
+from ridgeline.plans.descent_sql import chain_ctes, held_out_rmsle_sql, regression_sql
 from ridgeline.operators.linear import Descent, descend_least_squares, least_squares_statistics
 from ridgeline.operators.metrics import linear_regression_metrics, regression_metrics
 from ridgeline.operators.stats import histograms
@@ -252,3 +252,53 @@ def bike_tree_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BIKE_LINEAR_SGD_SQL = regression_sql(BIKE_EXAMPLES_SQL, LINEAR.iters, LINEAR.step)
+
+
+def _split_sql() -> list[str]:
+    u = "('0x' || substr(md5(concat('42:', instant)), 1, 8))::BIGINT / 4294967296.0"
+    return [f"ex AS ({BIKE_EXAMPLES_SQL})",
+            f"tr AS (SELECT features AS x, label AS y FROM ex WHERE NOT {u} < 0.2)",
+            f"te AS (SELECT features AS x, label AS y FROM ex WHERE {u} < 0.2)",
+            "tri AS (SELECT list_prepend(1.0, x) AS x, y FROM tr)",
+            "tei AS (SELECT list_prepend(1.0, x) AS x, y FROM te)",
+            "dims AS (SELECT unnest(range(max(len(x)))) AS j FROM tr)",
+            "dimsi AS (SELECT unnest(range(max(len(x)))) AS j FROM tri)"]
+
+
+def _sweep_sql(grid: list[tuple], label_cols: tuple[str, str]) -> str:
+    """grid: (label value 1, label value 2, Descent); one chain per setting."""
+    ctes, selects = _split_sql(), []
+    for i, (a, b, s) in enumerate(grid):
+        src, dims, test = ("tri", "dimsi", "tei") if s.intercept else ("tr", "dims", "te")
+        ctes += chain_ctes(f"c{i}", src, dims, "squared", s.iters, s.step, s.l2, s.l1, s.intercept)
+        labels = ", ".join(f"{v} AS {c}" for v, c in zip((a, b), label_cols) if c)
+        selects.append(held_out_rmsle_sql(f"c{i}_w{s.iters}", test, labels))
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in selects)
+
+
+BIKE_LINEAR_SWEEP_SQL = _sweep_sql(
+    [("'iterations'", f"{float(i)!r}::DOUBLE", Descent("squared", iters=i, step=0.01)) for i in (1, 5, 10, 20, 50, 100)]
+    + [("'step'", f"{s!r}::DOUBLE", Descent("squared", iters=10, step=s)) for s in (0.01, 0.025, 0.05, 0.1, 1.0)],
+    ("param", "value"))
+BIKE_PENALTY_SWEEP_SQL = _sweep_sql(
+    [("'l2'", f"{r!r}::DOUBLE", Descent("squared", iters=10, step=0.1, l2=r)) for r in (0.0, 0.01, 0.1, 1.0, 5.0, 10.0, 20.0)]
+    + [("'l1'", f"{r!r}::DOUBLE", Descent("squared", iters=10, step=0.1, l1=r))
+       for r in (0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)],
+    ("penalty", "value"))
+BIKE_INTERCEPT_SWEEP_SQL = _sweep_sql(
+    [(str(b).lower(), None, Descent("squared", iters=10, step=0.1, l2=1.0, intercept=b)) for b in (False, True)],
+    ("intercept", None))
+
+
+def _l1_sparsity_sql(l1s=(1.0, 10.0, 100.0)) -> str:
+    ctes = [f"ex AS ({BIKE_EXAMPLES_SQL})", "al AS (SELECT features AS x, label AS y FROM ex)",
+            "dims AS (SELECT unnest(range(max(len(x)))) AS j FROM al)"]
+    selects = []
+    for i, r in enumerate(l1s):
+        ctes += chain_ctes(f"c{i}", "al", "dims", "squared", 10, 0.1, l1=r)
+        selects.append(f"SELECT {r!r}::DOUBLE AS l1, CAST(len(list_filter(w, lambda v: v = 0.0)) AS INTEGER) AS zero_weights, "
+                       f"CAST(len(w) AS INTEGER) AS n_weights FROM c{i}_w10")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+BIKE_L1_SPARSITY_SQL = _l1_sparsity_sql()

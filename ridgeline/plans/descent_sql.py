@@ -55,3 +55,55 @@ m AS (SELECT avg((p - y) ^ 2) AS mse, avg(abs(p - y)) AS mae,
 SELECT w.w AS weights, m.mse, m.mae, CASE WHEN m.bad = 0 THEN sqrt(m.msle) END AS rmsle, m.bad AS bad_rows
 FROM w{iters} w, m
 """
+
+
+def chain_ctes(prefix: str, src: str, dims: str, loss: str, iters: int, step: float, l2: float = 0.0,
+               l1: float = 0.0, intercept: bool = False) -> list[str]:
+    """CTEs `{prefix}_w0` .. `{prefix}_w{iters}` of one descent chain over `src` (x, y).
+
+    With an intercept, `src` must already carry the leading constant 1.0 in x, and the
+    first weight starts at 1.0.
+    """
+    start = "CASE WHEN j = 0 THEN 1.0 ELSE 0.0 END" if intercept else "0.0"
+    ctes = [f"{prefix}_w0 AS (SELECT list(({start})::DOUBLE ORDER BY j) AS w FROM {dims})"]
+    for t in range(1, iters + 1):
+        eta = step / math.sqrt(t)
+        margin = "list_dot_product(p.w, e.x)"
+        if loss == "logistic":
+            mult = f"(1.0 / (1.0 + exp(-{margin})) - e.y)"
+        elif loss == "hinge":
+            mult = f"(CASE WHEN (2 * e.y - 1) * {margin} < 1 THEN -(2 * e.y - 1) ELSE 0.0 END)"
+        else:
+            mult = f"({margin} - e.y)"
+        decay = f"(1 - {eta!r} * {l2!r})" if l2 else "1"
+        new = f"p.w[g.j + 1] * {decay} - {eta!r} * g.g"
+        if l1:
+            new = f"sign({new}) * greatest(abs({new}) - {eta * l1!r}, 0.0)"
+        ctes.append(
+            f"{prefix}_g{t} AS (SELECT r.j, avg({mult} * e.x[r.j + 1]) AS g FROM {src} e, {prefix}_w{t - 1} p, "
+            f"{dims} r GROUP BY r.j), "
+            f"{prefix}_w{t} AS (SELECT list({new} ORDER BY g.j) AS w FROM {prefix}_g{t} g, {prefix}_w{t - 1} p)")
+    return ctes
+
+
+def held_out_rmsle_sql(weights_cte: str, test: str, label_sql: str) -> str:
+    """rmsle (NULL with any p <= -1 or non-finite weights) and bad_rows on `test` (x, y)."""
+    return f"""SELECT {label_sql},
+       CASE WHEN fin AND bad = 0 THEN sqrt(msle) END AS rmsle, CASE WHEN fin THEN bad END AS bad_rows
+FROM (SELECT bool_and(list_bool_and(list_transform(w.w, lambda v: isfinite(v)))) AS fin,
+             count(*) FILTER (WHERE list_dot_product(w.w, t.x) <= -1) AS bad,
+             avg(CASE WHEN list_dot_product(w.w, t.x) > -1
+                      THEN (ln(list_dot_product(w.w, t.x) + 1) - ln(t.y + 1)) ^ 2 END) AS msle
+      FROM {test} t, {weights_cte} w)"""
+
+
+def binary_auc_sql(weights_cte: str, rows: str, label_sql: str) -> str:
+    """ROC area (TPR + TNR) / 2 of the 0/1 predictions of `weights_cte` on `rows` (x, y);
+    NULL when the weights are not finite."""
+    return f"""SELECT {label_sql}, CASE WHEN fin THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc_roc
+FROM (SELECT bool_and(list_bool_and(list_transform(w.w, lambda v: isfinite(v)))) AS fin,
+             count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS tp,
+             count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS fp,
+             count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS tn,
+             count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS fn
+      FROM {rows} r, {weights_cte} w)"""

@@ -15,6 +15,10 @@ CASES = [
     (pages.page_logistic_sgd, pages.PAGE_LOGISTIC_SGD_SQL),
     (pages.page_svm_sgd, pages.PAGE_SVM_SGD_SQL),
     (bikes.bike_linear_sgd, bikes.BIKE_LINEAR_SGD_SQL),
+    (bikes.bike_linear_sweep, bikes.BIKE_LINEAR_SWEEP_SQL),
+    (bikes.bike_penalty_sweep, bikes.BIKE_PENALTY_SWEEP_SQL),
+    (bikes.bike_intercept_sweep, bikes.BIKE_INTERCEPT_SWEEP_SQL),
+    (bikes.bike_l1_sparsity, bikes.BIKE_L1_SPARSITY_SQL),
     (pages.naive_bayes_smoothing_sweep, pages.NAIVE_BAYES_SMOOTHING_SWEEP_SQL),
     (bikes.bike_examples, bikes.BIKE_EXAMPLES_SQL),
     (bikes.bike_holdout_split, bikes.BIKE_HOLDOUT_SPLIT_SQL),
