@@ -100,10 +100,23 @@ FROM (SELECT bool_and(list_bool_and(list_transform(w.w, lambda v: isfinite(v))))
 def binary_auc_sql(weights_cte: str, rows: str, label_sql: str) -> str:
     """ROC area (TPR + TNR) / 2 of the 0/1 predictions of `weights_cte` on `rows` (x, y);
     NULL when the weights are not finite."""
-    return f"""SELECT {label_sql}, CASE WHEN fin THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc_roc
+    return f"""SELECT {label_sql}, CASE WHEN fin THEN (tp / NULLIF(tp + fn, 0) + tn / NULLIF(tn + fp, 0)) / 2 END AS auc_roc
 FROM (SELECT bool_and(list_bool_and(list_transform(w.w, lambda v: isfinite(v)))) AS fin,
              count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS tp,
              count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS fp,
              count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS tn,
              count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS fn
       FROM {rows} r, {weights_cte} w)"""
+
+
+def binary_metrics_sql(weights_cte: str, rows: str, label_sql: str) -> str:
+    """Accuracy, PR area and ROC area of the 0/1 predictions of `weights_cte` on `rows`."""
+    return f"""SELECT {label_sql}, accuracy, tpr * prec + (1 - tpr) * (prec + pi) / 2 AS auc_pr, (tpr + tnr) / 2 AS auc_roc
+FROM (SELECT (tp + tn) / NULLIF(tp + fp + tn + fn, 0) AS accuracy, tp / NULLIF(tp + fn, 0) AS tpr,
+             tn / NULLIF(tn + fp, 0) AS tnr, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 1.0 END AS prec,
+             (tp + fn) / NULLIF(tp + fp + tn + fn, 0) AS pi
+      FROM (SELECT count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS tp,
+                   count(*) FILTER (WHERE list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS fp,
+                   count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 0) AS tn,
+                   count(*) FILTER (WHERE NOT list_dot_product(w.w, r.x) > 0 AND r.y = 1) AS fn
+            FROM {rows} r, {weights_cte} w))"""

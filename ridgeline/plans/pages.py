@@ -14,7 +14,7 @@ from ridgeline.operators.linear import Descent, descend_by_passes, expand_featur
 from ridgeline.operators.metrics import binary_metrics, confusion_counts
 from ridgeline.operators.trees import as_vectors, ensemble_rules, fit_all, rules_frame
 from ridgeline.functions.vectors import linear_combination
-from ridgeline.plans.descent_sql import binary_sql
+from ridgeline.plans.descent_sql import binary_auc_sql, binary_metrics_sql, binary_sql, chain_ctes
 from ridgeline.session import Workspace
 from ridgeline.sources.pages import FEATURES, labeled_pages as parse_pages
 
@@ -203,7 +203,8 @@ dims AS (SELECT DISTINCT j FROM l),
 s AS (SELECT cls.c, dims.j, coalesce(sum(l.v), 0) AS s FROM cls CROSS JOIN dims
       LEFT JOIN l ON l.label = cls.c AND l.j = dims.j GROUP BY cls.c, dims.j),
 st AS (SELECT c, sum(s) AS tot FROM s GROUP BY c),
-theta AS (SELECT s.c, s.j, ln(s.s + {smoothing}) - ln(st.tot + {d} * {smoothing}) AS t FROM s JOIN st USING (c)),
+theta AS (SELECT s.c, s.j, ln(s.s + {smoothing}) - ln(st.tot + (SELECT count(*) FROM dims) * {smoothing}) AS t
+          FROM s JOIN st USING (c)),
 prior AS (SELECT nc.c, ln(nc.n_c + {smoothing}) - ln(n.n + 2 * {smoothing}) AS p FROM nc, n),
 score AS (SELECT l.rid, theta.c, sum(theta.t * l.v) AS sc FROM l JOIN theta ON theta.j = l.j GROUP BY l.rid, theta.c),
 pred AS (SELECT x.rid, x.label,
@@ -218,7 +219,7 @@ def _hard_metrics_sql(pred_cte: str) -> str:
 cm AS (SELECT count(*) FILTER (WHERE pr = 1 AND label = 1) AS tp, count(*) FILTER (WHERE pr = 1 AND label = 0) AS fp,
               count(*) FILTER (WHERE pr = 0 AND label = 0) AS tn, count(*) FILTER (WHERE pr = 0 AND label = 1) AS fn
        FROM pred),
-r AS (SELECT (tp + tn) / (tp + fp + tn + fn) AS accuracy, tp / (tp + fn) AS tpr, tn / (tn + fp) AS tnr,
+r AS (SELECT (tp + tn) / (tp + fp + tn + fn) AS accuracy, tp / NULLIF(tp + fn, 0) AS tpr, tn / NULLIF(tn + fp, 0) AS tnr,
              CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 1.0 END AS prec, (tp + fn) / (tp + fp + tn + fn) AS pi FROM cm)
 """
 
@@ -399,3 +400,71 @@ def tree_depth_sweep(spark: SparkSession, tables_dir: str,
         if model.depth > d:
             raise AssertionError(f"tree deeper than its limit: {imp} {d} -> {model.depth}")
     return spark.createDataFrame(rows, "impurity string, depth int, auc_roc double")
+
+
+
+def _scaled_sql(with_category: bool, fit_where: str = "TRUE", keep: str = "") -> list[str]:
+    """CTEs ending in `x` (x, y{keep}): features (with the category block first when asked)
+    standardised by means and sample deviations of the rows matching `fit_where`."""
+    u = "('0x' || substr(md5(concat('123:', urlid)), 1, 8))::BIGINT / 4294967296.0"
+    block = ("list_concat(list_transform(lv.levels, lambda c: CASE WHEN c = e.category THEN 1.0 ELSE 0.0 END), "
+             "e.features)") if with_category else "e.features"
+    return [
+        f"e AS (SELECT *, CASE WHEN {u} < {TRAIN_SHARE} THEN 'train' ELSE 'test' END AS part FROM ({LABELED_PAGES_SQL}))",
+        f"lv AS (SELECT coalesce(list_sort(list(DISTINCT category)), []::VARCHAR[]) AS levels FROM e WHERE {fit_where})",
+        f"sc AS (SELECT e.label AS y, e.part, {block} AS raw FROM e, lv)",
+        f"mom AS (SELECT j, avg(v) AS mu, stddev_samp(v) AS sd FROM (SELECT unnest(raw) AS v, "
+        f"generate_subscripts(raw, 1) AS j FROM sc WHERE {fit_where}) GROUP BY j)",
+        "st AS (SELECT list(mu ORDER BY j) AS m, list(sd ORDER BY j) AS s FROM mom)",
+        f"x AS (SELECT list_transform(raw, lambda v, i: CASE WHEN st.s[i] > 0 THEN (v - st.m[i]) / st.s[i] "
+        f"ELSE 0.0 END) AS x, y{keep} FROM sc, st)",
+    ]
+
+
+def _logistic_param_sweep_sql() -> str:
+    ctes = _scaled_sql(True) + ["dims AS (SELECT unnest(range(max(len(x)))) AS j FROM x)"]
+    ctes += chain_ctes("it", "x", "dims", "logistic", 50, 1.0)
+    selects = [binary_auc_sql(f"it_w{i}", "x", f"'iterations' AS param, {float(i)!r}::DOUBLE AS value")
+               for i in (1, 5, 10, 50)]
+    for n, step in enumerate((0.001, 0.01, 0.1, 1.0, 10.0)):
+        ctes += chain_ctes(f"st{n}", "x", "dims", "logistic", 10, step)
+        selects.append(binary_auc_sql(f"st{n}_w10", "x", f"'step' AS param, {step!r}::DOUBLE AS value"))
+    for n, reg in enumerate((0.001, 0.01, 0.1, 1.0, 10.0)):
+        ctes += chain_ctes(f"l{n}", "x", "dims", "logistic", 10, 1.0, l2=reg)
+        selects.append(binary_auc_sql(f"l{n}_w10", "x", f"'l2' AS param, {reg!r}::DOUBLE AS value"))
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in selects)
+
+
+LOGISTIC_PARAM_SWEEP_SQL = _logistic_param_sweep_sql()
+
+
+def _logistic_reg_validation_sql(regs=(0.0, 0.001, 0.0025, 0.005, 0.01)) -> str:
+    ctes = _scaled_sql(True, "part = 'train'", ", part") + [
+        "tr AS (SELECT x, y FROM x WHERE part = 'train')", "te AS (SELECT x, y FROM x WHERE part = 'test')",
+        "dims AS (SELECT unnest(range(max(len(x)))) AS j FROM x)"]
+    selects = []
+    for n, reg in enumerate(regs):
+        ctes += chain_ctes(f"l{n}", "tr", "dims", "logistic", 10, 1.0, l2=reg)
+        selects.append(binary_auc_sql(f"l{n}_w10", "te", f"{reg!r}::DOUBLE AS l2"))
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in selects)
+
+
+LOGISTIC_REG_VALIDATION_SQL = _logistic_reg_validation_sql()
+
+
+def _feature_set_comparison_sql() -> str:
+    parts = []
+    for name, with_cat in (("scaled", False), ("scaled_category", True)):
+        ctes = _scaled_sql(with_cat) + ["dims AS (SELECT unnest(range(max(len(x)))) AS j FROM x)"]
+        ctes += chain_ctes("c", "x", "dims", "logistic", 10, 1.0)
+        parts.append("WITH " + ",\n".join(ctes) + "\n" + binary_metrics_sql("c_w10", "x", f"'{name}' AS feature_set"))
+    category_rows = ("SELECT list_transform(lv.levels, lambda c: CASE WHEN c = e.category THEN 1.0 ELSE 0.0 END) "
+                     f"AS features, e.label FROM ({LABELED_PAGES_SQL}) e, "
+                     f"(SELECT list_sort(list(DISTINCT category)) AS levels FROM ({LABELED_PAGES_SQL})) lv")
+    parts.append(_hard_metrics_sql(_nb_sql(1.0, category_rows, 0)) +
+                 "SELECT 'category' AS feature_set, accuracy, tpr * prec + (1 - tpr) * (prec + pi) / 2 AS auc_pr, "
+                 "(tpr + tnr) / 2 AS auc_roc FROM r")
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in parts)
+
+
+PAGE_FEATURE_SET_COMPARISON_SQL = _feature_set_comparison_sql()

@@ -14,6 +14,9 @@ CASES = [
     (pages.page_naive_bayes, pages.PAGE_NAIVE_BAYES_SQL),
     (pages.page_logistic_sgd, pages.PAGE_LOGISTIC_SGD_SQL),
     (pages.page_svm_sgd, pages.PAGE_SVM_SGD_SQL),
+    (pages.page_feature_set_comparison, pages.PAGE_FEATURE_SET_COMPARISON_SQL),
+    (pages.logistic_param_sweep, pages.LOGISTIC_PARAM_SWEEP_SQL),
+    (pages.logistic_reg_validation, pages.LOGISTIC_REG_VALIDATION_SQL),
     (bikes.bike_linear_sgd, bikes.BIKE_LINEAR_SGD_SQL),
     (bikes.bike_linear_sweep, bikes.BIKE_LINEAR_SWEEP_SQL),
     (bikes.bike_penalty_sweep, bikes.BIKE_PENALTY_SWEEP_SQL),
