@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
+from ridgeline.plans.ratings import histogram_sql
 from ridgeline.plans.descent_sql import chain_ctes, held_out_rmsle_sql, regression_sql
 from ridgeline.operators.linear import Descent, descend_least_squares, least_squares_statistics
 from ridgeline.operators.metrics import linear_regression_metrics, regression_metrics
@@ -302,3 +303,8 @@ def _l1_sparsity_sql(l1s=(1.0, 10.0, 100.0)) -> str:
 
 
 BIKE_L1_SPARSITY_SQL = _l1_sparsity_sql()
+
+
+BIKE_TARGET_HISTOGRAMS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS transform, * FROM ({histogram_sql(f'SELECT {expr} AS v FROM bike_hours', 40)})"
+    for name, expr in (("raw", "cnt::DOUBLE"), ("log", "CASE WHEN cnt > 0 THEN ln(cnt) END"), ("sqrt", "sqrt(cnt)")))

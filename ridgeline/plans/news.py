@@ -355,3 +355,52 @@ WHERE copies > 0
 
 
 NEWS_DOCUMENT_SAMPLE_SQL = _sample_sql()
+
+
+
+def _nb_topics_sql(weights_sql: str, docs_sql: str) -> str:
+    """Accuracy, weighted F1 and test count of naive Bayes topics over (doc_id, term, weight)
+    rows and (doc_id, split, topic) documents."""
+    lam, v = SMOOTHING, VOCABULARY
+    return f"""
+WITH w AS ({weights_sql}), d AS ({docs_sql}),
+tr AS (SELECT doc_id, topic FROM d WHERE split = 'train'), te AS (SELECT doc_id, topic FROM d WHERE split <> 'train'),
+cls AS (SELECT topic AS c, row_number() OVER (ORDER BY topic COLLATE "C") AS ci FROM (SELECT DISTINCT topic FROM tr)),
+n AS (SELECT count(*) AS n, (SELECT count(*) FROM cls) AS k FROM tr),
+nc AS (SELECT topic AS c, count(*) AS n_c FROM tr GROUP BY topic),
+wct AS (SELECT tr.topic AS c, w.term, sum(w.weight) AS wct FROM w JOIN tr USING (doc_id) GROUP BY tr.topic, w.term),
+wc AS (SELECT cls.c, coalesce(sum(wct.wct), 0) AS wc FROM cls LEFT JOIN wct ON wct.c = cls.c GROUP BY cls.c),
+prior AS (SELECT cls.c, cls.ci, ln(coalesce(nc.n_c, 0) + {lam}) - ln(n.n + n.k * {lam}) AS p FROM cls
+          LEFT JOIN nc ON nc.c = cls.c, n),
+tw AS (SELECT w.doc_id, w.term, w.weight FROM w JOIN te USING (doc_id)),
+sc AS (SELECT te.doc_id, prior.c, prior.ci,
+              prior.p + coalesce(sum(tw.weight * (ln(coalesce(wct.wct, 0) + {lam}) - ln(wc.wc + {v} * {lam}))), 0) AS s
+       FROM te CROSS JOIN prior JOIN wc ON wc.c = prior.c LEFT JOIN tw ON tw.doc_id = te.doc_id
+       LEFT JOIN wct ON wct.c = prior.c AND wct.term = tw.term
+       GROUP BY te.doc_id, prior.c, prior.ci, prior.p),
+pred AS (SELECT te.doc_id, te.topic, b.c AS predicted FROM te LEFT JOIN (
+           SELECT doc_id, c, row_number() OVER (PARTITION BY doc_id ORDER BY s DESC, ci) AS rk FROM sc) b
+         ON b.doc_id = te.doc_id AND b.rk = 1),
+tot AS (SELECT count(*) AS n FROM pred),
+per AS (SELECT a.topic, count(*) AS n_true,
+               (SELECT count(*) FROM pred p2 WHERE p2.predicted = a.topic) AS n_pred,
+               count(*) FILTER (WHERE a.predicted = a.topic) AS tp FROM pred a GROUP BY a.topic),
+f AS (SELECT n_true, CASE WHEN tp = 0 THEN 0.0
+                          ELSE 2.0 * (tp / n_pred) * (tp / n_true) / ((tp / n_pred) + (tp / n_true)) END AS f1 FROM per)
+SELECT (SELECT count(*) FILTER (WHERE predicted = topic) FROM pred) / NULLIF(tot.n, 0) AS accuracy,
+       (SELECT sum(f1 * n_true) FROM f) / NULLIF(tot.n, 0) AS weighted_f1, tot.n AS n_test
+FROM tot
+"""
+
+
+_TFIDF_WEIGHTS_SQL = f"SELECT doc_id, term, weight FROM ({NEWS_TFIDF_SQL})"
+_RAW_COUNTS_SQL = f"""
+SELECT doc_id, term, count(*)::DOUBLE AS weight FROM (
+  SELECT doc_id, unnest(list_filter(string_split(text, ' '), lambda x: x <> '')) AS term FROM ({NEWS_CORPUS_SQL}))
+GROUP BY doc_id, term
+"""
+_DOCS_SQL = f"SELECT doc_id, split, topic FROM ({NEWS_CORPUS_SQL})"
+NEWS_TOPIC_CLASSIFIER_SQL = _nb_topics_sql(_TFIDF_WEIGHTS_SQL, _DOCS_SQL)
+NEWS_TOKENIZER_COMPARISON_SQL = (
+    f"SELECT 'tfidf' AS method, * FROM ({NEWS_TOPIC_CLASSIFIER_SQL})\nUNION ALL\n"
+    f"SELECT 'baseline' AS method, * FROM ({_nb_topics_sql(_RAW_COUNTS_SQL, _DOCS_SQL)})")

@@ -17,6 +17,8 @@ CASES = [
     (news.news_term_weight_probe, news.NEWS_TERM_WEIGHT_PROBE_SQL),
     (news.news_topic_similarity, news.NEWS_TOPIC_SIMILARITY_SQL),
     (news.news_document_sample, news.NEWS_DOCUMENT_SAMPLE_SQL),
+    (news.news_topic_classifier, news.NEWS_TOPIC_CLASSIFIER_SQL),
+    (news.news_tokenizer_comparison, news.NEWS_TOKENIZER_COMPARISON_SQL),
 ]
 
 
