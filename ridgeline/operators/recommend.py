@@ -32,8 +32,10 @@ BLOCK_ROWS = 2048
 def sequential_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """(m, n) dot products of rows of u and v, accumulated dimension by dimension."""
     out = np.zeros((u.shape[0], v.shape[0]))
+    term = np.empty_like(out)
     for k in range(u.shape[1]):
-        out += np.outer(u[:, k], v[:, k])
+        np.multiply(u[:, k:k + 1], v[None, :, k], out=term)
+        out += term
     return out
 
 
@@ -103,10 +105,12 @@ def blocked_cells(users: DataFrame, items: DataFrame, n_users: int, n_items: int
     then the two sides are cogrouped on the block pair.
     """
     bu, bi = _blocks(n_users), _blocks(n_items)
-    u = users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(bu))) \
-        .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1))))
-    v = items.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(bi))) \
-        .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(bu - 1))))
+    # Both block keys are ints on both sides: int and long values hash differently, so a type
+    # mismatch would send matching keys to different partitions.
+    u = users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(bu)).cast("int")) \
+        .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<int>")))
+    v = items.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(bi)).cast("int")) \
+        .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(bu - 1)).cast("array<int>")))
     return u.groupBy("ub", "ib").cogroup(v.groupBy("ub", "ib")).applyInPandas(cell, schema)
 
 
@@ -114,28 +118,32 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(x, dtype=np.float32).astype(np.float64) for x in series])
 
 
+def _top_rows(us: pd.DataFrame, ids: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
+    """Each user's k best items of one block (score desc, item id asc)."""
+    keep = min(k, len(ids))
+    out_u, out_i, out_s = [], [], []
+    for r, uid in enumerate(us["id"].to_numpy(dtype=np.int64)):
+        row = scores[r]
+        if keep < len(ids):
+            cut = np.partition(row, len(row) - keep)[len(row) - keep]
+            cand = np.nonzero(row >= cut)[0]
+        else:
+            cand = np.arange(len(ids))
+        order = cand[np.lexsort((ids[cand], -row[cand]))][:keep]
+        out_u.append(np.full(len(order), uid))
+        out_i.append(ids[order])
+        out_s.append(row[order])
+    return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
+                         "score": np.concatenate(out_s)})
+
+
 def top_k_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """Cell kernel keeping each user's k best items of the block (score desc, item id asc)."""
     def cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
         if us.empty or vs.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
         scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
-        ids = vs["id"].to_numpy(dtype=np.int64)
-        keep = min(k, len(ids))
-        out_u, out_i, out_s = [], [], []
-        for r, uid in enumerate(us["id"].to_numpy(dtype=np.int64)):
-            row = scores[r]
-            if keep < len(ids):
-                cut = np.partition(row, len(row) - keep)[len(row) - keep]
-                cand = np.nonzero(row >= cut)[0]
-            else:
-                cand = np.arange(len(ids))
-            order = cand[np.lexsort((ids[cand], -row[cand]))][:keep]
-            out_u.append(np.full(len(order), uid))
-            out_i.append(ids[order])
-            out_s.append(row[order])
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
-                             "score": np.concatenate(out_s)})
+        return _top_rows(us, vs["id"].to_numpy(dtype=np.int64), scores, k)
     return cell
 
 
@@ -150,14 +158,9 @@ def recommend_all(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
-def _ahead_cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
+def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
     """Per (user, rated item): items of this block ranked above it (higher score, or equal
     score and smaller id)."""
-    empty = pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
-    if us.empty or vs.empty:
-        return empty
-    scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
-    ids = vs["id"].to_numpy(dtype=np.int64)
     out_u, out_t, out_c = [], [], []
     for r, (uid, tids, tsc) in enumerate(zip(us["id"], us["truth_items"], us["truth_scores"])):
         row = scores[r]
@@ -175,21 +178,68 @@ def _ahead_cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
         out_t.append(tids)
         out_c.append(ahead)
     if not out_u:
-        return empty
+        return pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
     return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_t),
                          "ahead": np.concatenate(out_c)})
 
 
+def _ahead_cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
+    if us.empty or vs.empty:
+        return pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
+    scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
+    return _ahead_rows(us, vs["id"].to_numpy(dtype=np.int64), scores)
+
+
+def _ranking_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Both outputs from one score matrix: top-k candidates (kind 0, with score) and counts
+    of items ranked above each rated item (kind 1, with ahead)."""
+    def cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
+        cols = {"kind": [], "user_id": [], "item_id": [], "score": [], "ahead": []}
+        if us.empty or vs.empty:
+            return pd.DataFrame(cols)
+        scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
+        ids = vs["id"].to_numpy(dtype=np.int64)
+        top = _top_rows(us, ids, scores, k).assign(kind=0, ahead=-1)
+        ahead = _ahead_rows(us, ids, scores).assign(kind=1, score=np.nan)
+        return pd.concat([top, ahead], ignore_index=True)[list(cols)]
+    return cell
+
+
+def _with_truth(users: DataFrame, items: DataFrame, truth: DataFrame) -> DataFrame:
+    """User factor rows carrying their rated items and those items' scores."""
+    scored = predict_pairs(truth.select("user_id", "item_id").distinct(), users, items)
+    lists = scored.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "score")).alias("t"))
+    return users.join(lists.withColumnRenamed("user_id", "id"), "id").select(
+        "id", "features", F.col("t.item_id").alias("truth_items"), F.col("t.score").alias("truth_scores"))
+
+
+def rankings(users: DataFrame, items: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+    """One blocked pass giving (kind, user_id, item_id, score, ahead) rows: kind 0 are top-k
+    candidates per block, kind 1 are per-block counts of items ranked above a rated item.
+    `top_lists_from` and `ranks_from` finish the two results; materialise this first."""
+    enriched = _with_truth(users, items, truth)
+    return blocked_cells(enriched, items, enriched.count(), items.count(), _ranking_cell(k),
+                         "kind int, user_id long, item_id long, score double, ahead long")
+
+
+def top_lists_from(cells: DataFrame, k: int) -> DataFrame:
+    from pyspark.sql import Window
+    cand = cells.filter(F.col("kind") == 0)
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    return (cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("user_id", "rank", "item_id", "score"))
+
+
+def ranks_from(cells: DataFrame) -> DataFrame:
+    return (cells.filter(F.col("kind") == 1).groupBy("user_id", "item_id")
+            .agg((F.sum("ahead") + 1).alias("rank")))
+
+
 def truth_ranks(users: DataFrame, items: DataFrame, truth: DataFrame) -> DataFrame:
     """(user_id, item_id, rank): the 1-based position of each rated item in the user's full
     ranking of all items with factors, without materialising any full ranking."""
-    scored = predict_pairs(truth.select("user_id", "item_id").distinct(), users, items)
-    lists = scored.groupBy("user_id").agg(
-        F.collect_list(F.struct("item_id", "score")).alias("t"))
-    enriched = users.join(lists.withColumnRenamed("user_id", "id"), "id").select(
-        "id", "features", F.col("t.item_id").alias("truth_items"), F.col("t.score").alias("truth_scores"))
-    n_users, n_items = enriched.count(), items.count()
-    cells = blocked_cells(enriched, items, n_users, n_items, _ahead_cell,
+    enriched = _with_truth(users, items, truth)
+    cells = blocked_cells(enriched, items, enriched.count(), items.count(), _ahead_cell,
                           "user_id long, item_id long, ahead long")
     return cells.groupBy("user_id", "item_id").agg((F.sum("ahead") + 1).alias("rank"))
 

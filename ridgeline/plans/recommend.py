@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.vectors import cosine, dot
 from ridgeline.operators.ranking import top_k
-from ridgeline.operators.recommend import average_precision, fit_als, predict_pairs, recommend_all, truth_ranks
+from ridgeline.operators.recommend import (
+    average_precision, fit_als, predict_pairs, rankings, ranks_from, recommend_all, top_lists_from, truth_ranks)
 from ridgeline.session import Workspace
 from ridgeline.sources.ratings import rating_rows
 from ridgeline.sources.tables import read_table
@@ -123,8 +124,9 @@ def map_at_k(spark: SparkSession, tables_dir: str, ks=(10, 2000)) -> DataFrame:
     """
     ws = Workspace(spark, "map_at_k")
     users, items = learned_factors(spark, tables_dir, ws)
-    ws.write(recommend_all(users, items, K), "top_lists")
-    ws.write(truth_ranks(users, items, _truth(spark, tables_dir)), "truth_ranks")
+    cells = ws.checkpoint(rankings(users, items, _truth(spark, tables_dir), K), "ranking_cells")
+    ws.write(top_lists_from(cells, K), "top_lists")
+    ws.write(ranks_from(cells), "truth_ranks")
     ranks = ws.read("truth_ranks")
     out = None
     for k in ks:

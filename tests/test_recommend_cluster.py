@@ -76,3 +76,15 @@ def test_assignment_and_cost_match_brute_force(spark):
     # separated blobs: each true blob lands in a single cluster
     labels = np.array([got[i][0] for i in range(len(pts))]).reshape(3, 20)
     assert all(len(set(row)) == 1 for row in labels) and len({row[0] for row in labels}) == 3
+
+
+def test_single_pass_rankings_match_separate_passes(spark, factors, monkeypatch):
+    u, v, users, items = factors
+    monkeypatch.setattr(rec, "BLOCK_ROWS", 8)
+    item_ids = [j * 7 + 2 for j in range(len(v))]
+    truth = spark.createDataFrame([(i * 10 + 1, item_ids[(i * 3) % len(item_ids)]) for i in range(len(u))]
+                                  + [(11, item_ids[7]), (11, item_ids[3])], "user_id long, item_id long")
+    cells = rec.rankings(users, items, truth, 4).persist()
+    assert sorted(rec.top_lists_from(cells, 4).collect()) == sorted(rec.recommend_all(users, items, 4).collect())
+    assert sorted(rec.ranks_from(cells).collect()) == sorted(rec.truth_ranks(users, items, truth).collect())
+    cells.unpersist()
