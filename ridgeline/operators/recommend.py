@@ -111,6 +111,11 @@ def blocked_cells(users: DataFrame, items: DataFrame, n_users: int, n_items: int
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<int>")))
     v = items.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(bi)).cast("int")) \
         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(bu - 1)).cast("array<int>")))
+    # Cells are compute-heavy but few bytes, so adaptive execution would pack them into a
+    # handful of tasks; an explicit partition count per cell pair keeps them spread out.
+    parts = max(1, min(bu * bi, 4 * users.sparkSession.sparkContext.defaultParallelism))
+    u = u.repartition(parts, "ub", "ib")
+    v = v.repartition(parts, "ub", "ib")
     return u.groupBy("ub", "ib").cogroup(v.groupBy("ub", "ib")).applyInPandas(cell, schema)
 
 
@@ -118,23 +123,46 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(x, dtype=np.float32).astype(np.float64) for x in series])
 
 
-def _top_rows(us: pd.DataFrame, ids: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
-    """Each user's k best items of one block (score desc, item id asc)."""
-    keep = min(k, len(ids))
-    out_u, out_i, out_s = [], [], []
-    for r, uid in enumerate(us["id"].to_numpy(dtype=np.int64)):
-        row = scores[r]
-        if keep < len(ids):
-            cut = np.partition(row, len(row) - keep)[len(row) - keep]
-            cand = np.nonzero(row >= cut)[0]
-        else:
-            cand = np.arange(len(ids))
-        order = cand[np.lexsort((ids[cand], -row[cand]))][:keep]
-        out_u.append(np.full(len(order), uid))
-        out_i.append(ids[order])
-        out_s.append(row[order])
-    return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
-                         "score": np.concatenate(out_s)})
+def exact_pair_scores(u: np.ndarray, v: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Scores of (u[rows[i]], v[cols[i]]) pairs, summed dimension by dimension (bit-exact)."""
+    acc = np.zeros(len(rows))
+    for k in range(u.shape[1]):
+        acc += u[rows, k] * v[cols, k]
+    return acc
+
+
+def _fast_scores(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """BLAS scores and a per-user bound on their distance from the exact sequential sums.
+
+    Two summation orders of d products differ by at most 2 d 2^-53 sum|u_k v_k|, which is
+    at most 2 d 2^-53 |u| |v|; the bound used is twice that, taken over the whole block.
+    """
+    fast = u @ v.T
+    bound = 4.0 * u.shape[1] * 2.0 ** -53 * np.linalg.norm(u, axis=1) * np.linalg.norm(v, axis=1).max(initial=0.0)
+    return fast, bound + 1e-300
+
+
+def _top_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray, k: int) -> pd.DataFrame:
+    """Each user's k best items of one block (exact score desc, item id asc).
+
+    Items whose fast score is within twice the bound of the k-th best fast score are the only
+    ones that can belong to the exact top k; they are re-scored exactly and sorted.
+    """
+    fast, bound = _fast_scores(u, v)
+    m, n = fast.shape
+    keep = min(k, n)
+    if keep < n:
+        cut = np.partition(fast, n - keep, axis=1)[:, n - keep]
+        rows, cols = np.nonzero(fast >= (cut - 2.0 * bound)[:, None])
+    else:
+        rows, cols = np.nonzero(np.ones((m, n), dtype=bool))
+    exact = exact_pair_scores(u, v, rows, cols)
+    order = np.lexsort((ids[cols], -exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    position = np.arange(len(rows)) - np.searchsorted(rows, np.arange(m))[rows]
+    pick = position < keep
+    users = us["id"].to_numpy(dtype=np.int64)
+    return pd.DataFrame({"user_id": users[rows[pick]], "item_id": ids[cols[pick]], "score": exact[pick]})
 
 
 def top_k_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -142,8 +170,7 @@ def top_k_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
         if us.empty or vs.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
-        scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
-        return _top_rows(us, vs["id"].to_numpy(dtype=np.int64), scores, k)
+        return _top_rows(us, vs["id"].to_numpy(dtype=np.int64), _matrix(us["features"]), _matrix(vs["features"]), k)
     return cell
 
 
@@ -158,36 +185,48 @@ def recommend_all(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
-def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
-    """Per (user, rated item): items of this block ranked above it (higher score, or equal
-    score and smaller id)."""
-    out_u, out_t, out_c = [], [], []
-    for r, (uid, tids, tsc) in enumerate(zip(us["id"], us["truth_items"], us["truth_scores"])):
-        row = scores[r]
-        order = np.argsort(row, kind="stable")
-        sorted_row = row[order]
+def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray) -> pd.DataFrame:
+    """Per (user, rated item): items of this block ranked above it (higher exact score, or
+    equal score and smaller id).  Fast scores settle every item farther than the bound from
+    the rated item's exact score; only the items inside the bound are re-scored exactly."""
+    fast, bound = _fast_scores(u, v)
+    n = fast.shape[1]
+    order = np.argsort(fast, axis=1, kind="stable")
+    ordered = np.take_along_axis(fast, order, axis=1)
+    p_user, p_item, p_score, p_ahead = [], [], [], []
+    band_pair, band_row, band_col = [], [], []
+    users = us["id"].to_numpy(dtype=np.int64)
+    for r, (tids, tsc) in enumerate(zip(us["truth_items"], us["truth_scores"])):
         tids = np.asarray(tids, dtype=np.int64)
         tsc = np.asarray(tsc, dtype=np.float64)
-        lo = np.searchsorted(sorted_row, tsc, side="left")
-        hi = np.searchsorted(sorted_row, tsc, side="right")
-        ahead = len(row) - hi
+        lo = np.searchsorted(ordered[r], tsc - bound[r], side="left")
+        hi = np.searchsorted(ordered[r], tsc + bound[r], side="right")
+        base = sum(len(x) for x in p_item)
         for j in np.nonzero(hi > lo)[0]:
-            tied = ids[order[lo[j]:hi[j]]]
-            ahead[j] += int(np.count_nonzero(tied < tids[j]))
-        out_u.append(np.full(len(tids), int(uid)))
-        out_t.append(tids)
-        out_c.append(ahead)
-    if not out_u:
+            cols = order[r, lo[j]:hi[j]]
+            band_pair.append(np.full(len(cols), base + j))
+            band_row.append(np.full(len(cols), r))
+            band_col.append(cols)
+        p_user.append(np.full(len(tids), users[r]))
+        p_item.append(tids)
+        p_score.append(tsc)
+        p_ahead.append(n - hi)
+    if not p_user:
         return pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
-    return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_t),
-                         "ahead": np.concatenate(out_c)})
+    items, scores = np.concatenate(p_item), np.concatenate(p_score)
+    ahead = np.concatenate(p_ahead).astype(np.int64)
+    if band_pair:
+        pairs, rows, cols = np.concatenate(band_pair), np.concatenate(band_row), np.concatenate(band_col)
+        exact = exact_pair_scores(u, v, rows, cols)
+        above = (exact > scores[pairs]) | ((exact == scores[pairs]) & (ids[cols] < items[pairs]))
+        np.add.at(ahead, pairs, above.astype(np.int64))
+    return pd.DataFrame({"user_id": np.concatenate(p_user), "item_id": items, "ahead": ahead})
 
 
 def _ahead_cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
     if us.empty or vs.empty:
         return pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
-    scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
-    return _ahead_rows(us, vs["id"].to_numpy(dtype=np.int64), scores)
+    return _ahead_rows(us, vs["id"].to_numpy(dtype=np.int64), _matrix(us["features"]), _matrix(vs["features"]))
 
 
 def _ranking_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -197,10 +236,10 @@ def _ranking_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame
         cols = {"kind": [], "user_id": [], "item_id": [], "score": [], "ahead": []}
         if us.empty or vs.empty:
             return pd.DataFrame(cols)
-        scores = sequential_scores(_matrix(us["features"]), _matrix(vs["features"]))
+        u, v = _matrix(us["features"]), _matrix(vs["features"])
         ids = vs["id"].to_numpy(dtype=np.int64)
-        top = _top_rows(us, ids, scores, k).assign(kind=0, ahead=-1)
-        ahead = _ahead_rows(us, ids, scores).assign(kind=1, score=np.nan)
+        top = _top_rows(us, ids, u, v, k).assign(kind=0, ahead=-1)
+        ahead = _ahead_rows(us, ids, u, v).assign(kind=1, score=np.nan)
         return pd.concat([top, ahead], ignore_index=True)[list(cols)]
     return cell
 
