@@ -1,6 +1,7 @@
 """Recommendation jobs on the small tables: laws that hold for any learned factors."""
 
 import numpy as np
+import pytest
 
 from ridgeline.plans import recommend
 
@@ -22,3 +23,73 @@ def test_prediction_error_below_rating_variance(spark, small_dir):
                         .filter("rating BETWEEN 1 AND 5").select("rating").collect()], dtype=float)
     assert row.mse < ratings.var()
     assert abs(row.rmse ** 2 - row.mse) < 1e-9
+
+
+def _written_factors(spark, df):
+    """The factor tables written next to a job's result table."""
+    root = df.inputFiles()[0].rsplit("/", 2)[0]
+    users = {r.id: np.asarray(r.features, dtype=np.float32).astype(np.float64)
+             for r in spark.read.parquet(f"{root}/user_factors").collect()}
+    items = {r.id: np.asarray(r.features, dtype=np.float32).astype(np.float64)
+             for r in spark.read.parquet(f"{root}/item_factors").collect()}
+    return users, items
+
+
+def _full_rankings(users, items):
+    from ridgeline.operators.recommend import sequential_scores
+    uids, iids = sorted(users), np.array(sorted(items))
+    scores = sequential_scores(np.vstack([users[u] for u in uids]), np.vstack([items[i] for i in iids]))
+    return {u: (iids[np.lexsort((iids, -scores[r]))], scores[r]) for r, u in enumerate(uids)}, iids
+
+
+def test_all_user_lists_equal_brute_force_over_written_factors(spark, small_dir):
+    df = recommend.recommend_all_users(spark, small_dir)
+    users, items = _written_factors(spark, df)
+    ranking, iids = _full_rankings(users, items)
+    pos = {i: n for n, i in enumerate(iids)}
+    got = {}
+    for r in df.collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.item_id, r.score))
+    assert set(got) == set(users)
+    for u, rows in got.items():
+        order, scores = ranking[u]
+        assert [i for _, i, _ in sorted(rows)] == order[:10].tolist()
+        assert [s for _, _, s in sorted(rows)] == [scores[pos[i]] for i in order[:10]]
+
+
+def test_map_at_k_equals_brute_force_over_written_factors(spark, small_dir):
+    df = recommend.map_at_k(spark, small_dir)
+    got = {r.k: (r.map, r.n_users) for r in df.collect()}
+    ranks_df = spark.read.parquet(df.inputFiles()[0].rsplit("/", 2)[0] + "/truth_ranks")
+    users, items = _written_factors(spark, ranks_df)
+    ranking, _ = _full_rankings(users, items)
+    truth = {}
+    for r in spark.read.parquet(f"{small_dir}/film_ratings.parquet").filter("rating BETWEEN 1 AND 5").collect():
+        truth.setdefault(r.user_id, set()).add(r.item_id)
+    for k in (10, 2000):
+        aps = []
+        for u, (order, _) in ranking.items():
+            rated = truth.get(u, set())
+            hits, total = 0, 0.0
+            for rank, i in enumerate(order[:k].tolist(), start=1):
+                if i in rated:
+                    hits += 1
+                    total += hits / rank
+            aps.append(total / min(len(rated), k) if rated else 1.0)
+        assert got[k][1] == len(ranking)
+        assert got[k][0] == pytest.approx(float(np.mean(aps)), abs=1e-12)
+
+
+def test_film_segments_use_nearest_written_centre(spark, small_dir):
+    from ridgeline.plans import segments
+    df = segments.film_segments(spark, small_dir)
+    root = df.inputFiles()[0].rsplit("/", 2)[0]
+    centres = np.array([r.centre for r in spark.read.parquet(f"{root}/centres").orderBy("cluster").collect()])
+    factors = {r.id: np.asarray(r.features, dtype=np.float32).astype(np.float64)
+               for r in spark.read.parquet(f"{root}/item_factors").collect()}
+    rows = df.collect()
+    assert len(centres) == 5 and {r.item_id for r in rows} == set(factors)
+    for r in rows:
+        d = ((factors[r.item_id][None, :] - centres) ** 2).sum(axis=1)
+        assert r.cluster == int(np.argmin(d))
+        assert r.distance == pytest.approx(d.min(), rel=1e-12, abs=1e-12)
