@@ -45,7 +45,7 @@ def histograms(spark: SparkSession, df: DataFrame, values: dict[str, Column], bi
         v = values[name].cast("double")
         aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.count(v).alias(f"n{i}")]
     b = df.agg(*aggs).first()
-    bin_exprs, frame_rows = [], []
+    bin_exprs, frames = [], []
     for i, name in enumerate(names):
         lo, hi, total = b[f"lo{i}"], b[f"hi{i}"], b[f"n{i}"]
         if lo is None:
@@ -57,13 +57,20 @@ def histograms(spark: SparkSession, df: DataFrame, values: dict[str, Column], bi
         else:
             bin_col = F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
         bin_exprs.append(F.when(v.isNotNull(), F.struct(F.lit(name).alias("name"), bin_col.alias("bin"))))
-        for k in range(bins):
-            if hi == lo:
-                frame_rows.append((name, k, float(lo), float(lo), int(total), None))
-            else:
-                frame_rows.append((name, k, lo + k * w, lo + (k + 1) * w, int(total), w))
-    schema = "name string, bin int, lower double, upper double, total bigint, width double"
-    frame = spark.createDataFrame(frame_rows, schema)
+        k = F.col("id").cast("double")
+        same = hi == lo
+        frames.append(spark.range(bins).select(
+            F.lit(name).alias("name"), F.col("id").cast("int").alias("bin"),
+            (F.lit(float(lo)) if same else F.lit(lo) + k * F.lit(w)).alias("lower"),
+            (F.lit(float(lo)) if same else F.lit(lo) + (k + F.lit(1.0)) * F.lit(w)).alias("upper"),
+            F.lit(int(total)).cast("bigint").alias("total"),
+            (F.lit(None).cast("double") if same else F.lit(w)).alias("width")))
+    if frames:
+        frame = frames[0]
+        for f in frames[1:]:
+            frame = frame.unionByName(f)
+    else:
+        frame = spark.createDataFrame([], "name string, bin int, lower double, upper double, total bigint, width double")
     if not bin_exprs:
         return frame.select("name", "bin", "lower", "upper", F.lit(0).cast("bigint").alias(count_name),
                             F.lit(None).cast("double").alias("density"))
