@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +61,13 @@ def _pca(spark: SparkSession, tables_dir: str, ws: Workspace):
 
 
 def _component_rows(spark: SparkSession, components: np.ndarray, values: np.ndarray) -> DataFrame:
-    rows = [(c, dim, float(components[dim, c]), float(values[c]))
-            for c in range(components.shape[1]) for dim in range(components.shape[0])]
-    return spark.createDataFrame(rows, "component int, dim int, weight double, variance double")
+    """(component, dim, weight, variance) of a model-sized d x k matrix, sent through Arrow."""
+    d, k = components.shape
+    frame = pd.DataFrame({"component": np.repeat(np.arange(k, dtype=np.int32), d),
+                          "dim": np.tile(np.arange(d, dtype=np.int32), k),
+                          "weight": components.T.reshape(-1).astype(np.float64),
+                          "variance": np.repeat(values[:k].astype(np.float64), d)})
+    return spark.createDataFrame(frame, "component int, dim int, weight double, variance double")
 
 
 def face_pca_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,12 +101,24 @@ def _svd(spark: SparkSession, tables_dir: str, ws: Workspace):
 
 
 def face_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top ten singular values, right vectors (sign-fixed) and U = X V / s of the centred faces."""
+    """Top ten singular values, right vectors (sign-fixed) and U = X V / s of the centred faces.
+
+    s and V come from the eigen-decomposition of the centred Gram matrix (s^2 = eigenvalue of
+    X^T X); U is one distributed projection.  pca_svd_agreement checks this route against an
+    independent Lanczos SVD.
+    """
     ws = Workspace(spark, "face_svd")
-    vectors, mean, _, _, _, s, v = _svd(spark, tables_dir, ws)
+    vectors, mean, n, values, components = _pca(spark, tables_dir, ws)
+    k = min(K, n, D)
+    s = np.sqrt(values[:k] * max(n - 1, 1))
+    v = components[:, :k]
     schema = "kind string, path string, component int, dim int, value double"
-    small = [("s", None, c, None, float(s[c])) for c in range(len(s))]
-    small += [("v", None, c, dim, float(v[dim, c])) for c in range(v.shape[1]) for dim in range(v.shape[0])]
+    d, k = v.shape
+    small = pd.DataFrame({
+        "kind": ["s"] * len(s) + ["v"] * (d * k), "path": [None] * (len(s) + d * k),
+        "component": np.concatenate([np.arange(len(s)), np.repeat(np.arange(k), d)]).astype(np.int32),
+        "dim": pd.array([None] * len(s) + np.tile(np.arange(d), k).tolist(), dtype="Int32"),
+        "value": np.concatenate([s, v.T.reshape(-1)]).astype(np.float64)})
     safe = np.where(s > 0, s, np.nan)
     u = project(vectors, "pixels", D, mean, v, "path", "u", scale=safe)
     u_rows = u.select("path", F.posexplode("u").alias("component", "value")).select(
