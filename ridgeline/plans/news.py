@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,7 +199,6 @@ def news_term_weight_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training idf of a few common and rare words, each scored as a one-word document."""
     _, _, idf, n_train, _, _ = _tfidf(spark, tables_dir)
     words = spark.createDataFrame(PROBE_WORDS, "word string, group string")
-    import math
     return words.join(idf.withColumnRenamed("term", "word"), "word", "left").select(
         "word", "group", F.coalesce(F.col("idf"), F.lit(math.log(n_train + 1))).alias("weight"))
 

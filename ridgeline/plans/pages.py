@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.hashing import uniform_hash
 from ridgeline.operators import naive_bayes as nb
 from ridgeline.operators.features import (
-    clip_negative, column_moments, l2_normalize, one_hot, sorted_levels, standardize)
+    column_moments, l2_normalize, one_hot, sorted_levels, standardize)
 from ridgeline.operators.linear import Descent, descend_by_passes, expand_features, finite
 from ridgeline.operators.metrics import binary_metrics, confusion_counts
 from ridgeline.operators.trees import as_vectors, ensemble_rules, fit_all, rules_frame
