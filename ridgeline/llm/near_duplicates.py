@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.textbytes import Hasher, mix, shingles, text_chunks, word_bounds
@@ -23,8 +23,10 @@ from ridgeline.session import Workspace
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 4
-"""A pair at similarity 0.8 shares no band with a chance of 3 in a million."""
+BANDS, ROWS = 48, 8
+"""Of pairs at similarity 0.8, 1 in 7,000 shares no band; at 0.85, 1 in 4 million.  Long bands keep texts that only
+share a passage out of each other's groups."""
+BLOCK = 20_000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,15 +46,20 @@ def signature(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
     out = np.full(n_docs * size, np.inf)
     at, step = np.zeros(len(item)), 0
     while len(doc):
-        step += 1
-        draw = mix(seed + np.uint64(step * int(GOLDEN) & 0xFFFFFFFFFFFFFFFF))
+        points = max(1, min(64, BLOCK // len(doc)))  # many for each of the few processes that go on long
+        steps = np.array([(step + i) * int(GOLDEN) & 0xFFFFFFFFFFFFFFFF for i in range(1, points + 1)], np.uint64)
+        step += points
+        draw = mix(seed[:, None] + steps)
         other = mix(draw ^ GOLDEN)
-        at = at - np.log(((draw >> np.uint64(11)).astype(float) + 1) * 2.0 ** -53) / (size * width)
-        component = (other % np.uint64(size)).astype(np.int64)
-        place = low + ((other >> np.uint64(32)).astype(np.int64) & (width - 1))
-        inside = place < weight
-        np.minimum.at(out, doc[inside] * size + component[inside], at[inside])
-        go_on = at < out.reshape(n_docs, size).max(axis=1)[doc]
+        gap = -np.log(((draw >> np.uint64(11)).astype(float) + 1) * 2.0 ** -53) / (size * width)[:, None]
+        reached = at[:, None] + np.cumsum(gap, axis=1)
+        component = (other % np.uint64(size)).astype(np.int64) + doc[:, None] * size
+        place = low[:, None] + ((other >> np.uint64(32)).astype(np.int64) & (width - 1)[:, None])
+        inside = place < weight[:, None]
+        np.minimum.at(out, component[inside], reached[inside])
+        open_, own = np.unique(doc, return_inverse=True)
+        go_on = reached[:, -1] < out.reshape(n_docs, size)[open_].max(axis=1)[own]
+        at = reached[:, -1]
         seed, doc, weight, width, low, at = (x[go_on] for x in (seed, doc, weight, width, low, at))
     return out.reshape(n_docs, size)
 
@@ -138,26 +145,26 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     copies = everything.select("doc_id", F.coalesce("copy", F.col("doc_id").cast("string")).alias("copy"))
     nodes = copies.groupBy("copy").agg(F.min("doc_id").alias("node"))
     nodes = space.checkpoint(copies.join(nodes, "copy").select("doc_id", "node"), "nodes")
-    keys = everything.filter("size > 0").join(nodes.filter("doc_id = node").distinct(), "doc_id").dropDuplicates(["doc_id"])
-    grouped = space.checkpoint(keys.select("doc_id", "size", F.explode("bands").alias("band")), "bands")
-
-    ends = grouped.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    near = space.checkpoint(grouped.join(ends, "band").select("band", "doc_id", "size", "first", "last"), "groups")
+    keys = everything.filter("size > 0").select("doc_id", "bands").join(nodes.filter("doc_id = node").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    band = Window.partitionBy("band")
+    near = space.checkpoint(
+        keys.select("doc_id", F.explode("bands").alias("band"))
+        .withColumns({"first": F.min("doc_id").over(band), "last": F.max("doc_id").over(band)}).filter("first < last"), "groups")
     tried = space.checkpoint(near.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a <> b")
                              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    sets = everything.select("doc_id", "members").join(
+    sets = everything.select("doc_id", "members").hint("merge").join(  # one plan at every size, so small runs foretell large ones
         tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    sets = space.checkpoint(sets, "sets")
+    sets = space.checkpoint(sets.withColumn("size", F.size("members")), "sets")
     links = space.checkpoint(verify(tried, sets), "links")
     found = components(space, links, "classes")
 
     def labelled(found):
         return near.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
 
     now = labelled(found)
     split = now.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).filter("lowest < highest")
-    open_ = now.join(split.select("band"), "band")
+    open_ = now.join(split.select("band"), "band").join(sets.select("doc_id", "size"), "doc_id")
     left, right = (open_.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "component")]) for side in "ab")
     rest = (left.join(right, "band").filter(
         (F.col("component_a") != F.col("component_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
