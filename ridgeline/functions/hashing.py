@@ -22,20 +22,16 @@ def uniform_hash(key: Column, seed: int) -> Column:
 
 def poisson_cdf(mean: float, tail: float = 2.0 ** -34) -> list[float]:
     """Cumulative Poisson(mean) probabilities of 0, 1, 2, ... until the tail is negligible."""
-    term = math.exp(-mean)
-    cdf, values, k = term, [term], 0
-    while 1.0 - cdf > tail and k < 10_000:
+    values, total, k = [], 0.0, 0
+    while True:
+        term = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean > 0 else float(k == 0)
+        total += term
+        values.append(total)
+        if k >= mean and (1.0 - total <= tail or term < 1e-18):
+            return values
         k += 1
-        term *= mean / k
-        cdf += term
-        values.append(cdf)
-    return values
 
 
 def poisson_copies(u: Column, mean: float) -> Column:
     """The smallest c whose Poisson(mean) cumulative probability is at least u."""
-    cdf = poisson_cdf(mean)
-    expr = F.lit(len(cdf))
-    for c in range(len(cdf) - 1, -1, -1):
-        expr = F.when(u <= F.lit(cdf[c]), F.lit(c)).otherwise(expr)
-    return expr.cast("int")
+    return F.size(F.filter(F.lit(poisson_cdf(mean)), lambda p: p < u)).cast("int")

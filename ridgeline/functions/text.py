@@ -11,8 +11,7 @@ WORD_BRACKET = r"\(\w+\)"
 
 def clean_title(title: Column) -> Column:
     """Text before the first word-only bracket, trimmed; the title unchanged when none occurs."""
-    pos = F.regexp_instr(title, F.lit(WORD_BRACKET))
-    return F.when(pos > 0, F.trim(F.substring(title, F.lit(1), pos - F.lit(1)))).otherwise(title)
+    return F.when(title.rlike(WORD_BRACKET), F.trim(F.split(title, WORD_BRACKET, 2)[0])).otherwise(title)
 
 
 def path_segment(path: Column, index: int) -> Column:

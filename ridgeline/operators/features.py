@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A categorical column with more distinct values than this is refused for one-hot encoding.
-MAX_CATEGORIES = 100_000
-
 
 def column_moments(df: DataFrame, features: str, d: int) -> tuple[list[float], list[float]]:
     """Per-dimension mean and sample standard deviation, one aggregate."""
@@ -35,15 +32,9 @@ def l2_normalize(features: Column) -> Column:
     return F.transform(features, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
 
 
-def clip_negative(features: Column) -> Column:
-    return F.transform(features, lambda x: F.greatest(x, F.lit(0.0)))
-
-
 def sorted_levels(df: DataFrame, col: str) -> list:
-    """Ascending distinct values of a categorical column (partial-aggregated, size-checked)."""
+    """Ascending distinct values of a categorical column (partially aggregated on the executors)."""
     levels = df.agg(F.sort_array(F.collect_set(col)).alias("v")).first()["v"] or []
-    if len(levels) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has {len(levels)} values; too many for a one-hot block")
     return list(levels)
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from ridgeline.functions.vectors import dot
 from ridgeline.operators.ranking import dense_index
 
-INT_MAX = 2 ** 31 - 1
 BLOCK_ROWS = 2048
 
 
@@ -43,44 +42,22 @@ def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int
             seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Explicit-feedback ALS on (user_id, item_id, rating); returns (user, item) factor tables.
 
-    ALS needs 32-bit ids.  When every id fits, they are cast; otherwise each side is numbered
-    densely by a distributed index and mapped back after training.
+    ALS needs 32-bit ids, so each side is numbered densely and mapped back after training.
     """
-    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("item_id"), F.max("item_id")).first()
-    fits = all(v is None or 0 <= v <= INT_MAX for v in bounds)
-    if fits:
-        train = ratings.select(F.col("user_id").cast("int").alias("u"), F.col("item_id").cast("int").alias("i"),
-                               "rating")
-        user_map = item_map = None
-    else:
-        user_map = dense_index(spark, ratings, "user_id", "u")
-        item_map = dense_index(spark, ratings, "item_id", "i")
-        train = ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating")
+    user_map = dense_index(spark, ratings, "user_id", "u")
+    item_map = dense_index(spark, ratings, "item_id", "i")
+    train = ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating")
     # One factor block per core of the cluster (Spark's default of 10 leaves a large cluster idle).
     blocks = max(2, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iters, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(train)
-    users = model.userFactors.select(F.col("id").cast("long").alias("id"), "features")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("id"), "features")
-    if user_map is not None:
-        users = users.join(user_map.withColumnRenamed("u", "id"), "id").select(F.col("user_id").alias("id"), "features")
-        items = items.join(item_map.withColumnRenamed("i", "id"), "id").select(F.col("item_id").alias("id"), "features")
+    users = model.userFactors.withColumnRenamed("id", "u").join(user_map, "u").select(F.col("user_id").alias("id"), "features")
+    items = model.itemFactors.withColumnRenamed("id", "i").join(item_map, "i").select(F.col("item_id").alias("id"), "features")
     return users, items
 
 
-# A factor table is broadcast to a join only when its rows x rank stay below this many bytes;
-# larger tables take a shuffle join, where AQE splits partitions of heavily rated films.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def sized_broadcast(factors: DataFrame, rank: int) -> DataFrame:
-    """`factors` marked for broadcast if its counted size is below BROADCAST_BYTES."""
-    n = factors.count()
-    return F.broadcast(factors) if n * (rank * 4 + 48) < BROADCAST_BYTES else factors
-
-
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int = 50) -> DataFrame:
     """Attach the score u.v to (user_id, item_id) pairs; pairs with an unknown id drop out.
 
@@ -88,7 +65,7 @@ def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: in
     size allows, which keeps a hot film from landing in a single reduce task.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
-    v = sized_broadcast(items.select(F.col("id").alias("item_id"), F.col("features").alias("vf")), rank)
+    v = items.select(F.col("id").alias("item_id"), F.col("features").alias("vf"))
     return pairs.join(u, "user_id").join(v, "item_id").withColumn("score", dot(F.col("uf"), F.col("vf"))) \
         .drop("uf", "vf")
 

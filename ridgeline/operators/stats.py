@@ -55,7 +55,10 @@ def histograms(spark: SparkSession, df: DataFrame, values: dict[str, Column], bi
         if hi == lo:
             bin_col = F.lit(0)
         else:
-            bin_col = F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+            near = F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+            # the quotient can round across an edge; the printed edges decide
+            bin_col = (F.when(v < F.lit(lo) + near * F.lit(w), near - 1)
+                       .when((near < bins - 1) & (v >= F.lit(lo) + (near + 1) * F.lit(w)), near + 1).otherwise(near))
         bin_exprs.append(F.when(v.isNotNull(), F.struct(F.lit(name).alias("name"), bin_col.alias("bin"))))
         k = F.col("id").cast("double")
         same = hi == lo

@@ -59,7 +59,7 @@ def occupation_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
                           lambda i: F.when(i == F.col("occupation_index"), F.lit(1.0)).otherwise(F.lit(0.0)))
     if k == 0:
         one_hot = F.array().cast("array<double>")
-    return rows.join(codes, "occupation", "left").select("user_id", "occupation_index", one_hot.alias("one_hot"))
+    return rows.join(F.broadcast(codes), "occupation", "left").select("user_id", "occupation_index", one_hot.alias("one_hot"))
 
 
 OCCUPATION_ONE_HOT_SQL = """

@@ -114,11 +114,8 @@ def face_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = components[:, :k]
     schema = "kind string, path string, component int, dim int, value double"
     d, k = v.shape
-    small = pd.DataFrame({
-        "kind": ["s"] * len(s) + ["v"] * (d * k), "path": [None] * (len(s) + d * k),
-        "component": np.concatenate([np.arange(len(s)), np.repeat(np.arange(k), d)]).astype(np.int32),
-        "dim": pd.array([None] * len(s) + np.tile(np.arange(d), k).tolist(), dtype="Int32"),
-        "value": np.concatenate([s, v.T.reshape(-1)]).astype(np.float64)})
+    small = [("s", None, c, None, float(s[c])) for c in range(len(s))] + [
+        ("v", None, c, dim, float(v[dim, c])) for c in range(k) for dim in range(d)]
     safe = np.where(s > 0, s, np.nan)
     u = project(vectors, "pixels", D, mean, v, "path", "u", scale=safe)
     u_rows = u.select("path", F.posexplode("u").alias("component", "value")).select(

@@ -306,21 +306,25 @@ def news_tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "method string, accuracy double, weighted_f1 double, n_test bigint")
 
 
-def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("hockey", "legislation"),
-                           k: int = 20, partitions: int = 1) -> DataFrame:
+def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = (),
+                           k: int = 20, partitions: int | None = None) -> DataFrame:
     """Skip-gram vectors (size 100, window 5, min count 5, one pass) on cleaned training
-    tokens, and the k nearest words by cosine to each query word.  Query words missing from
-    the vocabulary are replaced by the most frequent words that are present."""
+    tokens, and the k nearest words by cosine to each query word.
+
+    Words missing from the vocabulary have no rows; without `words`, the two most frequent are
+    asked for.  Training runs on as many partitions as the session has cores unless told otherwise.
+    """
     cleaned, _ = _tokens(spark, tables_dir)
     train = cleaned.filter(is_train()).select("tokens")
-    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, maxIter=1, seed=42, numPartitions=partitions,
+    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, maxIter=1, seed=42, numPartitions=partitions or spark.sparkContext.defaultParallelism,
                      inputCol="tokens", outputCol="vec").fit(train)
     vocab = model.getVectors().select("word")
-    present = [r["word"] for r in vocab.filter(F.col("word").isin(list(words))).collect()]
-    if len(present) < len(words):
-        freq = train.select(F.explode("tokens").alias("word")).join(vocab, "word", "left_semi") \
-            .groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(len(words))
-        present += [r["word"] for r in freq.collect() if r["word"] not in present][:len(words) - len(present)]
+    if words:
+        asked = vocab.filter(F.col("word").isin(list(words)))
+    else:
+        asked = (train.select(F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
+                 .groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(2))
+    present = [r["word"] for r in asked.select("word").collect()]
     schema = "word string, rank int, synonym string, similarity double"
     out = spark.createDataFrame([], schema)
     for w in present:

@@ -25,12 +25,13 @@ def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, "clean_ratings")
     raw = raw_ratings(spark, tables_dir)
-    counts = rating_counts(raw)
-    if counts["kept"] + counts["missing"] + counts["out_of_range"] != counts["input"]:
-        raise AssertionError(f"rating rows do not add up: {counts}")
     ws.write(quarantined_ratings(raw), "quarantine")
-    ws.write_rows([counts], "counts")
     ws.write(with_event_time(rating_rows(spark, tables_dir)), "ratings")
+    counts = rating_counts(raw)
+    written = ws.read("ratings").count() + ws.read("quarantine").count()
+    if written != counts["input"]:
+        raise AssertionError(f"{written} rows written of {counts['input']}")
+    ws.write_rows([counts], "counts")
     return ws.read("ratings")
 
 
@@ -163,7 +164,7 @@ WITH vals AS ({values_sql}),
 b AS (SELECT min(v)::DOUBLE AS lo, max(v)::DOUBLE AS hi, count(*) AS total FROM vals WHERE v IS NOT NULL),
 w AS (SELECT lo, hi, total, (hi - lo) / {bins} AS width FROM b WHERE lo IS NOT NULL),
 binned AS (SELECT CASE WHEN w.hi = w.lo THEN 0
-                       ELSE least(CAST(floor((v - w.lo) / w.width) AS INTEGER), {bins - 1}) END AS bin
+                       ELSE CAST((SELECT max(i) FROM range({bins}) e(i) WHERE i = 0 OR v >= w.lo + i * w.width) AS INTEGER) END AS bin
            FROM vals, w WHERE v IS NOT NULL),
 counts AS (SELECT bin, count(*) AS c FROM binned GROUP BY bin)
 SELECT CAST(g.i AS INTEGER) AS bin,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "ridgeline.output.dir"
 
 
-def build_session(master: str = "local[8]", app: str = "ridgeline", shuffle_partitions: int = 8,
+def build_session(master: str = "local[8]", app: str = "ridgeline", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """A session with AQE on, the UI off and UTC as the session zone.
 
@@ -19,15 +19,15 @@ def build_session(master: str = "local[8]", app: str = "ridgeline", shuffle_part
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.features import one_hot
 from ridgeline.sources.tables import read_table
 
 CATEGORICAL = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit"]
 NUMERIC = ["temp", "atemp", "hum", "windspeed"]
 LABEL = "cnt"
-# A categorical block wider than this is not a category any more.
-MAX_LEVELS = 100_000
 
 
 def bike_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,29 +26,15 @@ def bike_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 def category_levels(rows: DataFrame, columns: list[str]) -> dict[str, list]:
     """Ascending distinct values of each categorical column, from one aggregate.
 
-    Levels are partially aggregated on every executor, so only the small domains reach the
-    driver; a domain wider than MAX_LEVELS is refused.
+    Levels are partially aggregated on every executor, so only the domains reach the driver.
     """
     row = rows.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-    levels = {c: list(row[c] or []) for c in columns}
-    for c, vals in levels.items():
-        if len(vals) > MAX_LEVELS:
-            raise ValueError(f"column {c} has {len(vals)} levels; too many to one-hot encode")
-    return levels
-
-
-def one_hot_block(col, levels: list) -> F.Column:
-    """Indicator array with 1.0 at the value's level and 0.0 elsewhere (all zeros if unseen)."""
-    if not levels:
-        return F.array().cast("array<double>")
-    idx = F.array_position(F.array(*[F.lit(v) for v in levels]), col) - F.lit(1)
-    return F.transform(F.sequence(F.lit(0), F.lit(len(levels) - 1)),
-                       lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return {c: list(row[c] or []) for c in columns}
 
 
 def encode_examples(rows: DataFrame, levels: dict[str, list]) -> DataFrame:
     """instant, features (one-hot blocks then numerics) and label = cnt as double."""
-    blocks = [one_hot_block(F.col(c), levels[c]) for c in CATEGORICAL]
+    blocks = [one_hot(F.col(c), levels[c]) for c in CATEGORICAL]
     numerics = F.array(*[F.col(c).cast("double") for c in NUMERIC])
     return rows.select("instant", F.concat(*blocks, numerics).alias("features"),
                        F.col(LABEL).cast("double").alias("label"))

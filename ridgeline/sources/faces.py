@@ -82,9 +82,8 @@ def grey_resized(rgb: np.ndarray, side: int = SIDE) -> np.ndarray:
     h, w = rgb.shape[:2]
     ys = ((2 * np.arange(side) + 1) * h) // (2 * side)
     xs = ((2 * np.arange(side) + 1) * w) // (2 * side)
-    sampled = rgb[ys][:, xs].astype(np.float64)
-    luma = 0.299 * sampled[:, :, 0] + 0.587 * sampled[:, :, 1] + 0.114 * sampled[:, :, 2]
-    return np.floor(luma + 0.5).reshape(-1)
+    sampled = rgb[ys][:, xs].astype(np.int64)
+    return ((sampled @ np.array([299, 587, 114]) + 500) // 1000).astype(np.float64).reshape(-1)
 
 
 def _pixels(content: pd.Series) -> pd.Series:

@@ -19,7 +19,7 @@ def example_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_examples(lines: DataFrame) -> DataFrame:
     """label, 0-based ascending indices and values of each line (no size yet)."""
     fields = F.filter(F.split(F.col("text"), r"\s+"), lambda f: f != "")
-    entries = F.transform(F.slice(fields, 2, F.lit(1_000_000_000)),
+    entries = F.transform(F.slice(fields, 2, F.size(fields)),
                           lambda e: F.struct(
                               (F.split(e, ":").getItem(0).cast("int") - F.lit(1)).alias("index"),
                               F.split(e, ":").getItem(1).cast("double").alias("value")))

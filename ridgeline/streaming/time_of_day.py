@@ -16,33 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import hour_of_day, time_of_day
-from ridgeline.session import shared_dir
+from ridgeline.session import OUTPUT_DIR_CONF, shared_dir
 from ridgeline.sources.ratings import is_valid_rating
 
 
-def stream_path(source: str) -> str:
+def stream_path(spark: SparkSession, source: str) -> str:
     """A path the file stream source can watch: a folder as is, a single file as a glob that
     also picks up later files sharing its name as prefix (such as appended part files)."""
-    import os
-    local = source[5:] if source.startswith("file:") else source
-    if os.path.isfile(local):
-        return source + "*"
-    return source
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return source + "*" if files.getFileStatus(path).isFile() else source
 
 
 def stream_locations(spark: SparkSession, source: str) -> tuple[str, str]:
     """(checkpoint, results) folders for one source path, stable across restarts."""
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    root = f"{shared_dir(spark)}/ridgeline/rating_time_of_day_stream/{key}"
+    # the context's own checkpoint folder is new in every session; the configured one is not
+    folder = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    root = f"{folder.rstrip('/')}/ridgeline/rating_time_of_day_stream/{key}"
     return f"{root}/checkpoint", f"{root}/results"
 
 
-def run_hourly_counts(spark: SparkSession, source: str, checkpoint: str, results: str,
-                      files_per_trigger: int = 1) -> None:
+def run_hourly_counts(spark: SparkSession, source: str, checkpoint: str, results: str) -> None:
     """Process every file now in `source` (resuming from `checkpoint`) and stop."""
     schema = spark.read.parquet(source).select("user_id", "item_id", "rating", "ts").schema
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(
-        stream_path(source))
+    events = spark.readStream.schema(schema).parquet(
+        stream_path(spark, source))
     counts = (events.filter(is_valid_rating(F.col("rating")))
               .select(hour_of_day(F.col("ts")).alias("hour"))
               .groupBy("hour").agg(F.count(F.lit(1)).alias("n")))
