@@ -185,4 +185,4 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each near-duplicate class, whole."""
     dropped = near_duplicate_classes(spark, docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.hint("merge").join(dropped, "doc_id", "left_anti").select(*docs.columns)
