@@ -90,13 +90,18 @@ def route_words(patterns: dict[tuple, int], targets: dict) -> dict[tuple, int]:
 
 
 def _fill(pool: pd.DataFrame) -> pd.DataFrame:
-    """Of one pattern's last undecided documents, in seeded order, those that still fit."""
+    """Extra copies of one pattern's last undecided documents: in seeded order, those that still fit.
+
+    Where a document is too long for what is wanted, shorter ones are repeated instead.
+    """
     pool = pool.sort_values(["draw", "size", "doc_id"])
-    left, chosen = float(pool["wanted"].iloc[0]), []
-    for size in pool["size"]:
-        chosen.append(0 < size <= left or 0 < size < 2 * left and len(pool) == 1)
-        left -= size * chosen[-1]
-    return pool.assign(extra=chosen)[["doc_id", "extra"]]
+    left, extra = int(pool["wanted"].iloc[0]), [0] * len(pool)
+    for _ in range(len(COPY_COSTS) - int(pool["copies"].iloc[0])):
+        for i, size in enumerate(pool["size"]):
+            if size <= left:
+                extra[i] += 1
+                left -= size
+    return pool.assign(extra=extra)[["doc_id", "extra"]]
 
 
 def plan_copies(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, int]) -> tuple[DataFrame, DataFrame]:
@@ -113,11 +118,11 @@ def plan_copies(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, i
     spark = sized.sparkSession
     state = {p: {"copies": wanted[p] // sizes[p], "left": wanted[p] % sizes[p], "low": 0, "high": 1 << 60}
              for p in wanted if sizes[p] > 0}
-    schema = "pattern array<string>, low long, high long, wanted long"
+    schema = "pattern array<string>, low long, high long, wanted long, copies long"
 
     def ranges(patterns):
         return F.broadcast(spark.createDataFrame(
-            [(list(p), state[p]["low"], state[p]["high"], state[p]["left"]) for p in patterns], schema))
+            [(list(p), state[p]["low"], state[p]["high"], state[p]["left"], state[p]["copies"]) for p in patterns], schema))
 
     def inside(patterns):
         return sized.join(ranges(patterns), "pattern").filter(
@@ -153,9 +158,9 @@ def plan_copies(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, i
                                  "pattern array<string>, copies long, cut long")
     rest = [p for p in state if state[p]["left"]]
     if not rest:
-        return cuts, spark.createDataFrame([], "doc_id long, extra boolean")
-    return cuts, (inside(rest).select("pattern", "doc_id", "size", "draw", "wanted").groupBy("pattern")
-                  .applyInPandas(_fill, "doc_id long, extra boolean"))
+        return cuts, spark.createDataFrame([], "doc_id long, extra long")
+    return cuts, (inside(rest).select("pattern", "doc_id", "size", "draw", "wanted", "copies").groupBy("pattern")
+                  .applyInPandas(_fill, "doc_id long, extra long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, seed: int = 7) -> tuple[DataFrame, dict]:
@@ -188,7 +193,7 @@ def mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, see
     chosen = (keys.join(F.broadcast(cuts), "pattern", "left")
               .join(F.broadcast(around.withColumnRenamed("doc_id", "_id")), F.col("doc_id") == F.col("_id"), "left")
               .withColumn("copies", F.when(F.col("size") > 0, F.col("copies") + F.coalesce(
-                  F.col("extra"), F.col("draw") < F.col("cut")).cast("long")).otherwise(F.lit(0)).cast("long"))
+                  F.col("extra"), (F.col("draw") < F.col("cut")).cast("long"))).otherwise(F.lit(0)).cast("long"))
               .drop("pattern", "draw", "cut", "_id", "extra"))
     return chosen, {None if s == "n" else s[1:]: (sizes[s], targets[s]) for s in names}
 

@@ -124,7 +124,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> OrdinalMod
     lift = F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1.0))
     telling = (sample.mapInArrow(_feature_counts, "feature long, n_toxic long, n_clean long")
                .groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-               .withColumn("lift", lift).filter((F.col("n_toxic") >= max(2, n_toxic // 1000)) & (F.col("lift") >= float(np.log(8))))
+               .withColumn("lift", lift).filter((F.col("n_toxic") >= max(2, n_toxic // 500)) & (F.col("lift") >= float(np.log(8))))
                .orderBy((F.col("lift") * F.sqrt("n_toxic")).desc(), "feature").limit(MAX_FEATURES).select("feature").collect())
     keys = np.sort(np.array([r["feature"] for r in telling], np.int64).view(np.uint64))
     model = OrdinalModel(keys, np.zeros(len(keys)), np.array([3.0, 4.0]))
