@@ -11,6 +11,7 @@ from ridgeline.operators.stats import histogram, value_counts
 from ridgeline.plans.ratings import histogram_sql
 from ridgeline.session import Workspace
 from ridgeline.sources.films import film_catalog as build_film_catalog
+from ridgeline.sources.ratings import rating_rows
 from ridgeline.sources.tables import read_table
 
 AGE_BASE_YEAR = 1998
@@ -98,6 +99,38 @@ FROM films LEFT JOIN named USING (item_id)
 """
 
 
+def genre_taste_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how highly each occupation rates each genre, with the genre's share of its ratings.
+
+    Ratings are summed by occupation and film before they meet the genres, so a much-rated film
+    brings one row for each occupation to that join.  Unknown members and films without a named genre are
+    groups of their own (null).
+    """
+    jobs = members(spark, tables_dir, ["user_id", "occupation"]).select(
+        "user_id", F.lower(F.trim("occupation")).alias("occupation"))
+    rated = (rating_rows(spark, tables_dir).select("user_id", "item_id", "rating").join(jobs, "user_id", "left")
+             .groupBy("occupation", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+    genres = build_film_catalog(spark, tables_dir).select("item_id", "genres")
+    taste = (rated.join(genres, "item_id", "left").select("occupation", F.explode_outer("genres").alias("genre"), "n", "total")
+             .groupBy("occupation", "genre").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    totals = rated.groupBy(F.col("occupation").alias("_occupation")).agg(F.sum("n").alias("all"))
+    return taste.join(totals, F.col("occupation").eqNullSafe(F.col("_occupation"))).select(
+        "occupation", "genre", "n", (F.col("total") / F.col("n")).alias("mean_rating"), (F.col("n") / F.col("all")).alias("share"))
+
+
+GENRE_TASTE_BY_OCCUPATION_SQL = f"""
+WITH films_genres AS ({FILM_CATALOG_SQL}),
+rated AS (SELECT lower(trim(m.occupation, ' ')) AS occupation, r.rating,
+                 CASE WHEN len(f.genres) > 0 THEN f.genres ELSE [NULL]::VARCHAR[] END AS genres
+          FROM film_ratings r LEFT JOIN members m USING (user_id) LEFT JOIN films_genres f USING (item_id)
+          WHERE r.rating BETWEEN 1 AND 5),
+totals AS (SELECT occupation, count(*) AS n FROM rated GROUP BY occupation),
+pairs AS (SELECT occupation, unnest(genres) AS genre, rating FROM rated)
+SELECT p.occupation, p.genre, count(*) AS n, avg(p.rating) AS mean_rating, count(*) / any_value(t.n) AS share
+FROM pairs p JOIN totals t ON p.occupation IS NOT DISTINCT FROM t.occupation GROUP BY p.occupation, p.genre
+"""
+
+
 def readable_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     films = read_table(spark, tables_dir, "films", ["item_id", "release_date"])
     return films.select("item_id", extract_year(F.col("release_date")).alias("year"))
