@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.textbytes import Hasher, mix, shingles, text_chunks, word_bounds
@@ -102,13 +102,57 @@ def prints(docs: DataFrame) -> DataFrame:
         _prints, "doc_id long, copy string, size int, bands array<long>, members array<int>")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose multisets have at least `similarity` of their union in common."""
+def overlaps(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) with their multisets, the number of shingles shared, and whether that makes them similar.
+
+    `cost` is the number of shingles of a that b lacks, plus `similarity` times the number that it adds.
+    """
     a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("members_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("members_b"))
-    shared = F.size(F.array_intersect("members_a", "members_b"))
     return (pairs.join(a, "a").join(b, "b")
-            .filter(shared >= similarity * (F.size("members_a") + F.size("members_b") - shared)).select("a", "b"))
+            .withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
+            .withColumn("union", F.size("members_a") + F.size("members_b") - F.col("shared"))
+            .withColumn("similar", F.col("shared") >= similarity * F.col("union"))
+            .withColumn("cost", F.size("members_a") - F.col("shared") + similarity * (F.size("members_b") - F.col("shared"))))
+
+
+def pairs_beside_centres(tried: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of texts around one centre that may be similar although one of them is not similar to the centre.
+
+    `tried` holds (a = centre, b, similar, cost).  At similarity t, a text is similar to a centre of P shingles if its
+    cost is at most (1 - t) P, and two texts are similar if they have at least (both costs - (1 - t) P) / (1 + t) of
+    their differences from the centre in common.  If one of them is not similar to the centre, that is about half of the
+    other's differences.  So it is enough to look up the rarest differences of each text, and those are mostly its own
+    edits: large groups of texts that are all just too different give few pairs.
+    """
+    spread = tried.groupBy("a").agg(F.count("*").alias("texts"), F.min("cost").alias("lowest"),
+                                    F.min(F.when(~F.col("similar"), F.col("cost"))).alias("lowest_far"))
+    around = overlaps(tried.join(spread.filter("texts > 1 and lowest_far is not null"), "a")
+                      .select("a", "b", "lowest", "lowest_far"), sets, similarity)
+    size, spare = F.size("members_b"), (1 - similarity) * F.size("members_a")
+
+    def shared_with(other: str) -> Column:
+        """The differences that a text must share with any similar one whose cost is at least `other`."""
+        return F.ceil((F.col("cost") + F.col(other) - spare) / (1 + similarity) - 1e-9)
+
+    differences = around.select(
+        "a", "b", "similar", size.alias("size"),
+        shared_with("lowest_far").alias("least"), shared_with("lowest").alias("least_far"),
+        F.explode(F.concat(F.array_except("members_a", "members_b"), F.array_except("members_b", "members_a"))).alias("shingle"))
+    common = differences.groupBy("a", "shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    texts = (differences.join(common, ["a", "shingle"]).groupBy("a", "b")
+             .agg(*[F.first(c).alias(c) for c in ("similar", "size", "least", "least_far")],
+                  F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
+
+    def rarest(least: str) -> Column:
+        """All but the last `least` - 1 differences; those that no other text has come first and match nothing."""
+        return F.explode(F.slice("common", 1, F.greatest(F.lit(0), F.size("common") - F.col(least) + 1).cast("int")).getField("shingle"))
+
+    far = texts.filter("not similar").select("a", F.col("b").alias("x"), F.col("size").alias("size_x"), rarest("least_far").alias("shingle"))
+    near = texts.select("a", F.col("b").alias("y"), F.col("size").alias("size_y"), rarest("least").alias("shingle"))
+    return (far.join(near, ["a", "shingle"])
+            .filter((F.col("x") != F.col("y")) & (F.least("size_x", "size_y") >= similarity * F.greatest("size_x", "size_y")))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def components(space: Workspace, links: DataFrame, name: str) -> DataFrame:
@@ -134,9 +178,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The class of every document: doc_id, class_id (smallest id in the class) and kept (one document a class).
 
     Classes are the connected groups of documents whose multisets of five-word shingles have a
-    weighted Jaccard similarity of at least 0.8.  Documents with equal words are one node.  In
-    each band group every member is first compared with the group's first and last document; only
-    groups that still span several classes compare the members of different classes.
+    weighted Jaccard similarity of at least 0.8.  Documents with equal words are one node.  The
+    members of a band group are compared with its centre, the one that meets most others in all its
+    groups; pairs beside the centre are compared if they share enough of what sets them apart from it.
     Texts without words (null, empty or blank) are alone in their class.  Repeated rows share a
     class and come back repeated; other columns are ignored; an empty table gives an empty result.
     """
@@ -146,33 +190,19 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     nodes = copies.groupBy("copy").agg(F.min("doc_id").alias("node"))
     nodes = space.checkpoint(copies.join(nodes, "copy").select("doc_id", "node"), "nodes")
     keys = everything.filter("size > 0").select("doc_id", "bands").join(nodes.filter("doc_id = node").distinct(), "doc_id").dropDuplicates(["doc_id"])
-    band = Window.partitionBy("band")
     near = space.checkpoint(
         keys.select("doc_id", F.explode("bands").alias("band"))
-        .withColumns({"first": F.min("doc_id").over(band), "last": F.max("doc_id").over(band)}).filter("first < last"), "groups")
-    tried = space.checkpoint(near.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a <> b")
-                             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        .withColumn("texts", F.count("*").over(Window.partitionBy("band"))).filter("texts > 1"), "groups")
+    meets = near.groupBy("doc_id").agg(F.sum("texts").alias("meets"))
+    centres = near.join(meets, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("meets", -F.col("doc_id"))).alias("a"))
+    around = space.checkpoint(near.join(centres, "band").select("a", F.col("doc_id").alias("b")).filter("a <> b").distinct(), "around")
     sets = everything.select("doc_id", "members").hint("merge").join(  # one plan at every size, so small runs foretell large ones
-        tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    sets = space.checkpoint(sets.withColumn("size", F.size("members")), "sets")
-    links = space.checkpoint(verify(tried, sets), "links")
-    found = components(space, links, "classes")
-
-    def labelled(found):
-        return near.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-
-    now = labelled(found)
-    split = now.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).filter("lowest < highest")
-    open_ = now.join(split.select("band"), "band").join(sets.select("doc_id", "size"), "doc_id")
-    left, right = (open_.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "component")]) for side in "ab")
-    rest = (left.join(right, "band").filter(
-        (F.col("component_a") != F.col("component_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
-        & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    more = space.checkpoint(verify(rest, sets), "more-links")
-    if not more.isEmpty():
-        found = components(space, links.union(more), "all-classes")
+        around.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    sets = space.checkpoint(sets, "sets")
+    tried = space.checkpoint(overlaps(around, sets).select("a", "b", "similar", "cost"), "tried")
+    beside = space.checkpoint(pairs_beside_centres(tried, sets), "beside")
+    links = tried.union(overlaps(beside, sets).select(*tried.columns)).filter("similar").select("a", "b")
+    found = components(space, space.checkpoint(links, "links"), "classes")
     return (nodes.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 

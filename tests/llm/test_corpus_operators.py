@@ -90,6 +90,21 @@ def test_near_duplicates_equal_brute_force(spark, docs, rows):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark, docs).collect()} == parent
 
 
+def test_pairs_beside_a_centre_lose_no_link(spark):
+    rng, sets = random.Random(5), {0: set(range(100))}
+    for i in range(1, 160):  # most differ too much from each other, and every fifth shares edits with an earlier one
+        edits = rng.randint(2, 16)
+        start = sets[rng.randrange(1, i)] if i % 5 == 0 else sets[0]
+        sets[i] = set(rng.sample(sorted(start), len(start) - edits)) | {1000 * i + k for k in range(rng.randint(0, edits))}
+    similar = {(a, b) for b in sets for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    members = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id long, members array<int>")
+    around = spark.createDataFrame([(0, i) for i in sets if i], "a long, b long")
+    tried = near_duplicates.overlaps(around, members).select("a", "b", "similar", "cost")
+    found = {tuple(r) for r in near_duplicates.pairs_beside_centres(tried, members).collect()}
+    wanted = {(a, b) for a, b in similar if a and not {(0, a), (0, b)} <= similar}
+    assert wanted and wanted <= found and len(found) < 159 * 158 / 2 / 3
+
+
 def test_signature_estimates_weighted_similarity():
     keys = np.random.default_rng(3).integers(0, 2 ** 63, 300).astype(np.uint64)
     a, b = np.r_[np.full(200, 5), np.zeros(100, int)], np.r_[np.full(100, 3), np.full(200, 2)]
