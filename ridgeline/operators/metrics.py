@@ -6,10 +6,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.linalg import partition_sums, stack_arrays
+from ridgeline.session import Workspace
 
 
 def confusion_counts(df: DataFrame, predictions: dict[str, Column], label: Column) -> dict[str, dict]:
@@ -47,6 +48,35 @@ def binary_metrics(c: dict) -> dict:
     return {"accuracy": accuracy, "auc_roc": auc_roc, "auc_pr": auc_pr}
 
 
+def score_areas(space: Workspace, scored: DataFrame, keys: list[str]) -> DataFrame:
+    """ROC and precision-recall area of real-valued scores, one row per combination of `keys`.
+
+    `scored` holds the keys, `score` and the 0/1 label `y`.  Equal scores count half in the ROC area and are one point
+    of the precision-recall curve, whose points are joined by straight lines from recall 0 on.  Both areas are NULL
+    when only one label occurs.  Running counts are built within ranges of scores and shifted by the totals of the
+    ranges before, so no task sees all scores of a classifier.
+    """
+    points = scored.filter("score IS NOT NULL").groupBy(*keys, "score").agg(
+        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
+    ranges = points.repartitionByRange(*keys, F.desc("score")).withColumn("part", F.spark_partition_id())
+    points = space.checkpoint(ranges, "score_counts")
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = points.groupBy(*keys, "part").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
+        *keys, "part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "pn"],
+        *[F.sum(c).over(whole).alias(f"{c}_all") for c in "pn"])
+    within = Window.partitionBy(*keys, "part").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    curve = points.join(totals, [*keys, "part"]).select(
+        *keys, "pos", "neg", "p_all", "n_all",
+        (F.col("p_before") + F.sum("pos").over(within)).alias("tp"), (F.col("n_before") + F.sum("neg").over(within)).alias("fp"))
+    precision = F.try_divide("tp", F.col("tp") + F.col("fp"))
+    tp, fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    last_precision = F.coalesce(F.try_divide(tp, tp + fp), precision)
+    return curve.groupBy(*keys).agg(
+        F.try_divide(F.sum(F.col("neg") * (tp + F.col("pos") / 2)), F.first("p_all") * F.first("n_all")).alias("auc_roc"),
+        F.when(F.first("n_all") > 0, F.try_divide(F.sum(F.col("pos") * (precision + last_precision) / 2), F.first("p_all"))).alias("auc_pr"))
+
+
 def regression_metrics(df: DataFrame, prediction: Column, label: Column) -> dict:
     """mse, mae, rmsle and the number of rows with prediction <= -1 (rmsle is NULL then)."""
     p, y = prediction.cast("double"), label.cast("double")

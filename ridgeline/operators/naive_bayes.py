@@ -41,6 +41,12 @@ def fit(sums: dict[float, tuple[int, list[float]]], smoothing: float) -> dict[fl
     return model
 
 
+def margin(model: dict[float, tuple[float, list[float]]], xs: list[Column]) -> Column:
+    """Score of class 1 minus score of class 0."""
+    (prior0, theta0), (prior1, theta1) = model[0.0], model[1.0]
+    return linear_combination(xs, theta1, bias=prior1) - linear_combination(xs, theta0, bias=prior0)
+
+
 def predict(model: dict[float, tuple[float, list[float]]], xs: list[Column]) -> Column:
     """1.0 when class 1 scores strictly higher than class 0, else 0.0."""
     s0 = linear_combination(xs, model[0.0][1], bias=model[0.0][0])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from ridgeline.operators import naive_bayes as nb
 from ridgeline.operators.features import (
     column_moments, l2_normalize, one_hot, sorted_levels, standardize)
 from ridgeline.operators.linear import Descent, descend_by_passes, expand_features, finite
-from ridgeline.operators.metrics import binary_metrics, confusion_counts
+from ridgeline.operators.metrics import binary_metrics, confusion_counts, score_areas
 from ridgeline.operators.trees import as_vectors, ensemble_rules, fit_all, rules_frame
 from ridgeline.functions.vectors import linear_combination
 from ridgeline.plans.descent_sql import binary_auc_sql, binary_metrics_sql, binary_sql, chain_ctes
@@ -307,6 +309,40 @@ def page_feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(out, "feature_set string, accuracy double, auc_pr double, auc_roc double")
 
 
+def page_score_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC and precision-recall area of six page classifiers from their real-valued scores on the training rows."""
+    space = Workspace(spark, "page_score_areas")
+    names, scored = [], []
+
+    def add(xy, feature_set, scores):
+        for model, score in scores.items():
+            names.append((model, feature_set))
+            scored.append(xy.select(F.lit(model).alias("model"), F.lit(feature_set).alias("feature_set"), score.alias("score"), "y"))
+
+    def margin(xs, w):
+        return linear_combination(xs, w) if finite(w) else F.lit(None).cast("double")
+
+    raw, xs = _examples_xy(spark, tables_dir)
+    ex = parse_pages(spark, tables_dir)
+    levels = sorted_levels(ex, "category")
+    sets = _scaled_sets(ex, levels).persist()
+    try:
+        trained = descend_by_passes(raw, xs, [LOGISTIC, SVM])
+        clipped, cxs = _clipped_xy(raw, xs)
+        add(raw, "raw", {"logistic": margin(xs, trained[LOGISTIC][LOGISTIC.iters]), "svm": margin(xs, trained[SVM][SVM.iters])})
+        add(clipped, "raw", {"naive_bayes": nb.margin(nb.fit(nb.class_sums(clipped, cxs), 1.0), cxs)})
+        for name, width in (("scaled", D), ("scaled_category", D + len(levels))):
+            xy, xs = expand_features(sets, name, width)
+            add(xy, name, {"logistic": margin(xs, descend_by_passes(xy, xs, [LOGISTIC])[LOGISTIC][LOGISTIC.iters])})
+        xy, xs = expand_features(sets, "category", len(levels))
+        add(xy, "category", {"naive_bayes": nb.margin(nb.fit(nb.class_sums(xy, xs), 1.0), xs)})
+        areas = score_areas(space, reduce(DataFrame.union, scored), ["model", "feature_set"])
+    finally:
+        raw.unpersist()
+        sets.unpersist()
+    return spark.createDataFrame(names, "model string, feature_set string").join(areas, ["model", "feature_set"], "left")
+
+
 def logistic_param_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ROC area over iterations, step sizes and L2 strengths on scaled-with-category
     features; every setting advances in the same aggregate per iteration."""
@@ -354,6 +390,43 @@ NAIVE_BAYES_SMOOTHING_SWEEP_SQL = " UNION ALL ".join(
     for v in (0.001, 0.01, 0.1, 1.0, 10.0))
 
 
+def page_naive_bayes_category_sweep(spark: SparkSession, tables_dir: str,
+                                    values=(0.001, 0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+    """Training ROC area of naive Bayes on the page category alone, over smoothing values.
+
+    All pages of a category get the same prediction, so counts by category and label are all it needs.
+    """
+    counts = parse_pages(spark, tables_dir).groupBy("category").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    k, pos, neg = counts.agg(F.count("category"), F.coalesce(F.sum("pos"), F.lit(0)), F.coalesce(F.sum("neg"), F.lit(0))).first()
+    smoothing = F.col("smoothing")
+
+    def score(n_c: int, in_category: str) -> F.Column:
+        prior = F.log(n_c + smoothing) - F.log(pos + neg + 2 * smoothing)
+        return prior + F.when(F.col("category").isNull(), 0.0).otherwise(
+            F.log(F.col(in_category) + smoothing) - F.log(n_c + k * smoothing))
+
+    yes = score(pos, "pos") > score(neg, "neg")
+    hits = counts.withColumn("smoothing", F.explode(F.array(*map(F.lit, values)))).groupBy("smoothing").agg(
+        F.sum(F.when(yes, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(yes, 0).otherwise(F.col("neg"))).alias("tn"))
+    return spark.createDataFrame([(v,) for v in values], "smoothing double").join(hits, "smoothing", "left").select(
+        "smoothing", ((F.try_divide("tp", F.lit(pos)) + F.try_divide("tn", F.lit(neg))) / 2).alias("auc_roc"))
+
+
+PAGE_NAIVE_BAYES_CATEGORY_SWEEP_SQL = f"""
+WITH c AS (SELECT category, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg
+           FROM ({LABELED_PAGES_SQL}) GROUP BY category),
+t AS (SELECT count(category) AS k, sum(pos) AS p, sum(neg) AS n FROM c),
+s AS (SELECT l, c.pos, c.neg, p, n,
+             ln(p + l) + CASE WHEN category IS NULL THEN 0 ELSE ln(pos + l) - ln(p + k * l) END
+             > ln(n + l) + CASE WHEN category IS NULL THEN 0 ELSE ln(neg + l) - ln(n + k * l) END AS yes
+      FROM c, t, (VALUES (0.001::DOUBLE), (0.01), (0.1), (1.0), (10.0)) v(l))
+SELECT l AS smoothing, (sum(CASE WHEN yes THEN pos ELSE 0 END) / nullif(any_value(p), 0)
+                        + sum(CASE WHEN yes THEN 0 ELSE neg END) / nullif(any_value(n), 0)) / 2 AS auc_roc
+FROM s GROUP BY l
+"""
+
+
 def logistic_reg_validation(spark: SparkSession, tables_dir: str,
                             regs=(0.0, 0.001, 0.0025, 0.005, 0.01)) -> DataFrame:
     """Held-out ROC area over L2 strengths; categories and scaling come from the train part."""

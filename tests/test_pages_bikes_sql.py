@@ -24,6 +24,7 @@ CASES = [
     (bikes.bike_l1_sparsity, bikes.BIKE_L1_SPARSITY_SQL),
     (bikes.bike_target_histograms, bikes.BIKE_TARGET_HISTOGRAMS_SQL),
     (pages.naive_bayes_smoothing_sweep, pages.NAIVE_BAYES_SMOOTHING_SWEEP_SQL),
+    (pages.page_naive_bayes_category_sweep, pages.PAGE_NAIVE_BAYES_CATEGORY_SWEEP_SQL),
     (bikes.bike_examples, bikes.BIKE_EXAMPLES_SQL),
     (bikes.bike_holdout_split, bikes.BIKE_HOLDOUT_SPLIT_SQL),
     (sparse.libsvm_examples, sparse.LIBSVM_EXAMPLES_SQL),
