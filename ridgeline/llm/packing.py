@@ -28,7 +28,8 @@ STEP = 64
 DEPTH = 4
 END_ID = 1
 BUCKETS = 1024
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
+"""Words whose ids a task keeps at a time; they start anew beyond that."""
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -108,7 +109,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer a Python worker, so that its known words serve all tasks that the worker runs."""
+    """One tokenizer a Python worker, for all tasks that the worker runs."""
     return WordTokenizer(path)
 
 
@@ -132,6 +133,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     at += n
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        tokenizer.known.clear()  # workers live on for other steps
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 

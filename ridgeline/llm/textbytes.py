@@ -22,7 +22,6 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.empty(size, np.uint64)
     out[0] = 1
@@ -35,9 +34,17 @@ def _powers(base: int, size: int) -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=2)
+def _chunk_powers(base: int) -> np.ndarray:
+    return _powers(base, CHUNK_BYTES + 1)
+
+
 def powers(base: int, size: int) -> np.ndarray:
-    """base ** 0 .. base ** (size - 1) modulo 2 ** 64; sizes are rounded up so tables are reused."""
-    return _powers(base, max(CHUNK_BYTES + 1, 1 << (max(size, 1) - 1).bit_length()))[:size]
+    """base ** 0 .. base ** (size - 1) modulo 2 ** 64.
+
+    A worker keeps the table that fits ordinary chunks; the one for a longer text goes with that text.
+    """
+    return _chunk_powers(base)[:size] if size <= CHUNK_BYTES + 1 else _powers(base, size)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
