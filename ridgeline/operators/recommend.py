@@ -6,7 +6,7 @@ sequence of operations, so a score computed by a join and the same score compute
 block are bit-identical, and ties are broken by item id consistently everywhere.
 
 Scoring every user against every item uses blocks: users and items are hashed into blocks,
-each user block meets each item block in one cogroup cell, and a cell keeps only what the
+each user block meets each item block in one cogroup cell, which scores them tile by tile and keeps only what the
 caller needs (the top k of each user, or counts of items ranked above each rated item).
 No factor table passes through the driver.
 """
@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from ridgeline.functions.vectors import dot
 from ridgeline.operators.ranking import dense_index
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 65_536
+"""Rows of a block in the shuffle; every row is copied once for each block of the other side."""
+TILE_ROWS = 2048
+"""Rows of a block that are scored at a time."""
 
 
 def sequential_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -61,8 +64,8 @@ def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int = 50) -> DataFrame:
     """Attach the score u.v to (user_id, item_id) pairs; pairs with an unknown id drop out.
 
-    Rating pairs are skewed towards popular films, so the film side is broadcast when its
-    size allows, which keeps a hot film from landing in a single reduce task.
+    Rating pairs are skewed towards popular films; adaptive execution splits a hot film's rows
+    or broadcasts the film side where it is small.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
     v = items.select(F.col("id").alias("item_id"), F.col("features").alias("vf"))
@@ -70,8 +73,25 @@ def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: in
         .drop("uf", "vf")
 
 
-def _blocks(n: int) -> int:
-    return max(1, math.ceil(n / BLOCK_ROWS))
+def tiled(cell: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+          merge: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Run `cell` on tiles of two blocks; `merge` joins what the item tiles give for one tile of users."""
+    def run(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
+        if us.empty or vs.empty:
+            return cell(us, vs)
+        return pd.concat([
+            merge(pd.concat([cell(us[a:a + TILE_ROWS], vs[b:b + TILE_ROWS]) for b in range(0, len(vs), TILE_ROWS)]))
+            for a in range(0, len(us), TILE_ROWS)])
+    return run
+
+
+def _best(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    rows = rows.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True])
+    return rows[rows.groupby("user_id").cumcount() < k]
+
+
+def _total_ahead(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.groupby(["user_id", "item_id"], as_index=False)["ahead"].sum()
 
 
 def blocked_cells(users: DataFrame, items: DataFrame, n_users: int, n_items: int,
@@ -79,9 +99,12 @@ def blocked_cells(users: DataFrame, items: DataFrame, n_users: int, n_items: int
     """Run `cell(user_rows, item_rows)` once per (user block, item block) pair.
 
     Each user row is replicated once per item block and each item row once per user block,
-    then the two sides are cogrouped on the block pair.
+    then the two sides are cogrouped on the block pair.  Users are cut finer than the block size
+    asks for while that gives every core some tiles of its own.
     """
-    bu, bi = _blocks(n_users), _blocks(n_items)
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    bu = max(1, math.ceil(n_users / BLOCK_ROWS), min(4 * cores, math.ceil(n_users / TILE_ROWS)))
+    bi = max(1, math.ceil(n_items / BLOCK_ROWS))
     # Both block keys are ints on both sides: int and long values hash differently, so a type
     # mismatch would send matching keys to different partitions.
     u = users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(bu)).cast("int")) \
@@ -89,8 +112,8 @@ def blocked_cells(users: DataFrame, items: DataFrame, n_users: int, n_items: int
     v = items.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(bi)).cast("int")) \
         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(bu - 1)).cast("array<int>")))
     # Cells are compute-heavy but few bytes, so adaptive execution would pack them into a
-    # handful of tasks; an explicit partition count per cell pair keeps them spread out.
-    parts = max(1, min(bu * bi, 4 * users.sparkSession.sparkContext.defaultParallelism))
+    # handful of tasks; more partitions than cells keep them spread out.
+    parts = 2 * bu * bi
     u = u.repartition(parts, "ub", "ib")
     v = v.repartition(parts, "ub", "ib")
     return u.groupBy("ub", "ib").cogroup(v.groupBy("ub", "ib")).applyInPandas(cell, schema)
@@ -119,20 +142,31 @@ def _fast_scores(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return fast, bound + 1e-300
 
 
+def _places(lists: pd.Series, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of every listed item id that is among `ids`."""
+    lists = [np.asarray([] if x is None else x, dtype=np.int64) for x in lists]
+    rows, listed, order = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists), np.argsort(ids)
+    cols = order[np.minimum(np.searchsorted(ids, listed, sorter=order), len(ids) - 1)]
+    there = ids[cols] == listed
+    return rows[there], cols[there]
+
+
 def _top_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray, k: int) -> pd.DataFrame:
-    """Each user's k best items of one block (exact score desc, item id asc).
+    """Each user's k best items of one block (exact score desc, item id asc), without those in its `seen` list if any.
 
     Items whose fast score is within twice the bound of the k-th best fast score are the only
     ones that can belong to the exact top k; they are re-scored exactly and sorted.
     """
     fast, bound = _fast_scores(u, v)
+    if "seen" in us:
+        fast[_places(us["seen"], ids)] = -np.inf
     m, n = fast.shape
     keep = min(k, n)
     if keep < n:
         cut = np.partition(fast, n - keep, axis=1)[:, n - keep]
-        rows, cols = np.nonzero(fast >= (cut - 2.0 * bound)[:, None])
+        rows, cols = np.nonzero((fast >= (cut - 2.0 * bound)[:, None]) & (fast > -np.inf))
     else:
-        rows, cols = np.nonzero(np.ones((m, n), dtype=bool))
+        rows, cols = np.nonzero(fast > -np.inf)
     exact = exact_pair_scores(u, v, rows, cols)
     order = np.lexsort((ids[cols], -exact, rows))
     rows, cols, exact = rows[order], cols[order], exact[order]
@@ -151,10 +185,12 @@ def top_k_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     return cell
 
 
-def recommend_all(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """(user_id, rank, item_id, score): every user's top k items over all items."""
+def recommend_all(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
+    """(user_id, rank, item_id, score): every user's top k items over all items but its `seen` (user_id, item_id) pairs."""
     n_users, n_items = users.count(), items.count()
-    cells = blocked_cells(users, items, n_users, n_items, top_k_cell(k),
+    if seen is not None:
+        users = users.join(seen.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("seen")), "id", "left")
+    cells = blocked_cells(users, items, n_users, n_items, tiled(top_k_cell(k), lambda rows: _best(rows, k)),
                           "user_id long, item_id long, score double")
     from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
@@ -172,13 +208,12 @@ def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray)
     ordered = np.take_along_axis(fast, order, axis=1)
     p_user, p_item, p_score, p_ahead = [], [], [], []
     band_pair, band_row, band_col = [], [], []
-    users = us["id"].to_numpy(dtype=np.int64)
+    users, base = us["id"].to_numpy(dtype=np.int64), 0
     for r, (tids, tsc) in enumerate(zip(us["truth_items"], us["truth_scores"])):
         tids = np.asarray(tids, dtype=np.int64)
         tsc = np.asarray(tsc, dtype=np.float64)
         lo = np.searchsorted(ordered[r], tsc - bound[r], side="left")
         hi = np.searchsorted(ordered[r], tsc + bound[r], side="right")
-        base = sum(len(x) for x in p_item)
         for j in np.nonzero(hi > lo)[0]:
             cols = order[r, lo[j]:hi[j]]
             band_pair.append(np.full(len(cols), base + j))
@@ -188,6 +223,7 @@ def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray)
         p_item.append(tids)
         p_score.append(tsc)
         p_ahead.append(n - hi)
+        base += len(tids)
     if not p_user:
         return pd.DataFrame({"user_id": [], "item_id": [], "ahead": []})
     items, scores = np.concatenate(p_item), np.concatenate(p_score)
@@ -233,8 +269,11 @@ def rankings(users: DataFrame, items: DataFrame, truth: DataFrame, k: int) -> Da
     """One blocked pass giving (kind, user_id, item_id, score, ahead) rows: kind 0 are top-k
     candidates per block, kind 1 are per-block counts of items ranked above a rated item.
     `top_lists_from` and `ranks_from` finish the two results; materialise this first."""
-    enriched = _with_truth(users, items, truth)
-    return blocked_cells(enriched, items, enriched.count(), items.count(), _ranking_cell(k),
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_best(rows[rows["kind"] == 0], k),
+                          _total_ahead(rows[rows["kind"] == 1]).assign(kind=1, score=np.nan)])
+
+    return blocked_cells(_with_truth(users, items, truth), items, users.count(), items.count(), tiled(_ranking_cell(k), merge),
                          "kind int, user_id long, item_id long, score double, ahead long")
 
 
@@ -254,8 +293,7 @@ def ranks_from(cells: DataFrame) -> DataFrame:
 def truth_ranks(users: DataFrame, items: DataFrame, truth: DataFrame) -> DataFrame:
     """(user_id, item_id, rank): the 1-based position of each rated item in the user's full
     ranking of all items with factors, without materialising any full ranking."""
-    enriched = _with_truth(users, items, truth)
-    cells = blocked_cells(enriched, items, enriched.count(), items.count(), _ahead_cell,
+    cells = blocked_cells(_with_truth(users, items, truth), items, users.count(), items.count(), tiled(_ahead_cell, _total_ahead),
                           "user_id long, item_id long, ahead long")
     return cells.groupBy("user_id", "item_id").agg((F.sum("ahead") + 1).alias("rank"))
 

@@ -252,6 +252,25 @@ def bike_tree_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "param string, value int, rmsle double")
 
 
+def bike_tree_log_sweep(spark: SparkSession, tables_dir: str, depths=(1, 2, 3, 4, 5, 10, 20)) -> DataFrame:
+    """Held-out RMSLE of trees trained on ln(count), by maximum depth; the test predictions are written."""
+    ws = Workspace(spark, "bike_tree_log_sweep")
+    examples = as_vectors(_tree_examples(spark, tables_dir)).withColumn("log_label", F.log("label")).persist()
+    try:
+        train, scored = _split(examples)
+        models = fit_all([DecisionTreeRegressor(maxDepth=d, maxBins=32, labelCol="log_label") for d in depths], train)
+        for d, model in zip(depths, models):
+            scored = model.setPredictionCol(f"p{d}").transform(scored)
+        by_depth = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.exp(f"p{d}").alias("prediction")) for d in depths]))
+        predictions = ws.checkpoint(scored.select("instant", "label", by_depth.alias("p")).select("instant", "label", "p.*"), "predictions")
+    finally:
+        examples.unpersist()
+    errors = predictions.groupBy("depth").agg(
+        F.sqrt(F.avg(F.pow(F.log1p("prediction") - F.log1p("label"), 2))).alias("rmsle"), F.count(F.lit(1)).alias("n_test"))
+    return (spark.createDataFrame([(d,) for d in depths], "depth int").join(errors, "depth", "left")
+            .select("depth", "rmsle", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test")))
+
+
 BIKE_LINEAR_SGD_SQL = regression_sql(BIKE_EXAMPLES_SQL, LINEAR.iters, LINEAR.step)
 
 

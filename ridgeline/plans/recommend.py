@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.hashing import uniform_hash
 from ridgeline.functions.vectors import cosine, dot
 from ridgeline.operators.ranking import top_k
 from ridgeline.operators.recommend import (
@@ -20,11 +21,17 @@ REG = 0.01
 DEFAULT_USER = 789
 DEFAULT_FILM = 567
 K = 10
+HOLDOUT_SEED = 42
+HOLDOUT_SHARE = 0.2
 
 
 def learned_factors(spark: SparkSession, tables_dir: str, ws: Workspace, reg: float = REG):
     """Fit ALS on all rating rows and continue from the written factor tables."""
-    ratings = rating_rows(spark, tables_dir).select("user_id", "item_id", "rating")
+    return written_factors(spark, rating_rows(spark, tables_dir).select("user_id", "item_id", "rating"), ws, reg)
+
+
+def written_factors(spark: SparkSession, ratings: DataFrame, ws: Workspace, reg: float = REG):
+    """Fit ALS on the given rating rows, write both factor tables and read them back."""
     users, items = fit_als(spark, ratings, rank=RANK, iters=ITERS, reg=reg)
     ws.write(users, "user_factors")
     ws.write(items, "item_factors")
@@ -143,3 +150,23 @@ def mean_average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.write(truth_ranks(users, items, _truth(spark, tables_dir)), "truth_ranks")
     ap = average_precision(ws.read("truth_ranks"), None)
     return ap.agg(F.avg("ap").alias("map"), F.count(F.lit(1)).alias("n_users"))
+
+
+def recommend_holdout_precision(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
+    """Share of held-out films among the k films recommended to each user, averaged over users.
+
+    A fifth of the (user, film) pairs is held out by a hash of both ids, with all their rating rows.
+    Factors come from the other pairs, and a list leaves out the films that its user has there.
+    """
+    ws = Workspace(spark, "recommend_holdout_precision")
+    ratings = rating_rows(spark, tables_dir).select("user_id", "item_id", "rating")
+    held = uniform_hash(F.concat_ws(":", "user_id", "item_id"), HOLDOUT_SEED) < F.lit(HOLDOUT_SHARE)
+    held_out = ws.checkpoint(ratings.filter(held).select("user_id", "item_id").distinct(), "held_out")
+    train = ws.checkpoint(ratings.filter(~held), "train")
+    users, items = written_factors(spark, train, ws)
+    users = users.join(held_out.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    lists = ws.checkpoint(recommend_all(users, items, k, seen=train), "lists")
+    n_users, n_held_out = users.count(), held_out.count()
+    return lists.join(held_out, ["user_id", "item_id"], "left_semi").agg(F.count(F.lit(1)).alias("hits")).select(
+        F.lit(k).alias("k"), F.try_divide(F.col("hits"), F.lit(k * n_users)).alias("precision"),
+        F.lit(n_users).cast("long").alias("n_users"), F.lit(n_held_out).cast("long").alias("n_held_out"))

@@ -1,8 +1,11 @@
 """Recommendation jobs on the small tables: laws that hold for any learned factors."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
+from ridgeline.operators import recommend as operators
 from ridgeline.plans import recommend
 
 
@@ -93,3 +96,38 @@ def test_film_segments_use_nearest_written_centre(spark, small_dir):
         d = ((factors[r.item_id][None, :] - centres) ** 2).sum(axis=1)
         assert r.cluster == int(np.argmin(d))
         assert r.distance == pytest.approx(d.min(), rel=1e-12, abs=1e-12)
+
+
+def test_holdout_precision_equals_brute_force_over_written_factors(spark, small_dir):
+    df = recommend.recommend_holdout_precision(spark, small_dir)
+    got, root = df.first(), df.inputFiles()[0].rsplit("/", 2)[0]
+    held, seen = {}, {}
+    for r in spark.read.parquet(f"{small_dir}/film_ratings.parquet").filter("rating BETWEEN 1 AND 5").collect():
+        u = int(hashlib.md5(f"42:{r.user_id}:{r.item_id}".encode()).hexdigest()[:8], 16) / 2 ** 32
+        (held if u < 0.2 else seen).setdefault(r.user_id, set()).add(r.item_id)
+    users, items = ({r.id: np.asarray(r.features, dtype=np.float32).astype(np.float64)
+                     for r in spark.read.parquet(f"{root}/{side}_factors").collect()} for side in ("user", "item"))
+    ranking, _ = _full_rankings(users, items)
+    both = held.keys() & seen.keys()
+    hits = [len(held[u] & set([i for i in ranking[u][0].tolist() if i not in seen[u]][:10])) for u in both]
+    assert (got.k, got.n_users, got.n_held_out) == (10, len(both), sum(map(len, held.values())))
+    assert got.precision == pytest.approx(sum(hits) / 10 / len(both), abs=1e-12)
+
+
+def test_tiles_give_the_same_lists_as_whole_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = (spark.createDataFrame([(i, rng.integers(-2, 3, 4).astype(float).tolist()) for i in range(n)],
+                                          "id long, features array<float>") for n in (50, 70))  # small numbers, so many ties
+    truth = spark.createDataFrame([(u, (u * 7 + j) % 70) for u in range(50) for j in range(5)], "user_id long, item_id long")
+
+    def results():
+        lists = operators.recommend_all(users, items, 10, seen=truth).collect()
+        cells = operators.rankings(users, items, truth, 10)
+        return [sorted(map(tuple, rows)) for rows in (
+            lists, operators.top_lists_from(cells, 10).collect(), operators.ranks_from(cells).collect(),
+            operators.truth_ranks(users, items, truth).collect())]
+
+    whole = results()
+    monkeypatch.setattr(operators, "TILE_ROWS", 16)
+    monkeypatch.setattr(operators, "BLOCK_ROWS", 40)
+    assert results() == whole and len(whole[0]) == 500 and whole[2] == whole[3]
