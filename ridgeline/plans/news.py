@@ -151,15 +151,12 @@ NEWS_TOKEN_EXTREMES_SQL = f"WITH f AS ({_FREQ_SQL})\n" + "\nUNION ALL\n".join(
     for stage, end in EXTREMES)
 
 
-def _tfidf(spark: SparkSession, tables_dir: str, ws: Workspace | None = None):
-    """Tokens, term counts and training idf.  With a workspace, tokens and term counts are
-    written once and read back, so later joins reuse them instead of re-tokenising."""
+def _tfidf(spark: SparkSession, tables_dir: str, ws: Workspace):
+    """Tokens, term counts and training idf.  Tokens and term counts are written once and
+    read back, so later joins reuse them instead of re-tokenising."""
     cleaned, rare = _tokens(spark, tables_dir)
-    if ws is not None:
-        cleaned = ws.checkpoint(cleaned, "tokens")
-    tf = tx.term_counts(cleaned)
-    if ws is not None:
-        tf = ws.checkpoint(tf, "term_counts")
+    cleaned = ws.checkpoint(cleaned, "tokens")
+    tf = ws.checkpoint(tx.term_counts(cleaned), "term_counts")
     train_docs = cleaned.filter(is_train()).select("doc_id", "topic")
     idf, n_train = tx.inverse_document_frequency(tf, train_docs)
     return cleaned, tf, idf, n_train, train_docs, rare
@@ -167,7 +164,7 @@ def _tfidf(spark: SparkSession, tables_dir: str, ws: Workspace | None = None):
 
 def news_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf x idf of every article and term, with document frequencies from training articles."""
-    _, tf, idf, n_train, _, _ = _tfidf(spark, tables_dir)
+    _, tf, idf, n_train, _, _ = _tfidf(spark, tables_dir, Workspace(spark, "news_tfidf"))
     return tx.tfidf(tf, idf, n_train)
 
 
@@ -184,7 +181,7 @@ FROM tf LEFT JOIN df USING (term), n
 
 def news_tfidf_weight_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest stored weight per training article, plus a whole-corpus row."""
-    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir)
+    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, Workspace(spark, "news_tfidf_weight_range"))
     weights = tx.tfidf(tf.join(train_docs.select("doc_id"), "doc_id", "left_semi"), idf, n_train)
     return weights.rollup("doc_id").agg(F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight"))
 
@@ -197,7 +194,7 @@ SELECT doc_id, min(weight) AS min_weight, max(weight) AS max_weight FROM t GROUP
 
 def news_term_weight_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training idf of a few common and rare words, each scored as a one-word document."""
-    _, _, idf, n_train, _, _ = _tfidf(spark, tables_dir)
+    _, _, idf, n_train, _, _ = _tfidf(spark, tables_dir, Workspace(spark, "news_term_weight_probe"))
     words = spark.createDataFrame(PROBE_WORDS, "word string, group string")
     return words.join(idf.withColumnRenamed("term", "word"), "word", "left").select(
         "word", "group", F.coalesce(F.col("idf"), F.lit(math.log(n_train + 1))).alias("weight"))
