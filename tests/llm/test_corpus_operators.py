@@ -204,6 +204,27 @@ def test_quality_on_labels_and_probabilities_sum_to_one(spark, small_dir):
     assert np.mean([r.kept for r in held if r.quality == 1]) > 0.98 and np.mean([r.kept for r in held if r.quality == 0]) < 0.2
 
 
+def test_quality_sees_word_order_and_leaves_out_own_counts(spark):
+    rng = random.Random(3)
+    follow = {w: rng.sample(WORDS, 2) for w in WORDS}  # made-up language: each word has two followers
+
+    def text():
+        out = [rng.choice(WORDS)]
+        while len(out) < 120:
+            out.append(rng.choice([w for w in follow[out[-1]] if w != out[-1]]))
+        return out
+
+    texts = [text() for _ in range(120)]
+    mixed = [rng.sample(t, len(t)) for t in texts[100:]]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts + mixed)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
+    scored, _, limits = ngram_quality.judge(spark, docs, labels)
+    found = {r.doc_id: r for r in scored.withColumn("kept", ngram_quality._kept(limits)).collect()}
+    own, new, senseless = ([found[i] for i in range(*x)] for x in ((0, 100), (100, 120), (120, 140)))
+    assert all(r.kept for r in new) and not any(r.kept for r in senseless)
+    assert abs(np.mean([r._surprise for r in own]) / np.mean([r._surprise for r in new]) - 1) < 0.05
+
+
 def test_page_language_agrees_with_address(spark, tiny_dir):
     found = page_language.page_languages(spark, tiny_dir).collect()
     assert np.mean([r.lang == r.declared for r in found]) > 0.95 and all(0 < r.probability <= 1 for r in found)
