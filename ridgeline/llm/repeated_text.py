@@ -28,17 +28,19 @@ CROWDED = 20_000
 """Anchors with more segments than this are told apart further by a second anchor in each string."""
 INDEX_BYTES = 1 << 20
 FLUSH = 400_000
+SECOND_VALUES = np.random.default_rng(100).integers(0, 1 << 64, 256, np.uint64)
+"""Segments count as equal only if two 64-bit hashes agree; the second one gives bytes these values."""
 
 
 def segments(data: np.ndarray, off: np.ndarray, seed: int = 0) -> tuple[np.ndarray, ...]:
     """Cut texts into segments whose LENGTH-byte strings share one anchor.
 
-    Returns each segment's anchor hash, content hash, first string and number of strings (byte
-    positions in `data`).  Texts shorter than LENGTH have no segments.
+    Returns each segment's anchor hash, content hash, second content hash, first string and number of
+    strings (byte positions in `data`).  Texts shorter than LENGTH have no segments.
     """
     n = len(data)
     if n < LENGTH:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 3 + (np.zeros(0, np.int64),) * 2
     hashes = Hasher(data)
     value = (hashes.prefix[PIECE:] - hashes.prefix[:n - PIECE + 1]) * hashes.back[:n - PIECE + 1]
     value ^= value >> np.uint64(29)
@@ -58,10 +60,12 @@ def segments(data: np.ndarray, off: np.ndarray, seed: int = 0) -> tuple[np.ndarr
     same[1:-1] = (at[1:] == at[:-1]) & inside[1:-1]
     starts = np.flatnonzero(inside[1:] & ~same[:-1])
     ends = np.flatnonzero(inside[1:] & ~(same[1:] & np.append(inside[2:], False))) + 1
-    return (hashes.slices(at[starts], at[starts] + PIECE), hashes.slices(starts, ends + LENGTH - 1), starts, ends - starts)
+    stops = ends + LENGTH - 1
+    return (hashes.slices(at[starts], at[starts] + PIECE), hashes.slices(starts, stops),
+            Hasher(data, SECOND_VALUES).slices(starts, stops), starts, ends - starts)
 
 
-SEGMENTS = "anchor long, content int, doc_id long, start int, strings short, repeat boolean"
+SEGMENTS = "anchor long, content long, second long, doc_id long, start int, strings short, repeat boolean"
 
 
 def _segment_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -70,28 +74,26 @@ def _segment_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     Copies found here need no company, so they get anchors of their own and a hot passage reaches
     the shuffle about once a task.
     """
-    anchor, content, doc, start, strings = (np.concatenate(c) for c in zip(*parts))
-    content = (content >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    key = anchor + content.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    order = np.lexsort((start, doc, key))
-    anchor, content, doc, start, strings, key = (c[order] for c in (anchor, content, doc, start, strings, key))
-    head = np.ones(len(key), bool)
-    head[1:] = key[1:] != key[:-1]
+    anchor, content, second, doc, start, strings = (np.concatenate(c) for c in zip(*parts))
+    order = np.lexsort((start, doc, second, content))
+    anchor, content, second, doc, start, strings = (c[order] for c in (anchor, content, second, doc, start, strings))
+    head = np.ones(len(content), bool)
+    head[1:] = (content[1:] != content[:-1]) | (second[1:] != second[:-1])
     first = np.flatnonzero(head)[np.cumsum(head) - 1]
     repeat = (doc != doc[first]) | (start != start[first])
     anchor = np.where(repeat, mix(anchor + doc.astype(np.uint64) * np.uint64(3) + start.astype(np.uint64)), anchor)
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array(content), pa.array(doc), pa.array(start.astype(np.int32)),
+        [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(second.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
          pa.array(strings.astype(np.int16)), pa.array(repeat)],
-        ["anchor", "content", "doc_id", "start", "strings", "repeat"])
+        ["anchor", "content", "second", "doc_id", "start", "strings", "repeat"])
 
 
 def _find_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, rows_held = [], 0
     for rows, data, off in text_chunks(batches):
-        anchor, content, start, strings = segments(data, off)
+        anchor, content, other, start, strings = segments(data, off)
         text = np.searchsorted(off, start, side="right") - 1
-        parts.append((anchor, content, rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text], start - off[text], strings))
+        parts.append((anchor, content, other, rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text], start - off[text], strings))
         rows_held += len(start)
         if rows_held > FLUSH:
             yield _segment_rows(parts)
@@ -241,7 +243,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = np.concatenate([[0], np.cumsum(size)])
         cut = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
         if crowded.any():
-            second, _, at, n = segments(cut, ends, seed=1)
+            second, _, _, at, n = segments(cut, ends, seed=1)
             source = np.searchsorted(ends, at, side="right") - 1
             plain = np.flatnonzero(~crowded)
             keep = crowded[source]
@@ -263,13 +265,14 @@ def repeated_ranges(spark: SparkSession, docs: DataFrame) -> DataFrame:
     space = Workspace(spark, "repeated-text")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     place = F.struct("doc_id", "start")
-    anchor, segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
+    anchor, segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content", "second")
     found = space.checkpoint(
         docs.mapInArrow(_find_segments, SEGMENTS)
         .withColumn("copy", F.col("repeat") | (place > F.min(place).over(segment)))
-        .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
+        .withColumn("varied", (F.min("content").over(anchor) != F.max("content").over(anchor))
+                    | (F.min("second").over(anchor) != F.max("second").over(anchor)))
         .withColumn("crowded", F.count(F.lit(1)).over(anchor) > CROWDED)
-        .filter("copy or varied").drop("content", "repeat", "varied"), "segments")
+        .filter("copy or varied").drop("content", "second", "repeat", "varied"), "segments")
     wanted = found.filter("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "crowded")).alias("wanted"))
     matches = (docs.join(wanted, "doc_id").mapInArrow(_cut_segments, "anchor long, doc_id long, start int, segment binary")
                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_groups, MARKS))

@@ -94,11 +94,12 @@ def running(mask: np.ndarray, dtype=np.int64) -> np.ndarray:
 
 
 class Hasher:
-    """Content hashes of any slice of a buffer in constant time each."""
+    """Content hashes of any slice of a buffer in constant time each; other `values` of the 256 bytes give other hashes."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray | None = None):
+        numbers = data.astype(np.uint64) + np.uint64(1) if values is None else values[data]
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=self.prefix[1:])
+        np.cumsum(numbers * powers(BASE, len(data)), out=self.prefix[1:])
         self.back = powers(BASE_INVERSE, len(data) + 1)
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

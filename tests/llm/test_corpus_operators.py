@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import assert_same_rows
 
@@ -74,6 +75,13 @@ def test_run_length_index_finds_every_earlier_match():
             seen.add(piece)
 
 
+def test_different_texts_around_one_passage_are_no_copies():
+    passage = prose(random.Random(2), 40).replace("é", "e")[:92]
+    texts = pa.array([f"{i:07d} {passage}" for i in range(390_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    assert not any(out.column("repeat").true_count for out in repeated_text._find_segments([batch]))
+
+
 def shingle_bag(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
@@ -206,12 +214,13 @@ def test_quality_on_labels_and_probabilities_sum_to_one(spark, small_dir):
 
 def test_quality_sees_word_order_and_leaves_out_own_counts(spark):
     rng = random.Random(3)
-    follow = {w: rng.sample(WORDS, 2) for w in WORDS}  # made-up language: each word has two followers
+    words = [f"ta{a}{b}an" for a in "bcdfgk" for b in "eiouy"]  # made-up language: each word has two followers
+    follow = {w: rng.sample([v for v in words if v != w], 2) for w in words}
 
     def text():
-        out = [rng.choice(WORDS)]
+        out = [rng.choice(words)]
         while len(out) < 120:
-            out.append(rng.choice([w for w in follow[out[-1]] if w != out[-1]]))
+            out.append(rng.choice(follow[out[-1]]))
         return out
 
     texts = [text() for _ in range(120)]
