@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,7 +30,7 @@ BUCKETS = 1024
 KNOWN_WORDS = 1 << 18
 """Words whose ids a task keeps at a time; they start anew beyond that."""
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 # A letter before one of these marks ends a token; apostrophes and bars can be part of longer ones.
@@ -120,7 +119,7 @@ def cuts(tokens: int) -> list[int]:
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """One row for each piece of every document, with the CRC-32 of its ids as little-endian 32-bit integers."""
+    """One row for each piece of every document, with its ids as little-endian 32-bit integers."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for rows, data, off in text_chunks(batches):
@@ -129,10 +128,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for doc, begin, end in zip(rows.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 at = begin
                 for n in cuts(end - begin):
-                    out.append((doc, at - begin, n, zlib.crc32(ids[at:at + n]), end - begin))
+                    out.append((doc, at - begin, n, ids[at:at + n].tobytes(), end - begin))
                     at += n
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            names = ["doc_id", "start", "length", "ids", "doc_tokens"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if name == "ids" else pa.int64()) for name, c in zip(names, zip(*out))], names)
         tokenizer.known.clear()  # workers live on for other steps
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -204,8 +203,8 @@ def plan(counts: dict[int, int]) -> list[tuple[int, dict[int, int]]]:
 def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Place every token of every document in a sequence of at most SEQUENCE tokens.
 
-    Returns one row a piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
-    A null or empty text is its end id alone.  Repeated rows are packed each on its own; other
+    Returns one row a sequence: sequence_id, its token ids (little-endian 32-bit integers) and its pieces,
+    each with offset, length, doc_id, start and doc_tokens, in the order of their offsets.  A null or empty text is its end id alone.  Repeated rows are packed each on its own; other
     columns are ignored; an empty table gives no pieces.
     """
     pieces = Workspace(spark, "packing").checkpoint(cut_documents(docs, tokenizer_path), "pieces")
@@ -223,21 +222,36 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame
             offset += n * u
         sequence += times
     table = spark.createDataFrame(slots, "length long, low long, high long, each long, first_sequence long, first_offset long")
-    number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "start", "ids_crc32")) - 1 + F.col("before")
+    number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "start", "ids")) - 1 + F.col("before")
     k = F.col("number") - F.col("low")
-    return (pieces.join(F.broadcast(before), ["length", "bucket"]).withColumn("number", number)
+    placed = (pieces.join(F.broadcast(before), ["length", "bucket"]).withColumn("number", number)
             .join(F.broadcast(table.withColumnRenamed("length", "_length")),
                   (F.col("length") == F.col("_length")) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high")))
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
+            .select("doc_id", "start", "length", "ids", "doc_tokens",
                     (F.col("first_sequence") + F.expr("(number - low) div each")).alias("sequence_id"),
                     (F.col("first_offset") + F.pmod(k, F.col("each")) * F.col("length")).alias("offset")))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "doc_tokens", "ids")))
+    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+
+
+def piece_digests(sequences: DataFrame) -> DataFrame:
+    """One row for each piece of packed sequences, with the CRC-32 of its ids."""
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("piece")).select("sequence_id", "ids", "piece.*").select(
+        "doc_id", "start", "length", F.expr("crc32(substring(ids, int(4 * offset + 1), int(4 * length)))").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole corpus packed with the lower-case word tokenizer found in TOKENIZER_DIR."""
-    return pack(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where every piece of the corpus stands in its packed sequences, with a digest of the ids there.
+
+    The sequences are written first, packed with the lower-case word tokenizer found in TOKENIZER_DIR.
+    """
+    sequences = pack_corpus(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tables_dir)
+    return piece_digests(Workspace(spark, "packing").checkpoint(sequences, "sequences"))
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents that the earlier steps kept."""
+    """Pack the documents that the earlier steps kept into training sequences."""
     return pack(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -124,8 +124,9 @@ def test_signature_estimates_weighted_similarity():
 def test_packing_places_every_token_once(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokenizer, pieces = Tokenizer.from_file(path), packing.pack(spark, docs, path).collect()
-    by_doc, by_sequence = {}, {}
+    tokenizer, sequences = Tokenizer.from_file(path), packing.pack(spark, docs, path).cache()
+    pieces = packing.piece_digests(sequences).collect()
+    packed, by_doc, by_sequence = {s.sequence_id: s.ids for s in sequences.collect()}, {}, {}
     for p in pieces:
         by_doc.setdefault(p.doc_id, []).append(p)
         by_sequence.setdefault(p.sequence_id, []).append((p.offset, p.length))
@@ -133,6 +134,7 @@ def test_packing_places_every_token_once(spark, docs, rows):
         ids, at = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4"), 0
         for p in sorted(by_doc[doc], key=lambda p: p.start):
             assert (p.start, p.ids_crc32, p.doc_tokens) == (at, zlib.crc32(ids[at:at + p.length]), len(ids))
+            assert bytes(packed[p.sequence_id][4 * p.offset:4 * (p.offset + p.length)]) == ids[at:at + p.length].tobytes()
             at += p.length
         assert at == len(ids)
     for parts in by_sequence.values():
