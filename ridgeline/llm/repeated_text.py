@@ -7,6 +7,7 @@ an anchor has different surroundings, its segments go into an index: a Burrows-W
 kept as runs, with the earliest text position of every group of long matches.  Each segment is then
 streamed backwards through the index, which tells at every byte whether the string that starts
 there started earlier, too.
+Anchors of very common passages would fill an index of any size, so their strings meet by content hash.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ from ridgeline.session import Workspace
 LENGTH = 100
 PIECE = 24
 CROWDED = 20_000
-"""Anchors with more segments than this are told apart further by a second anchor in each string."""
+"""Anchors with more segments than this are not indexed: each of their strings is looked up by its content."""
 INDEX_BYTES = 1 << 20
 FLUSH = 400_000
 SECOND_VALUES = np.random.default_rng(100).integers(0, 1 << 64, 256, np.uint64)
 """Segments count as equal only if two 64-bit hashes agree; the second one gives bytes these values."""
 
 
-def segments(data: np.ndarray, off: np.ndarray, seed: int = 0) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts into segments whose LENGTH-byte strings share one anchor.
 
     Returns each segment's anchor hash, content hash, second content hash, first string and number of
@@ -44,7 +45,7 @@ def segments(data: np.ndarray, off: np.ndarray, seed: int = 0) -> tuple[np.ndarr
     hashes = Hasher(data)
     value = (hashes.prefix[PIECE:] - hashes.prefix[:n - PIECE + 1]) * hashes.back[:n - PIECE + 1]
     value ^= value >> np.uint64(29)
-    value *= np.uint64(0x7FB5D329728EA185 + 2 * seed)
+    value *= np.uint64(0x7FB5D329728EA185)
     value &= np.uint64(0xFFFFFFFF00000000)
     value |= np.arange(len(value), dtype=np.uint64)
     width, span = LENGTH - PIECE + 1, 1
@@ -230,36 +231,38 @@ def _match_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _match(pa.Table.from_batches(held))
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For texts with the segments wanted of them: the texts' bytes, and each segment's anchor, text id, start, first byte and size."""
     for rows, data, off in text_chunks(batches):
         wanted = rows.column("wanted")
         count = np.diff(wanted.offsets.to_numpy())
         fields = wanted.flatten()
-        anchor, start, strings, crowded = (fields.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+        anchor, start, strings = (fields.field(i).to_numpy(zero_copy_only=False) for i in range(3))
         text = np.repeat(np.arange(len(count)), count)
-        doc = rows.column("doc_id").to_numpy()[text]
-        begin = off[:-1][text] + start
-        size = strings.astype(np.int64) + LENGTH - 1
+        yield data, anchor, rows.column("doc_id").to_numpy()[text], start, off[:-1][text] + start, strings.astype(np.int64) + LENGTH - 1
+
+
+def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for data, anchor, doc, start, begin, size in _wanted_segments(batches):
         ends = np.concatenate([[0], np.cumsum(size)])
         cut = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
-        if crowded.any():
-            second, _, _, at, n = segments(cut, ends, seed=1)
-            source = np.searchsorted(ends, at, side="right") - 1
-            plain = np.flatnonzero(~crowded)
-            keep = crowded[source]
-            second, at, n, source = second[keep], at[keep], n[keep], source[keep]
-            joint = mix(anchor[source].view(np.uint64) + second).view(np.int64)
-            anchor = np.concatenate([anchor[plain], joint])
-            doc = np.concatenate([doc[plain], doc[source]])
-            start = np.concatenate([start[plain], start[source] + at - ends[source]])
-            begin, size = np.concatenate([ends[plain], at]), np.concatenate([size[plain], n + LENGTH - 1])
-            ends = np.concatenate([[0], np.cumsum(size)])
-            cut = cut[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
         column = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(cut)])
         yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), column],
                                          ["anchor", "doc_id", "start", "segment"])
 
 
+def _hash_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two content hashes for every string of the wanted segments."""
+    for data, _, doc, start, begin, size in _wanted_segments(batches):
+        count = size - LENGTH + 1
+        ends = np.cumsum(count)
+        step = np.arange(count.sum()) - np.repeat(ends - count, count)
+        at = np.repeat(begin, count) + step
+        one, two = (Hasher(data, v).slices(at, at + LENGTH).view(np.int64) for v in (None, SECOND_VALUES))
+        yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array(np.repeat(doc, count)),
+                                          pa.array((np.repeat(start, count) + step).astype(np.int32))], ["content", "second", "doc_id", "start"])
+
+
 def repeated_ranges(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, ranges: array of start and stop) covered by strings that start earlier in the corpus."""
     space = Workspace(spark, "repeated-text")
@@ -273,9 +276,18 @@ def repeated_ranges(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     | (F.min("second").over(anchor) != F.max("second").over(anchor)))
         .withColumn("crowded", F.count(F.lit(1)).over(anchor) > CROWDED)
         .filter("copy or varied").drop("content", "second", "repeat", "varied"), "segments")
-    wanted = found.filter("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "crowded")).alias("wanted"))
-    matches = (docs.join(wanted, "doc_id").mapInArrow(_cut_segments, "anchor long, doc_id long, start int, segment binary")
+
+    def texts_with(rows: DataFrame) -> DataFrame:
+        return docs.join(rows.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted")), "doc_id")
+
+    matches = (texts_with(found.filter("not copy and not crowded")).mapInArrow(_cut_segments, "anchor long, doc_id long, start int, segment binary")
                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_groups, MARKS))
+    crowded = found.filter("not copy and crowded")
+    if not crowded.isEmpty():
+        strings = space.checkpoint(texts_with(crowded).mapInArrow(_hash_strings, "content long, second long, doc_id long, start int"), "strings")
+        first = strings.groupBy("content", "second").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        later = strings.join(first, ["content", "second"]).filter(place > F.col("first"))
+        matches = matches.union(later.select("doc_id", "start", (F.col("start") + LENGTH).cast("int").alias("stop")))
     copies = found.filter("copy").select("doc_id", "start", (F.col("start") + F.col("strings") + F.lit(LENGTH - 1)).cast("int").alias("stop"))
     return copies.union(matches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 

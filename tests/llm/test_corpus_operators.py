@@ -62,6 +62,30 @@ def test_repeated_text_equals_brute_force(spark, docs, rows):
         assert "�" not in r.text and len(r.text.encode()) >= len(expected[r.doc_id][2])
 
 
+def test_common_passage_fills_no_index(spark, monkeypatch):
+    rng, index = random.Random(8), repeated_text._match_groups
+    passage = prose(rng, 40)
+    texts = [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def small_groups(batches):
+        for batch in batches:
+            assert max(Counter(batch.column("anchor").to_pylist()).values()) <= 10
+            yield from index([batch])
+
+    monkeypatch.setattr(repeated_text, "CROWDED", 10)
+    monkeypatch.setattr(repeated_text, "_match_groups", small_groups)
+    seen = set()
+    found = {r.doc_id: {p for a, b in r.ranges for p in range(a, b)} for r in repeated_text.repeated_ranges(spark, docs).collect()}
+    for doc, text in enumerate(texts):
+        data, gone = text.encode(), set()
+        for p in range(len(data) - 99):
+            if data[p:p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(data[p:p + 100])
+        assert found.get(doc, set()) == gone
+
+
 def test_run_length_index_finds_every_earlier_match():
     rng = random.Random(1)
     base = bytes(rng.choice(b"abc") for _ in range(400))
