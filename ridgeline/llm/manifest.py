@@ -8,7 +8,6 @@ below, and is dropped.  A task never holds more than one subtree of FAN ** LEVEL
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
@@ -162,16 +161,14 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"])
 
 
-def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Proof of every document against the manifest, with a third of the texts altered after it was made.
+def verify_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Check texts that came back from elsewhere against the manifest of the documents as they were recorded.
 
-    Altered copies have their capitals A-Z in lower case; `verified` is false where that changes the text.
+    `docs` has doc_id, source, lang, n_chars and text as recorded, and the returned text in `received`.  Each
+    language is a part.  Returns doc_id, the leaf, both roots, a digest of the proof, the root that follows from
+    the received text, and whether it is the manifest's.
     """
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    digest = row_digest(["doc_id", "source", "lang", "n_chars", "text"])
-    claim = F.when(altered, row_digest(["doc_id", "source", "lang", "n_chars", lowered])).otherwise(digest)
+    digest, claim = (row_digest(["doc_id", "source", "lang", "n_chars", text]) for text in ("text", "received"))
     leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("key"), digest.alias("digest"),
                          F.struct(F.col("doc_id").cast("long").alias("doc_id"), claim.alias("claim")).alias("row"))
     return merkle_proofs(spark, leaves).mapInArrow(
