@@ -145,7 +145,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and a digest of the items that it gives away."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(F.struct(F.col("doc_id").cast("long")).alias("row"), "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("row"), "text")
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet").select(F.col("item_id").cast("string").alias("item"), "text")
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach")),

@@ -1,11 +1,12 @@
 """Benchmark passages in documents, against a search of every run of words."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from ridgeline.llm.decontamination import find_leaks
+from ridgeline.llm.decontamination import document_leaks, find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,3 +57,14 @@ def test_empty_tables(spark):
     assert [(r.n_words, r["items"]) for r in find_leaks(spark, docs, items.limit(0)).collect()] == [(2, [])]
     assert find_leaks(spark, docs.limit(0), items).count() == 0
     assert [(r.n_words, r["items"]) for r in find_leaks(spark, docs, items).collect()] == [(2, ["a"])]
+
+
+def test_report_over_documents(spark, small_dir):
+    items = [(str(r.item_id), r.text) for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()]
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").filter("doc_id % 4 = 0").collect()}
+    found = {r.doc_id: r for r in document_leaks(spark, small_dir).collect()}
+    assert sum(r.contaminated for r in found.values()) > 0
+    for doc, text in docs.items():
+        n, hit, names = brute_force(text, items)
+        digest = hashlib.sha256(",".join(names).encode()).hexdigest()
+        assert tuple(found[doc]) == (doc, n, len(hit), len(names), digest, bool(hit))
