@@ -7,11 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.text import label_from_path
 from ridgeline.functions.vectors import approx_equal
 from ridgeline.operators.decomposition import (
     arpack_svd, centred_gram, column_means, eigen_decomposition, project, sign_fixed)
+from ridgeline.operators.nearest import nearest_others
 from ridgeline.session import Workspace
-from ridgeline.sources.faces import SIDE, decoded_faces, face_files
+from ridgeline.sources.faces import SIDE, decoded_faces, face_files, image_facts
+from ridgeline.sources.folders import read_folder
 from ridgeline.sources.matrix import read_matrix, write_matrix
 
 D = SIDE * SIDE
@@ -92,6 +95,31 @@ def face_projections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project(vectors, "pixels", D, mean, components, "path")
 
 
+def face_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name each face by the nearest other photo among the ten projections; the share of right names is reported."""
+    ws = Workspace(spark, "face_recognition")
+    vectors, mean, _, _, components = _pca(spark, tables_dir, ws)
+    faces = ws.checkpoint(project(vectors, "pixels", D, mean, components, "path"), "projections")
+    nearest = nearest_others(spark, faces.select(F.col("path").alias("id"), F.col("projection").alias("vector")), components.shape[1])
+    person, match = label_from_path(F.col("path")), label_from_path(F.col("match_id"))
+    named = ws.checkpoint(faces.join(nearest, faces["path"] == nearest["id"], "left").select(
+        "path", person.alias("person"), F.col("match_id").alias("match_path"), match.alias("match_person"), "distance",
+        F.coalesce(person == match, F.lit(False)).alias("correct")), "matches")
+    ws.write(named.agg(F.avg(F.col("correct").cast("double")).alias("share_correct")), "share_correct")
+    return named
+
+
+def import_face_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder with its person and, where it decodes, size, channels and mean grey value.
+
+    The readable images are written as a table of path, person and content; the others go to a quarantine.
+    """
+    ws = Workspace(spark, "face_folder_import")
+    files = read_folder(spark, folder).withColumn("image", image_facts("content")).withColumn("person", label_from_path(F.col("path")))
+    files.select("*", F.col("image.readable").alias("readable")).write.partitionBy("readable").parquet(ws.path("files"))
+    return ws.read("files").select("path", "person", "bytes", F.col("readable").cast("boolean"), "image.height", "image.width", "image.channels", "image.mean_grey")
+
+
 def _svd(spark: SparkSession, tables_dir: str, ws: Workspace):
     vectors, mean, n, values, components = _pca(spark, tables_dir, ws)
     k = min(K, n, D)

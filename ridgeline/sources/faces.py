@@ -82,8 +82,32 @@ def grey_resized(rgb: np.ndarray, side: int = SIDE) -> np.ndarray:
     h, w = rgb.shape[:2]
     ys = ((2 * np.arange(side) + 1) * h) // (2 * side)
     xs = ((2 * np.arange(side) + 1) * w) // (2 * side)
-    sampled = rgb[ys][:, xs].astype(np.int64)
-    return ((sampled @ np.array([299, 587, 114]) + 500) // 1000).astype(np.float64).reshape(-1)
+    return grey_pixels(rgb[ys][:, xs]).astype(np.float64).reshape(-1)
+
+
+def grey_pixels(rgb: np.ndarray) -> np.ndarray:
+    """Luma of every pixel, rounded half away from zero."""
+    return (rgb.astype(np.int64) @ np.array([299, 587, 114]) + 500) // 1000
+
+
+def _image_facts(content: pd.Series) -> pd.DataFrame:
+    """Size, channels and mean grey value of each file that decodes; a bitmap has one channel if its palette is grey."""
+    facts = []
+    for blob in content:
+        rgb = decode_bmp(bytes(blob)) if blob is not None else None
+        if rgb is None:
+            facts.append((False, None, None, None, None))
+            continue
+        bits = struct.unpack_from("<H", blob, 24 if struct.unpack_from("<I", blob, 14)[0] == 12 else 28)[0]
+        grey = bits == 8 and bool((rgb == rgb[:, :, :1]).all())
+        facts.append((True, *rgb.shape[:2], 1 if grey else 3, float(grey_pixels(rgb).mean())))
+    frame = pd.DataFrame(facts, columns=["readable", "height", "width", "channels", "mean_grey"])
+    return frame.astype({"readable": bool, "height": "Int32", "width": "Int32", "channels": "Int32", "mean_grey": float})
+
+
+image_facts = pandas_udf(_image_facts, T.StructType([
+    T.StructField("readable", T.BooleanType()), T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()), T.StructField("mean_grey", T.DoubleType())]))
 
 
 def _pixels(content: pd.Series) -> pd.Series:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridgeline.functions.text import label_from_path
+from ridgeline.sources.folders import read_folder
 from ridgeline.sources.pages import fill_marker, unquote
 
 
@@ -39,18 +40,12 @@ def read_labeled_tsv(spark: SparkSession, path: str, n_fields: int, first_featur
                       unquote(F.col(names[-1])).try_cast("double").alias("label"))
 
 
-def read_corpus(spark: SparkSession, glob: str, encoding: str = "UTF-8") -> DataFrame:
-    """One row per non-empty file: its path, parent-folder label and whole text.
+def read_corpus(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
+    """One row per file below `root`, empty ones included: its path, parent-folder label and whole text."""
+    files = read_folder(spark, root)
+    return files.select("path", label_from_path(F.col("path")).alias("label"), F.decode("content", encoding).alias("text"))
 
-    Spark's file sources give a zero-length file no input split, so empty files yield no row.
-    """
-    files = spark.read.format("binaryFile").load(glob)
-    path = F.regexp_replace("path", r"^file:", "")
-    return files.select(path.alias("path"), label_from_path(path).alias("label"),
-                        F.decode("content", encoding).alias("text"))
 
-
-def list_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Paths and sizes of the non-empty files matching `glob`, without a 'file:' prefix."""
-    files = spark.read.format("binaryFile").load(glob)
-    return files.select(F.regexp_replace("path", r"^file:", "").alias("path"), F.col("length").alias("bytes"))
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Paths (from `root` on) and sizes of all files below `root`, without reading them."""
+    return read_folder(spark, root, content=False).select("path", "bytes")

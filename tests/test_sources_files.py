@@ -50,11 +50,9 @@ def test_corpus_and_listing(spark):
         os.makedirs(os.path.join(root, topic), exist_ok=True)
         with open(os.path.join(root, topic, name), "w") as f:
             f.write(text)
-    docs = {r.path.rsplit("/", 1)[-1]: (r.label, r.text) for r in read_corpus(spark, f"{root}/*/*").collect()}
-    # The zero-length file "2" has no input split in Spark's file sources, so it has no row.
-    assert docs == {"1": ("sci", "stars\nand more"), "3": ("rec", "games")}
-    listed = {r.path: r.bytes for r in list_files(spark, f"{root}/*/*").collect()}
-    assert listed[os.path.join(root, "sci", "1")] == len("stars\nand more")
+    docs = {r.path: (r.label, r.text) for r in read_corpus(spark, root).collect()}
+    assert docs == {"/sci/1": ("sci", "stars\nand more"), "/sci/2": ("sci", ""), "/rec/3": ("rec", "games")}
+    assert {r.path: r.bytes for r in list_files(spark, root).collect()} == {"/sci/1": len("stars\nand more"), "/sci/2": 0, "/rec/3": 5}
 
 
 def test_row_index_and_dense_index(spark):
