@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.vectors import dot
-from ridgeline.operators.ranking import dense_index
+from ridgeline.operators.ranking import dense_index, top_k_per_group, with_row_index
+from ridgeline.session import Workspace
 
 BLOCK_ROWS = 65_536
 """Rows of a block in the shuffle; every row is copied once for each block of the other side."""
 TILE_ROWS = 2048
 """Rows of a block that are scored at a time."""
+SHELL_ROWS = 1024
+"""Items in the first shell of a search by vector length."""
 
 
 def sequential_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -41,24 +44,31 @@ def sequential_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int = 10, reg: float = 0.01,
-            seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Explicit-feedback ALS on (user_id, item_id, rating); returns (user, item) factor tables.
-
-    ALS needs 32-bit ids, so each side is numbered densely and mapped back after training.
-    """
+def number_ratings(spark: SparkSession, ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(u, i, rating) rows with dense 32-bit ids, as ALS needs them, and the two tables that map ids back."""
     user_map = dense_index(spark, ratings, "user_id", "u")
     item_map = dense_index(spark, ratings, "item_id", "i")
-    train = ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating")
+    return ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating"), user_map, item_map
+
+
+def fit_numbered(train: DataFrame, rank: int = 50, iters: int = 10, reg: float = 0.01, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Explicit-feedback ALS on numbered ratings; returns the factors (id, features) of both sides."""
     # One factor block per core of the cluster (Spark's default of 10 leaves a large cluster idle).
-    blocks = max(2, spark.sparkContext.defaultParallelism)
+    blocks = max(2, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iters, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(train)
-    users = model.userFactors.withColumnRenamed("id", "u").join(user_map, "u").select(F.col("user_id").alias("id"), "features")
-    items = model.itemFactors.withColumnRenamed("id", "i").join(item_map, "i").select(F.col("item_id").alias("id"), "features")
-    return users, items
+    return model.userFactors, model.itemFactors
+
+
+def fit_als(spark: SparkSession, ratings: DataFrame, rank: int = 50, iters: int = 10, reg: float = 0.01,
+            seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Explicit-feedback ALS on (user_id, item_id, rating); returns (user, item) factor tables."""
+    train, user_map, item_map = number_ratings(spark, ratings)
+    users, items = fit_numbered(train, rank, iters, reg, seed)
+    return (users.withColumnRenamed("id", "u").join(user_map, "u").select(F.col("user_id").alias("id"), "features"),
+            items.withColumnRenamed("id", "i").join(item_map, "i").select(F.col("item_id").alias("id"), "features"))
 
 
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int = 50) -> DataFrame:
@@ -198,6 +208,48 @@ def recommend_all(users: DataFrame, items: DataFrame, k: int, seen: DataFrame |
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
+def top_products(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """(user_id, item_id, score): each query's k largest dot products, items in its `seen` list left out.
+
+    Features may be doubles.  Both sides meet in blocks, as for `recommend_all`.
+    """
+    def cell(us: pd.DataFrame, vs: pd.DataFrame) -> pd.DataFrame:
+        if us.empty or vs.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
+        u, v = (np.vstack(side["features"].to_numpy()).astype(np.float64) for side in (us, vs))
+        return _top_rows(us, vs["id"].to_numpy(dtype=np.int64), u, v, k)
+
+    found = blocked_cells(queries, items, queries.count(), items.count(), tiled(cell, lambda rows: _best(rows, k)),
+                          "user_id long, item_id long, score double")
+    return top_k_per_group(found, ["user_id"], [F.col("score").desc(), F.col("item_id").asc()], k).drop("rank")
+
+
+def top_products_by_length(ws: Workspace, queries: DataFrame, items: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The same lists as `top_products`, and the number of pairs it took to find them.
+
+    Items are searched from the longest vector down, in shells that double in size.  No product exceeds the
+    product of the lengths, so a query is done once the longest vector of the next shell can't reach its k-th score.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    ordered = with_row_index(ws.spark, items.withColumn("shorter", -length), ["shorter"], "at")
+    shells = ws.checkpoint(ordered.withColumn("shell", F.floor(F.log2(F.col("at") / SHELL_ROWS + 1))), "shells")
+    sizes = sorted(map(tuple, shells.groupBy("shell").agg(-F.min("shorter"), F.count(F.lit(1))).collect()))
+    active = queries.withColumn("length", length)
+    best, pairs = None, 0
+    for shell, _, size in sizes:
+        pairs += size * active.count()
+        found = top_products(active.drop("length"), shells.filter(F.col("shell") == shell).select("id", "features"), k)
+        if best is not None:
+            found = top_k_per_group(best.union(found), ["user_id"], [F.col("score").desc(), F.col("item_id").asc()], k).drop("rank")
+        best = ws.checkpoint(found, f"best_{shell}")
+        longest = next((top for later, top, _ in sizes if later > shell), None)
+        if longest is not None:
+            reached = best.groupBy(F.col("user_id").alias("id")).agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n")).filter(F.col("n") == k)
+            hope = F.col("length") * longest * (1 + 1e-9) >= F.coalesce("kth", F.lit(float("-inf")))
+            active = ws.checkpoint(queries.withColumn("length", length).join(reached, "id", "left").filter(hope).drop("kth", "n"), f"active_{shell}")
+    return best, pairs
+
+
 def _ahead_rows(us: pd.DataFrame, ids: np.ndarray, u: np.ndarray, v: np.ndarray) -> pd.DataFrame:
     """Per (user, rated item): items of this block ranked above it (higher exact score, or
     equal score and smaller id).  Fast scores settle every item farther than the bound from

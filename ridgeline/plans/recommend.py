@@ -3,14 +3,19 @@ films, rating error and ranking quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
 from ridgeline.functions.vectors import cosine, dot
-from ridgeline.operators.ranking import top_k
+from ridgeline.operators.ranking import top_k, top_k_per_group
 from ridgeline.operators.recommend import (
-    average_precision, fit_als, predict_pairs, rankings, ranks_from, recommend_all, top_lists_from, truth_ranks)
+    average_precision, fit_als, fit_numbered, number_ratings, predict_pairs, rankings, ranks_from, recommend_all, top_lists_from,
+    top_products, top_products_by_length, truth_ranks)
 from ridgeline.session import Workspace
 from ridgeline.sources.ratings import rating_rows
 from ridgeline.sources.tables import read_table
@@ -152,6 +157,11 @@ def mean_average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.agg(F.avg("ap").alias("map"), F.count(F.lit(1)).alias("n_users"))
 
 
+def _held_out() -> Column:
+    """Whether a rating's user and film are among the fifth of all pairs that is held out."""
+    return uniform_hash(F.concat_ws(":", "user_id", "item_id"), HOLDOUT_SEED) < F.lit(HOLDOUT_SHARE)
+
+
 def recommend_holdout_precision(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Share of held-out films among the k films recommended to each user, averaged over users.
 
@@ -160,7 +170,7 @@ def recommend_holdout_precision(spark: SparkSession, tables_dir: str, k: int = K
     """
     ws = Workspace(spark, "recommend_holdout_precision")
     ratings = rating_rows(spark, tables_dir).select("user_id", "item_id", "rating")
-    held = uniform_hash(F.concat_ws(":", "user_id", "item_id"), HOLDOUT_SEED) < F.lit(HOLDOUT_SHARE)
+    held = _held_out()
     held_out = ws.checkpoint(ratings.filter(held).select("user_id", "item_id").distinct(), "held_out")
     train = ws.checkpoint(ratings.filter(~held), "train")
     users, items = written_factors(spark, train, ws)
@@ -170,3 +180,73 @@ def recommend_holdout_precision(spark: SparkSession, tables_dir: str, k: int = K
     return lists.join(held_out, ["user_id", "item_id"], "left_semi").agg(F.count(F.lit(1)).alias("hits")).select(
         F.lit(k).alias("k"), F.try_divide(F.col("hits"), F.lit(k * n_users)).alias("precision"),
         F.lit(n_users).cast("long").alias("n_users"), F.lit(n_held_out).cast("long").alias("n_held_out"))
+
+
+def recommender_refresh(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
+    """Each user's best unrated films and each film's most similar films, from one training.
+
+    Users' lists are searched by vector length.  Similar films have the highest cosine; a film whose factors
+    are all zero has none and is in no such list.  The error on the rating rows and the share of
+    user-film pairs that were scored are written beside the factors.
+    """
+    ws = Workspace(spark, "recommender_refresh")
+    ratings = ws.checkpoint(rating_rows(spark, tables_dir).select("user_id", "item_id", "rating"), "ratings")
+    users, items = written_factors(spark, ratings, ws)
+    error = F.avg(F.pow(F.col("rating") - F.col("score"), 2))
+    ws.write(predict_pairs(ratings, users, items).agg(F.count(F.lit(1)).alias("n"), error.alias("mse")), "rating_error")
+
+    seen = ratings.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("seen"))
+    for_users, scored = top_products_by_length(ws, users.join(seen, "id", "left"), items, k)
+    ws.write_rows([{"pairs_scored": scored, "pairs": users.count() * items.count()}], "work", "pairs_scored long, pairs long")
+
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    unit = items.withColumn("length", length).filter("length > 0").select(
+        "id", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("features"))
+    for_films = top_products(unit.withColumn("seen", F.array("id")), unit, k)
+
+    lists = for_users.select(F.lit("user").alias("kind"), "*").union(for_films.select(F.lit("film"), "*"))
+    ranked = top_k_per_group(lists, ["kind", "user_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
+    films = read_table(spark, tables_dir, "films", ["item_id", "title"])
+    return ws.checkpoint(ranked, "lists").join(films, "item_id", "left").select(
+        "kind", F.col("user_id").alias("id"), "rank", "item_id", "score", "title")
+
+
+SWEEP_RANKS = (10, 50)
+SWEEP_REGS = (0.01, 0.1)
+FITS_AT_ONCE = 2
+
+
+def als_param_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error on held-out ratings by rank and regularisation, beside that of the training mean.
+
+    All models learn from one numbered table, two at a time, and their predictions are written.
+    """
+    ws = Workspace(spark, "als_param_sweep")
+    ratings = rating_rows(spark, tables_dir).select("user_id", "item_id", "rating")
+    ratings = ws.checkpoint(ratings.withColumn("held", _held_out()), "ratings")
+    train, user_map, item_map = number_ratings(spark, ratings.filter("not held"))
+    train = ws.checkpoint(train, "train")
+    test = ws.checkpoint(ratings.filter("held").join(user_map, "user_id").join(item_map, "item_id")
+                         .select("user_id", "item_id", "rating", "u", "i"), "test")
+    mean = train.agg(F.avg("rating")).first()[0]
+
+    def fit(setting: tuple[int, float]) -> DataFrame:
+        rank, reg = setting
+        if mean is None:
+            predicted = test.withColumn("score", F.lit(None).cast("double"))
+        else:
+            users, items = fit_numbered(train, rank, ITERS, reg)
+            pairs = test.select(F.col("u").alias("user_id"), F.col("i").alias("item_id"), "rating", F.struct("user_id", "item_id").alias("pair"))
+            predicted = predict_pairs(pairs, users, items).select("pair.user_id", "pair.item_id", "rating", "score")
+        return ws.checkpoint(predicted.select(F.lit(rank).alias("rank"), F.lit(reg).alias("reg"), "user_id", "item_id", "rating", "score"),
+                             f"predictions_{rank}_{reg}")
+
+    def rmse(guess) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
+
+    settings = [(rank, reg) for rank in SWEEP_RANKS for reg in SWEEP_REGS]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        predictions = list(pool.map(inheritable_thread_target(spark)(fit), settings))
+    rows = [p.agg(rmse(F.col("score")).alias("rmse"), rmse(F.lit(mean).cast("double")).alias("mean_rmse"), F.count(F.lit(1)).alias("n_test"))
+            .select(F.lit(rank).alias("rank"), F.lit(reg).alias("reg"), "*") for (rank, reg), p in zip(settings, predictions)]
+    return reduce(DataFrame.union, rows)
