@@ -1,9 +1,9 @@
 """Principal components and singular values of a tall, fixed-width vector table.
 
-The centred Gram matrix X^T X (d x d, model-sized) is built in two passes: column means,
-then per-partition NumPy products emitted one matrix row per key and summed by key, so the
-reduction is spread over d keys instead of one task.  The driver eigen-decomposes the
-d x d matrix once; components, variances and the whole singular spectrum come from it.
+The centred rows are reduced by a tree of small QR factorisations: every partition keeps a triangular factor
+of at most d x d, and factors are stacked and factorised again, a few at a time, until few enough are left for
+the driver.  The last factor has the singular values and right vectors of the whole table, small ones included,
+as nothing is squared.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.linalg import partition_sums, stack_arrays
+from ridgeline.session import Workspace
 
 
-# Per-partition Gram blocks are added on the driver while partitions x d^2 doubles stay
-# below this many bytes; beyond it they are summed by matrix row across the cluster.
-DRIVER_GRAM_BYTES = 512 * 1024 * 1024
+FACTORS = 4
+"""Triangular factors that are stacked at a time."""
 
 
 def column_means(df: DataFrame, col: str, d: int) -> tuple[np.ndarray, int]:
@@ -35,6 +36,45 @@ def column_means(df: DataFrame, col: str, d: int) -> tuple[np.ndarray, int]:
     return (tot[:d] / n if n else np.zeros(d)), n
 
 
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """Rows with the same singular values and right vectors, at most as many as there are columns."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
+
+
+def triangular_factor(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarray:
+    """R of the centred rows, X - mean = Q R, with at most d rows."""
+    def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [np.zeros((0, d))], 0
+        for batch in batches:
+            held.append(stack_arrays(batch[col], d) - mean)
+            n += len(batch)
+            if n > d:
+                held, n = [_triangle(np.concatenate(held))], 0
+        factor = _triangle(np.concatenate(held))
+        if len(factor):
+            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "factor": [factor.astype("<f8").tobytes()]})
+
+    def stack(group: pd.DataFrame) -> pd.DataFrame:
+        rows = np.concatenate([np.frombuffer(f, "<f8").reshape(-1, d) for f in group["factor"]])
+        return pd.DataFrame({"part": [int(group["part"].min()) // FACTORS], "factor": [_triangle(rows).astype("<f8").tobytes()]})
+
+    ws = Workspace(df.sparkSession, "triangular_factor")
+    factors, level = ws.checkpoint(df.select(col).mapInPandas(reduce_rows, "part long, factor binary"), "level_0"), 0
+    while factors.count() > FACTORS:
+        level += 1
+        grouped = factors.groupBy(F.floor(F.col("part") / FACTORS).alias("group")).applyInPandas(stack, "part long, factor binary")
+        factors = ws.checkpoint(grouped, f"level_{level}")
+    last = [np.frombuffer(r["factor"], "<f8").reshape(-1, d) for r in factors.orderBy("part").select("factor").collect()]
+    return _triangle(np.concatenate([np.zeros((0, d)), *last]))
+
+
+def singular_decomposition(factor: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, descending, and unit right vectors as columns; `at_least` so many, the last ones 0 if rows are few."""
+    missing = max(0, min(at_least, factor.shape[1]) - len(factor))
+    _, s, vt = np.linalg.svd(np.vstack([factor, np.zeros((missing, factor.shape[1]))]), full_matrices=False)
+    return s, vt.T
+
+
 def centred_gram(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarray:
     """(X - mean)^T (X - mean) as a dense d x d array on the driver."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,21 +88,6 @@ def centred_gram(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarra
         if seen:
             yield pd.DataFrame({"i": np.arange(d), "r": [acc[i].tolist() for i in range(d)]})
 
-    partitions = df.rdd.getNumPartitions()
-    if partitions * d * d * 8 <= DRIVER_GRAM_BYTES:
-        # Few partials: fetch each partition's d x d block and add them here.
-        def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            acc = np.zeros((d, d))
-            for batch in batches:
-                if len(batch):
-                    x = stack_arrays(batch[col], d) - mean
-                    acc += x.T @ x
-            yield pd.DataFrame({"g": [acc.astype("<f8").tobytes()]})
-
-        gram = np.zeros((d, d))
-        for r in df.select(col).mapInPandas(whole, "g binary").collect():
-            gram += np.frombuffer(r["g"], dtype="<f8").reshape(d, d)
-        return gram
     parts = df.select(col).mapInPandas(rows, "i int, r array<double>")
     summed = parts.select("i", array_to_vector("r").alias("v")).groupBy("i").agg(
         Summarizer.sum(F.col("v")).alias("s"))
@@ -104,15 +129,3 @@ def project(df: DataFrame, col: str, d: int, mean: np.ndarray, matrix: np.ndarra
 
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {out} array<double>"
     return df.select(key, col).mapInPandas(fn, schema)
-
-
-def arpack_svd(df: DataFrame, col: str, mean: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Top-k singular values and right vectors of the centred rows via MLlib's RowMatrix
-    (distributed Gramian products driven by ARPACK), independent of the eigen route above."""
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    centre = mean.tolist()
-    rows = df.select(col).rdd.map(lambda r: OldVectors.dense([a - b for a, b in zip(r[0], centre)]))
-    svd = RowMatrix(rows).computeSVD(k, computeU=False)
-    return np.asarray(svd.s.toArray()), np.asarray(svd.V.toArray())

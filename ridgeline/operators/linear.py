@@ -109,7 +109,6 @@ def descend_by_passes(xy: DataFrame, xs: list[Column], settings: list[Descent])
     recorded: dict[tuple, dict[int, np.ndarray]] = {key: ({0: state[key].copy()} if 0 in wanted[key] else {})
                                                      for key in chains}
     n_rows = None
-    partitions = data.rdd.getNumPartitions()
     for t in range(1, max(need.values(), default=0) + 1):
         active = [key for key in chains if need[key] >= t and np.all(np.isfinite(state[key]))]
         if not active:
@@ -123,7 +122,7 @@ def descend_by_passes(xy: DataFrame, xs: list[Column], settings: list[Descent])
             with np.errstate(all="ignore"):
                 return np.concatenate([_gradients(x, y, list(keys), list(ws)), [float(len(y))]])
 
-        total = partition_sums(data, width, fn, partitions)
+        total = partition_sums(data, width, fn)
         n_rows = total[-1]
         pos = 0
         for key in active:

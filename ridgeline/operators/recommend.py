@@ -51,12 +51,16 @@ def number_ratings(spark: SparkSession, ratings: DataFrame) -> tuple[DataFrame,
     return ratings.join(user_map, "user_id").join(item_map, "item_id").select("u", "i", "rating"), user_map, item_map
 
 
-def fit_numbered(train: DataFrame, rank: int = 50, iters: int = 10, reg: float = 0.01, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Explicit-feedback ALS on numbered ratings; returns the factors (id, features) of both sides."""
+def fit_numbered(train: DataFrame, rank: int = 50, iters: int = 10, reg: float = 0.01, seed: int = 42,
+                 implicit: bool = False) -> tuple[DataFrame, DataFrame]:
+    """ALS on numbered ratings; returns the factors (id, features) of both sides.
+
+    With `implicit`, ratings say how sure it is that a pair belongs together, and absent pairs count as 0.
+    """
     # One factor block per core of the cluster (Spark's default of 10 leaves a large cluster idle).
     blocks = max(2, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iters, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="rating",
-              implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
+              implicitPrefs=implicit, nonnegative=False, coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(train)
     return model.userFactors, model.itemFactors
@@ -219,6 +223,7 @@ def top_products(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         u, v = (np.vstack(side["features"].to_numpy()).astype(np.float64) for side in (us, vs))
         return _top_rows(us, vs["id"].to_numpy(dtype=np.int64), u, v, k)
 
+    queries = queries.toDF(*queries.columns)  # new columns, as both sides may come from one table
     found = blocked_cells(queries, items, queries.count(), items.count(), tiled(cell, lambda rows: _best(rows, k)),
                           "user_id long, item_id long, score double")
     return top_k_per_group(found, ["user_id"], [F.col("score").desc(), F.col("item_id").asc()], k).drop("rank")

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import Workspace
+
+MIDDLE_VALUES = 10_000
+"""Different values around the middle that may be sorted in one place."""
+RANGES = 500
+
 
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Rows per value, most common first, ties by value."""
@@ -22,12 +31,41 @@ def value_shares(df: DataFrame, col: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
+def exact_median(df: DataFrame, column: Column) -> float | None:
+    """The exact median of any number of values (the mean of the two middle ones), or None without values.
+
+    Different values are counted first.  While many are left, they are cut into ranges with about as many
+    values each, and only the range that holds the middle goes on; at most MIDDLE_VALUES reach the driver.
+    """
+    values = df.select(column.cast("double").alias("value")).dropna().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    values = Workspace(df.sparkSession, "median").checkpoint(values, "values")
+    total, distinct = values.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    first, last, below = (total - 1) // 2, total // 2, 0
+    while distinct > MIDDLE_VALUES:
+        cuts = values.agg(F.percentile_approx("value", [i / RANGES for i in range(1, RANGES)], 20 * RANGES)).first()[0]
+        splits = [float("-inf"), *sorted(set(cuts) - {float("-inf"), float("inf")}), float("inf")]
+        values = Bucketizer(splits=splits, inputCol="value", outputCol="range", handleInvalid="keep").transform(values.drop("range"))
+        start, wanted = below, []
+        for r in sorted(values.groupBy("range").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("values")).collect()):
+            if start <= last and start + r["n"] > first:
+                wanted.append(r)
+                below = start if len(wanted) == 1 else below
+            start += r["n"]
+        values = values.filter(F.col("range").between(wanted[0]["range"], wanted[-1]["range"]))
+        distinct = sum(r["values"] for r in wanted)
+    middle = []
+    for value, n in sorted(values.select("value", "n").collect(), key=lambda r: (math.isnan(r["value"]), r["value"])):
+        middle += [value for rank in (first, last) if below <= rank < below + n]
+        below += n
+    return sum(middle) / 2 if total else None
+
+
 def numeric_summary(df: DataFrame, col: str) -> DataFrame:
-    """n, min, max, mean, exact median and population standard deviation in one aggregate."""
+    """n, min, max, mean, exact median and population standard deviation."""
     c = F.col(col)
     return df.agg(
         F.count(c).alias("n"), F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
-        F.avg(c).alias("mean"), F.median(c).cast("double").alias("median"), F.stddev_pop(c).alias("stddev"))
+        F.avg(c).alias("mean"), F.lit(exact_median(df, c)).cast("double").alias("median"), F.stddev_pop(c).alias("stddev"))
 
 
 def histograms(spark: SparkSession, df: DataFrame, values: dict[str, Column], bins: int,

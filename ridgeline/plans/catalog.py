@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import extract_year
 from ridgeline.operators.ranking import dense_index
-from ridgeline.operators.stats import histogram, value_counts
+from ridgeline.operators.stats import exact_median, histogram, value_counts
 from ridgeline.plans.ratings import histogram_sql
 from ridgeline.session import Workspace
 from ridgeline.sources.films import film_catalog as build_film_catalog
@@ -152,14 +152,14 @@ FROM films WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1
 def release_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable release years filled with the exact median of the readable ones.
 
-    The mean and median are one aggregate; both are written as the job's report.
+    The mean and median are written as the job's report.
     """
     ws = Workspace(spark, "release_year_imputation")
     years = readable_years(spark, tables_dir)
-    stats = years.agg(F.avg("year").alias("mean"), F.median("year").alias("median"),
+    median = exact_median(years, F.col("year"))
+    stats = years.agg(F.avg("year").alias("mean"), F.lit(median).cast("double").alias("median"),
                       F.count("year").alias("readable"), F.count(F.lit(1)).alias("films")).first()
     ws.write_rows([stats.asDict()], "year_stats", "mean double, median double, readable long, films long")
-    median = stats["median"]
     fill = F.lit(median).cast("double") if median is not None else F.lit(None).cast("double")
     return years.select("item_id", F.coalesce(F.col("year").cast("double"), fill).alias("year"),
                         (F.col("year").isNull() & F.lit(median is not None)).alias("imputed"))

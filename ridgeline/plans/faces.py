@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.text import label_from_path
 from ridgeline.functions.vectors import approx_equal
 from ridgeline.operators.decomposition import (
-    arpack_svd, centred_gram, column_means, eigen_decomposition, project, sign_fixed)
+    centred_gram, column_means, eigen_decomposition, project, sign_fixed, singular_decomposition, triangular_factor)
 from ridgeline.operators.nearest import nearest_others
 from ridgeline.session import Workspace
 from ridgeline.sources.faces import SIDE, decoded_faces, face_files, image_facts
@@ -55,12 +55,11 @@ def face_pixel_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pca(spark: SparkSession, tables_dir: str, ws: Workspace):
+    """The face vectors, their mean and number, all singular values of the centred faces, and the top components."""
     vectors = _vectors(spark, tables_dir, ws)
     mean, n = column_means(vectors, "pixels", D)
-    values, vecs = eigen_decomposition(centred_gram(vectors, "pixels", D, mean), n)
-    k = min(K, D)
-    components = sign_fixed(vecs[:, :k])
-    return vectors, mean, n, values, components
+    s, v = singular_decomposition(triangular_factor(vectors, "pixels", D, mean), K)
+    return vectors, mean, n, s, sign_fixed(v[:, :K])
 
 
 def _component_rows(spark: SparkSession, components: np.ndarray, values: np.ndarray) -> DataFrame:
@@ -76,8 +75,8 @@ def _component_rows(spark: SparkSession, components: np.ndarray, values: np.ndar
 def face_pca_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten unit eigenvectors of the sample covariance, sign-fixed, with their variances."""
     ws = Workspace(spark, "face_pca_components")
-    _, _, _, values, components = _pca(spark, tables_dir, ws)
-    out = _component_rows(spark, components, values)
+    _, _, n, s, components = _pca(spark, tables_dir, ws)
+    out = _component_rows(spark, components, s ** 2 / max(n - 1, 1))
     _write_components(ws, out)
     return out
 
@@ -120,26 +119,16 @@ def import_face_folder(spark: SparkSession, folder: str) -> DataFrame:
     return ws.read("files").select("path", "person", "bytes", F.col("readable").cast("boolean"), "image.height", "image.width", "image.channels", "image.mean_grey")
 
 
-def _svd(spark: SparkSession, tables_dir: str, ws: Workspace):
-    vectors, mean, n, values, components = _pca(spark, tables_dir, ws)
-    k = min(K, n, D)
-    s, v = arpack_svd(vectors, "pixels", mean, k)
-    v = sign_fixed(v)
-    return vectors, mean, n, values, components, s, v
-
-
 def face_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten singular values, right vectors (sign-fixed) and U = X V / s of the centred faces.
 
-    s and V come from the eigen-decomposition of the centred Gram matrix (s^2 = eigenvalue of
-    X^T X); U is one distributed projection.  pca_svd_agreement checks this route against an
-    independent Lanczos SVD.
+    s and V come from a tree of QR factorisations; U is one distributed projection.
+    pca_svd_agreement checks this route against the eigenvectors of the covariance.
     """
     ws = Workspace(spark, "face_svd")
-    vectors, mean, n, values, components = _pca(spark, tables_dir, ws)
+    vectors, mean, n, s, components = _pca(spark, tables_dir, ws)
     k = min(K, n, D)
-    s = np.sqrt(values[:k] * max(n - 1, 1))
-    v = components[:, :k]
+    s, v = s[:k], components[:, :k]
     schema = "kind string, path string, component int, dim int, value double"
     d, k = v.shape
     small = [("s", None, c, None, float(s[c])) for c in range(len(s))] + [
@@ -155,9 +144,8 @@ def face_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
 def face_singular_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The largest min(300, faces, 2500) singular values with their running total."""
     ws = Workspace(spark, "face_singular_spectrum")
-    _, _, n, values, _ = _pca(spark, tables_dir, ws)
+    _, _, n, s, _ = _pca(spark, tables_dir, ws)
     m = min(SPECTRUM, n, D)
-    s = np.sqrt(values[:m] * max(n - 1, 1))
     rows = [(r + 1, float(s[r])) for r in range(m)]
     spec = spark.createDataFrame(rows, "rank int, value double")
     write_matrix(spark.createDataFrame([(0, ",".join(repr(float(x)) for x in s))], "row int, line string"),
@@ -167,10 +155,16 @@ def face_singular_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pca_svd_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Do the SVD right vectors equal the components, and U s the projections, up to sign?"""
+    """Do the SVD right vectors equal the components, and U s the projections, up to sign?
+
+    The components are found a second way for this: as eigenvectors of the covariance, whose sums are spread
+    over the cluster by matrix row.
+    """
     ws = Workspace(spark, "pca_svd_agreement")
-    vectors, mean, n, _, components, s, v = _svd(spark, tables_dir, ws)
-    k = min(components.shape[1], v.shape[1])
+    vectors, mean, n, s, v = _pca(spark, tables_dir, ws)
+    k = min(K, n, D)
+    s, v = s[:k], v[:, :k]
+    components = sign_fixed(eigen_decomposition(centred_gram(vectors, "pixels", D, mean), n)[1][:, :k])
     same = all(np.allclose(components[:, c], v[:, c], rtol=0, atol=TOLERANCE)
                or np.allclose(components[:, c], -v[:, c], rtol=0, atol=TOLERANCE) for c in range(k))
     same = same and components.shape[1] == v.shape[1]

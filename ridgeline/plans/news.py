@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import poisson_cdf, poisson_copies, uniform_hash
 from ridgeline.operators import text as tx
 from ridgeline.operators.metrics import multiclass_summary
-from ridgeline.operators.ranking import top_k
+from ridgeline.operators.ranking import top_k, top_k_per_group
+from ridgeline.operators.word_vectors import nearest_words, word_vectors
 from ridgeline.session import Workspace
 from ridgeline.sources.news import news_corpus as read_corpus
 
@@ -303,33 +303,17 @@ def news_tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "method string, accuracy double, weighted_f1 double, n_test bigint")
 
 
-def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = (),
-                           k: int = 20, partitions: int | None = None) -> DataFrame:
-    """Skip-gram vectors (size 100, window 5, min count 5, one pass) on cleaned training
-    tokens, and the k nearest words by cosine to each query word.
+def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = (), k: int = 20) -> DataFrame:
+    """Word vectors (size 100, window 5, min count 5) of the cleaned training tokens, and the k nearest words to each query word.
 
-    Words missing from the vocabulary have no rows; without `words`, the two most frequent are
-    asked for.  Training runs on as many partitions as the session has cores unless told otherwise.
+    Words missing from the vocabulary have no rows; without `words`, the two most frequent are asked for.
     """
+    ws = Workspace(spark, "news_word2vec_synonyms")
     cleaned, _ = _tokens(spark, tables_dir)
-    train = cleaned.filter(is_train()).select("tokens")
-    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, maxIter=1, seed=42, numPartitions=partitions or spark.sparkContext.defaultParallelism,
-                     inputCol="tokens", outputCol="vec").fit(train)
-    vocab = model.getVectors().select("word")
-    if words:
-        asked = vocab.filter(F.col("word").isin(list(words)))
-    else:
-        asked = (train.select(F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
-                 .groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(2))
-    present = [r["word"] for r in asked.select("word").collect()]
-    schema = "word string, rank int, synonym string, similarity double"
-    out = spark.createDataFrame([], schema)
-    for w in present:
-        syn = model.findSynonyms(w, k).select(
-            F.lit(w).alias("word"), F.col("word").alias("synonym"), F.col("similarity").cast("double"))
-        out = out.unionByName(top_k(syn, [F.col("similarity").desc(), F.col("synonym").asc()], k)
-                              .select("word", "rank", "synonym", "similarity"))
-    return out
+    vectors = word_vectors(ws, ws.checkpoint(cleaned.filter(is_train()).select("tokens"), "tokens"))
+    asked = vectors.filter(F.col("word").isin(list(words))) if words else vectors.orderBy(F.col("n").desc(), "word").limit(2)
+    ranked = top_k_per_group(nearest_words(vectors, asked, k), ["word"], [F.col("similarity").desc(), F.col("synonym").asc()], k)
+    return ranked.select("word", "rank", "synonym", "similarity")
 
 
 SAMPLE_SEED = 42
