@@ -3,8 +3,9 @@
 Documents are cut into whole sequences, one piece of a multiple of STEP tokens, and a tail shorter
 than STEP.  Only the histogram of piece lengths is needed to plan: shallow combinations of
 lengths that fill a sequence exactly get repeat counts by non-negative least squares, the counts
-are rounded down, and what is left over is packed greedily together with the tails.  Pieces then
-look up their sequence by their number within their length, so no task sees more than its share.
+are rounded down, and what is left over is packed greedily together with the tails.  Each task does so for
+blocks of its own documents, so their ids don't move.  Pieces that fill no sequence there are planned once
+more over the whole corpus, and look up their sequence by their number within their length.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ BUCKETS = 1024
 KNOWN_WORDS = 1 << 18
 """Words whose ids a task keeps at a time; they start anew beyond that."""
 
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+BLOCK_TOKENS = 4 << 20
+"""Tokens that a task packs among themselves before it goes on."""
+SEQUENCES = ("sequence_id long, ids binary, "
+             "pieces array<struct<offset: long, length: long, doc_id: long, start: long, doc_tokens: long>>")
 
 
 # A letter before one of these marks ends a token; apostrophes and bars can be part of longer ones.
@@ -118,24 +123,6 @@ def cuts(tokens: int) -> list[int]:
     return [SEQUENCE] * whole + [n for n in (rest - rest % STEP, rest % STEP) if n]
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """One row for each piece of every document, with its ids as little-endian 32-bit integers."""
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
-        for rows, data, off in text_chunks(batches):
-            ids, offsets = tokenizer.ids(data, off)
-            out = []
-            for doc, begin, end in zip(rows.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                at = begin
-                for n in cuts(end - begin):
-                    out.append((doc, at - begin, n, ids[at:at + n].tobytes(), end - begin))
-                    at += n
-            names = ["doc_id", "start", "length", "ids", "doc_tokens"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if name == "ids" else pa.int64()) for name, c in zip(names, zip(*out))], names)
-        tokenizer.known.clear()  # workers live on for other steps
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
-
-
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 with the least |a x - b|, by active sets."""
     x, free = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
@@ -200,14 +187,61 @@ def plan(counts: dict[int, int]) -> list[tuple[int, dict[int, int]]]:
     return out
 
 
-def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Place every token of every document in a sequence of at most SEQUENCE tokens.
+def _fill_block(pieces: list[tuple]) -> tuple[list[list[tuple]], list[tuple]]:
+    """Sequences that a block's pieces fill without padding, and the pieces left over; a piece starts with its length."""
+    by_length: dict[int, list[tuple]] = {}
+    for piece in pieces:
+        by_length.setdefault(piece[0], []).append(piece)
+    full = []
+    for times, use in plan({n: len(found) for n, found in by_length.items()}):
+        if sum(n * u for n, u in use.items()) == SEQUENCE:
+            full += [[by_length[n].pop() for n, u in use.items() for _ in range(u)] for _ in range(times)]
+    return full, [piece for found in by_length.values() for piece in found]
+
+
+def _sequences(first_id: int, full: list[list[tuple]], rest: list[tuple]) -> pa.RecordBatch:
+    """Full sequences and left-over pieces as rows."""
+    rows = full + [[piece] for piece in rest]
+    parts = [p for row in rows for p in row]
+    ends = np.cumsum([0, *map(len, rows)])
+    length = np.array([p[0] for p in parts], np.int64)
+    before = np.concatenate([[0], np.cumsum(length)])
+    offset = before[:-1] - np.repeat(before[ends[:-1]], np.diff(ends))
+    pieces = pa.StructArray.from_arrays([pa.array(offset), pa.array(length), *(pa.array([p[i] for p in parts], pa.int64()) for i in (1, 2, 3))],
+                                        ["offset", "length", "doc_id", "start", "doc_tokens"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([*range(first_id, first_id + len(full)), *[None] * len(rest)], pa.int64()),
+         pa.array([b"".join(p[4] for p in row) for row in rows], pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)],
+        ["sequence_id", "ids", "pieces"])
+
+
+def pack_blocks(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Full sequences, packed where their documents are read, and the pieces left over, which have no sequence_id."""
+    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(tokenizer_path)
+        # The ids below the first task's stay free for sequences of left-over pieces.
+        next_id = (TaskContext.get().partitionId() + 1) << 33
+        held, n_held = [], 0
+        for rows, data, off in text_chunks(batches):
+            ids, offsets = tokenizer.ids(data, off)
+            for doc, begin, end in zip(rows.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                at = begin
+                for n in cuts(end - begin):
+                    held.append((n, doc, at - begin, end - begin, ids[at:at + n].tobytes()))
+                    at += n
+            n_held += len(ids)
+            if n_held >= BLOCK_TOKENS:
+                full, rest = _fill_block(held)
+                yield _sequences(next_id, full, rest)
+                next_id += len(full)
+                held, n_held = [], 0
+        tokenizer.known.clear()  # workers live on for other steps
+        yield _sequences(next_id, *_fill_block(held))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack_task, SEQUENCES)
 
-    Returns one row a sequence: sequence_id, its token ids (little-endian 32-bit integers) and its pieces,
-    each with offset, length, doc_id, start and doc_tokens, in the order of their offsets.  A null or empty text is its end id alone.  Repeated rows are packed each on its own; other
-    columns are ignored; an empty table gives no pieces.
-    """
-    pieces = Workspace(spark, "packing").checkpoint(cut_documents(docs, tokenizer_path), "pieces")
+
+def pack_rest(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """Pack pieces (doc_id, start, length, ids, doc_tokens) from all over the corpus, with as little padding as possible."""
     pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(BUCKETS)).cast("int"))
     sizes = pieces.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = sizes.select("length", "bucket", (F.sum("n").over(
@@ -236,6 +270,20 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
 
 
+def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Place every token of every document in a sequence of at most SEQUENCE tokens.
+
+    Returns one row a sequence: sequence_id, its token ids (little-endian 32-bit integers) and its pieces,
+    each with offset, length, doc_id, start and doc_tokens, in the order of their offsets.  Almost all ids stay in
+    the task that reads their documents; only what fills no sequence there is packed across the corpus.  A null or
+    empty text is its end id alone.  Repeated rows are packed each on its own; other columns are ignored; an
+    empty table gives no pieces.
+    """
+    blocks = Workspace(spark, "packing").checkpoint(pack_blocks(docs, tokenizer_path), "blocks")
+    rest = blocks.filter("sequence_id is null").select("ids", F.inline("pieces")).drop("offset")
+    return blocks.filter("sequence_id is not null").union(pack_rest(spark, rest))
+
+
 def piece_digests(sequences: DataFrame) -> DataFrame:
     """One row for each piece of packed sequences, with the CRC-32 of its ids."""
     return sequences.select("sequence_id", "ids", F.explode("pieces").alias("piece")).select("sequence_id", "ids", "piece.*").select(
@@ -246,10 +294,9 @@ def piece_digests(sequences: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of the corpus stands in its packed sequences, with a digest of the ids there.
 
-    The sequences are written first, packed with the lower-case word tokenizer found in TOKENIZER_DIR.
+    They are packed with the lower-case word tokenizer found in TOKENIZER_DIR.
     """
-    sequences = pack_corpus(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tables_dir)
-    return piece_digests(Workspace(spark, "packing").checkpoint(sequences, "sequences"))
+    return piece_digests(pack_corpus(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tables_dir))
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
