@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
-from ridgeline.operators.trees import ensemble_rules, fit_all, rules_frame
+from ridgeline.operators.trees import ensemble_rules, ensemble_sum, fit_all, rules_frame
 from ridgeline.session import Workspace
 from ridgeline.sources.libsvm import example_lines, libsvm_text, parse_examples, with_size
 
@@ -35,13 +35,17 @@ FROM s, m
 """
 
 
+def _part(line: Column) -> Column:
+    """Repeated lines share a side."""
+    return F.when(uniform_hash(line, SPLIT_SEED) < F.lit(TRAIN_SHARE), "train").otherwise("test")
+
+
 def _split_frames(spark: SparkSession, tables_dir: str, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """Train and test parts written as libsvm text and read back through Spark's libsvm source."""
     parsed = with_size(parse_examples(example_lines(spark, tables_dir)))
     size = parsed.select("size").first()
     size = size["size"] if size else 0
-    part = F.when(uniform_hash(F.col("line"), SPLIT_SEED) < F.lit(TRAIN_SHARE), "train").otherwise("test")
-    parsed = parsed.withColumn("part", part)
+    parsed = parsed.withColumn("part", _part(F.col("line")))
     frames = []
     for name in ("train", "test"):
         path = ws.path(f"{name}_libsvm")
@@ -50,25 +54,31 @@ def _split_frames(spark: SparkSession, tables_dir: str, ws: Workspace) -> tuple[
     return frames[0], frames[1]
 
 
-def svm_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test error of a tree, a 3-tree forest and 3 boosting rounds; structures written."""
-    ws = Workspace(spark, "svm_tree_models")
-    train, test = _split_frames(spark, tables_dir, ws)
-    train = train.persist()
+def _fit_models(train: DataFrame) -> dict:
+    """A tree, a 3-tree forest and 3 boosting rounds, fitted side by side."""
     estimators = {
         "tree": DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32),
         "forest": RandomForestClassifier(numTrees=3, maxDepth=4, maxBins=32, impurity="gini",
                                          featureSubsetStrategy="auto", seed=SPLIT_SEED),
         "boosted": GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.1, lossType="logistic", seed=SPLIT_SEED),
     }
+    train = train.persist()
     try:
-        models = dict(zip(estimators, fit_all(list(estimators.values()), train)))
+        return dict(zip(estimators, fit_all(list(estimators.values()), train)))
     finally:
         train.unpersist()
-    rules = []
-    for name, m in models.items():
-        rules += ensemble_rules(m, name)
-    ws.write(rules_frame(spark, rules), "tree_structure")
+
+
+def _model_rules(spark: SparkSession, models: dict) -> DataFrame:
+    return rules_frame(spark, [rule for name, m in models.items() for rule in ensemble_rules(m, name)])
+
+
+def svm_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error of a tree, a 3-tree forest and 3 boosting rounds; structures written."""
+    ws = Workspace(spark, "svm_tree_models")
+    train, test = _split_frames(spark, tables_dir, ws)
+    models = _fit_models(train)
+    ws.write(_model_rules(spark, models), "tree_structure")
     scored = test
     for i, (name, m) in enumerate(models.items()):
         if hasattr(m, "setRawPredictionCol"):
@@ -83,6 +93,32 @@ def svm_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, test_error double, n_test bigint")
 
 
+def tree_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every different example line with the three tree models, from their written rules alone.
+
+    A class score is the mean share of label 1 in the leaves reached; the boosted one is the logistic of twice the
+    weighted sum of leaf values.  Rules are model-sized, so they become one expression over the examples.
+    """
+    ws = Workspace(spark, "tree_model_scoring")
+    train, _ = _split_frames(spark, tables_dir, ws)
+    rules = ws.checkpoint(_model_rules(spark, _fit_models(train)), "tree_rules")
+    lines = example_lines(spark, tables_dir).groupBy("line", "text").agg(F.count(F.lit(1)).alias("n"))
+    examples = parse_examples(lines).join(lines.select("line", "n"), "line").withColumn("entries", F.map_from_arrays("indices", "values"))
+
+    def feature(index: int) -> Column:
+        return F.coalesce(F.try_element_at("entries", F.lit(index)), F.lit(0.0))
+
+    scored = None
+    for model in ("tree", "forest", "boosted"):
+        found = rules.filter(F.col("model") == model).collect()
+        total, weight = ensemble_sum(found, feature, "prediction" if model == "boosted" else "share")
+        score, sure = (1 / (1 + F.exp(-2 * total)), total > 0) if model == "boosted" else (total / weight, total / weight > 0.5)
+        rows = examples.select(F.lit(model).alias("model"), "line", _part(F.col("line")).alias("part"), "label", "n",
+                               score.alias("score"), sure.cast("double").alias("prediction"))
+        scored = rows if scored is None else scored.union(rows)
+    return scored
+
+
 def tree_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split rules of every fitted tree: the page classifier, the rental regression tree, and
     the sparse-sample tree, forest and boosted trees, with each model's depth and node count."""
