@@ -18,6 +18,12 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def with_titles(best: DataFrame, films: DataFrame) -> DataFrame:
+    """Titles for a short list of films: the list goes to the catalogue, which stays where it is."""
+    wanted = films.join(F.broadcast(best.select("item_id")), "item_id", "left_semi")
+    return best.join(wanted, "item_id", "left")
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The best k rows of each group; Spark prunes each partition to k rows per group first."""

@@ -117,9 +117,13 @@ def _u_sql(key: str, seed: int) -> str:
     return f"(('0x' || substr(md5(concat('{seed}:', {key})), 1, 8))::BIGINT / 4294967296.0)"
 
 
+def page_part_sql(key: str) -> str:
+    return f"CASE WHEN {_u_sql(key, SPLIT_SEED)} < {TRAIN_SHARE} THEN 'train' ELSE 'test' END"
+
+
 PAGE_RANDOM_SPLIT_SQL = f"""
 WITH e AS ({LABELED_PAGES_SQL})
-SELECT urlid, CASE WHEN {_u_sql('urlid', SPLIT_SEED)} < {TRAIN_SHARE} THEN 'train' ELSE 'test' END AS part FROM e
+SELECT urlid, {page_part_sql('urlid')} AS part FROM e
 """
 
 

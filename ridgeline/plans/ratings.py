@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import hour_of_day, time_of_day
-from ridgeline.operators.ranking import top_k
+from ridgeline.operators.ranking import top_k, with_titles
 from ridgeline.operators.stats import histogram, numeric_summary, value_shares
 from ridgeline.session import Workspace
 from ridgeline.sources.ratings import (
@@ -71,8 +71,7 @@ def user_top_rated_titles(spark: SparkSession, tables_dir: str, user: int = DEFA
             .groupBy("item_id").agg(F.max("rating").alias("rating")))
     ranked = top_k(best, [F.col("rating").desc(), F.col("item_id").asc()], k)
     films = read_table(spark, tables_dir, "films", ["item_id", "title"])
-    return (ranked.join(films, "item_id", "left")
-            .select("rank", "item_id", "rating", "title").orderBy("rank"))
+    return with_titles(ranked, films).select("rank", "item_id", "rating", "title").orderBy("rank")
 
 
 USER_TOP_RATED_TITLES_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import uniform_hash
 from ridgeline.functions.vectors import cosine, dot
-from ridgeline.operators.ranking import top_k, top_k_per_group
+from ridgeline.operators.ranking import top_k, top_k_per_group, with_titles
 from ridgeline.operators.recommend import (
     average_precision, fit_als, fit_numbered, number_ratings, predict_pairs, rankings, ranks_from, recommend_all, top_lists_from,
     top_products, top_products_by_length, truth_ranks)
@@ -68,7 +68,7 @@ def recommend_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT
         return spark.createDataFrame([], schema)
     scored = items.select(F.col("id").alias("item_id"), dot(F.col("features"), vec).alias("score"))
     best = top_k(scored, [F.col("score").desc(), F.col("item_id").asc()], k)
-    return best.join(films, "item_id", "left").select("rank", "item_id", "score", "title").orderBy("rank")
+    return with_titles(best, films).select("rank", "item_id", "score", "title").orderBy("rank")
 
 
 def recommend_unseen_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT_USER,
@@ -85,7 +85,7 @@ def recommend_unseen_for_user(spark: SparkSession, tables_dir: str, user: int =
     scored = items.select(F.col("id").alias("item_id"), dot(F.col("features"), vec).alias("score")) \
         .join(seen, "item_id", "left_anti")
     best = top_k(scored, [F.col("score").desc(), F.col("item_id").asc()], k)
-    return best.join(films, "item_id", "left").select("rank", "item_id", "score", "title").orderBy("rank")
+    return with_titles(best, films).select("rank", "item_id", "score", "title").orderBy("rank")
 
 
 def similar_films(spark: SparkSession, tables_dir: str, film: int = DEFAULT_FILM, k: int = K,
@@ -103,7 +103,7 @@ def similar_films(spark: SparkSession, tables_dir: str, film: int = DEFAULT_FILM
     if not include_self:
         scored = scored.filter(F.col("item_id") != F.lit(film))
     best = top_k(scored, [F.col("cosine").desc(), F.col("item_id").asc()], k)
-    return best.join(films, "item_id", "left").select("rank", "item_id", "cosine", "title").orderBy("rank")
+    return with_titles(best, films).select("rank", "item_id", "cosine", "title").orderBy("rank")
 
 
 def rating_prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.ranking import with_row_index
+
 
 def write_matrix(df: DataFrame, order_col: str, value_cols: list[str], path: str) -> str:
     """Write `value_cols` of each row, ordered by `order_col`, as one line per row.
@@ -19,7 +21,7 @@ def write_matrix(df: DataFrame, order_col: str, value_cols: list[str], path: str
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """row (0-based line number), values array<double> of a headerless text matrix."""
-    lines = spark.read.text(path)
-    indexed = lines.rdd.zipWithIndex().map(lambda p: (p[1], p[0][0]))
-    df = spark.createDataFrame(indexed, "row long, value string")
-    return df.select("row", F.transform(F.split("value", ","), lambda v: v.cast("double")).alias("values"))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    return with_row_index(spark, lines, ["file", "start", "line"], "row").select(
+        "row", F.transform(F.split("value", ","), lambda v: v.cast("double")).alias("values"))

@@ -28,12 +28,12 @@ def stream_path(spark: SparkSession, source: str) -> str:
     return source + "*" if files.getFileStatus(path).isFile() else source
 
 
-def stream_locations(spark: SparkSession, source: str) -> tuple[str, str]:
-    """(checkpoint, results) folders for one source path, stable across restarts."""
+def stream_locations(spark: SparkSession, source: str, job: str = "rating_time_of_day_stream") -> tuple[str, str]:
+    """(checkpoint, results) folders for one job and source path, stable across restarts."""
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
     # the context's own checkpoint folder is new in every session; the configured one is not
     folder = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
-    root = f"{folder.rstrip('/')}/ridgeline/rating_time_of_day_stream/{key}"
+    root = f"{folder.rstrip('/')}/ridgeline/{job}/{key}"
     return f"{root}/checkpoint", f"{root}/results"
 
 
