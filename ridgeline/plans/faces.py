@@ -158,11 +158,12 @@ def pca_svd_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Do the SVD right vectors equal the components, and U s the projections, up to sign?
 
     The components are found a second way for this: as eigenvectors of the covariance, whose sums are spread
-    over the cluster by matrix row.
+    over the cluster by matrix row.  Where faces are few, components without any variance have no direction of
+    their own and are left out.
     """
     ws = Workspace(spark, "pca_svd_agreement")
     vectors, mean, n, s, v = _pca(spark, tables_dir, ws)
-    k = min(K, n, D)
+    k = int((s[:min(K, n, D)] > 1e-9 * s.max(initial=0.0)).sum())
     s, v = s[:k], v[:, :k]
     components = sign_fixed(eigen_decomposition(centred_gram(vectors, "pixels", D, mean), n)[1][:, :k])
     same = all(np.allclose(components[:, c], v[:, c], rtol=0, atol=TOLERANCE)
