@@ -163,23 +163,25 @@ def plan_copies(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, i
                   .applyInPandas(_fill, "doc_id long, extra long"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, seed: int = 7) -> tuple[DataFrame, dict]:
+def plan_mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, seed: int = 7) -> tuple[DataFrame, dict]:
     """Choose how often each document appears in the mix.
 
     `members` gives a document's sources as an array (null elements allowed); `weights` maps sources to
     weights, by default 1, 2, 3 and again by code point with null last.  The quotas share all words.
-    Returns the input rows with `size`, `copies` (0 to 3), and each source's size and quota.
+    Returns each input row as the struct `row` with its `size` in words and its `copies` (0 to 3), and each
+    source's size and quota.
 
-    Null texts have size 0 and, like all texts without words, no copies.  Repeated rows are
-    chosen one by one when their ids differ.  An empty table gives an empty mix.
+    Null texts have size 0 and, like all texts without words, no copies.  Rows with one id are taken equally
+    often; repeated rows with ids of their own are chosen one by one.  An empty table gives an empty mix.
     """
     def label(s: Column) -> Column:  # sources as strings that sort by code point, null last
         return F.when(s.isNull(), F.lit("n")).otherwise(F.concat(F.lit("="), s))
 
-    keys = docs.withColumns({
-        "size": count_words(F.col("text")), "pattern": F.array_sort(F.array_distinct(F.transform(members, label))),
-        "draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 4)})
-    sized = Workspace(spark, "mix").checkpoint(keys.select(F.col("doc_id").cast("long"), "pattern", "size", "draw"), "sizes")
+    keys = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), count_words(F.col("text")).alias("size"),
+        F.array_sort(F.array_distinct(F.transform(members, label))).alias("pattern"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 4).alias("draw"))
+    sized = Workspace(spark, "mix").checkpoint(keys.drop("row"), "sizes")
     patterns = {tuple(r["pattern"]): r["size"] for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     names = sorted({s for p in patterns for s in p}, key=lambda s: (s[0] == "n", s))
     weights = {s: i % 3 + 1 for i, s in enumerate(names)} if weights is None else {
@@ -190,25 +192,33 @@ def mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, see
         scale = sum(patterns.values()) / max(sum(sizes.values()), 1)
         targets = {s: t * scale for s, t in targets.items()}
     cuts, around = plan_copies(sized, route_words(patterns, targets), patterns)
-    chosen = (keys.join(F.broadcast(cuts), "pattern", "left")
-              .join(F.broadcast(around.withColumnRenamed("doc_id", "_id")), F.col("doc_id") == F.col("_id"), "left")
-              .withColumn("copies", F.when(F.col("size") > 0, F.col("copies") + F.coalesce(
-                  F.col("extra"), (F.col("draw") < F.col("cut")).cast("long"))).otherwise(F.lit(0)).cast("long"))
-              .drop("pattern", "draw", "cut", "_id", "extra"))
+    around = around.groupBy("doc_id").agg(F.max("extra").alias("extra"))
+    taken = F.col("copies") + F.coalesce(F.col("extra"), (F.col("draw") < F.col("cut")).cast("long"))
+    chosen = (keys.join(F.broadcast(cuts), "pattern", "left").join(F.broadcast(around), "doc_id", "left")
+              .select("row", "size", F.when(F.col("size") > 0, taken).otherwise(F.lit(0)).cast("long").alias("copies")))
     return chosen, {None if s == "n" else s[1:]: (sizes[s], targets[s]) for s in names}
 
 
+def mix(spark: SparkSession, docs: DataFrame, members: Column, weights=None, seed: int = 7) -> tuple[DataFrame, dict]:
+    """The input rows with `copies`, how often each appears in the mix; see `plan_mix`.  A column of that name is replaced."""
+    chosen, sources = plan_mix(spark, docs, members, weights, seed)
+    return chosen.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "copies"), "copies"), sources
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
-    chosen, sources = mix(spark, docs, F.array("source"))
+    chosen, sources = plan_mix(spark, docs, F.array("source"))
     table = spark.createDataFrame([(s, n, t) for s, (n, t) in sources.items()], "_source string, source_size long, target double")
-    return (chosen.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"))
+    return (chosen.join(F.broadcast(table), F.col("row.source").eqNullSafe(F.col("_source")))
+            .select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "row.source"))
 
 
 def mix_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix, each row repeated as often as it is taken."""
-    chosen, _ = mix(spark, docs, F.array("source"))
-    return (chosen.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-            .select(*docs.columns))
+    """The documents of the mix, each row repeated as often as it is taken, with their columns as they are.
+
+    Documents without words (null, empty or blank texts) are in no mix; an empty table gives an empty one.
+    """
+    chosen, _ = plan_mix(spark, docs, F.array("source"))
+    return (chosen.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns)))

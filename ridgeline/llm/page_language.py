@@ -92,7 +92,7 @@ def identify(spark: SparkSession, pages: DataFrame, docs: DataFrame) -> DataFram
     """The most probable language of every page, with its probability.
 
     Returns page_id, lang, probability, text_lang (by text alone) and declared.  Pages without text
-    (null or empty html) go by their address; without any known language in `docs`, lang is null.
+    (null or empty html) go by their address and declaration, and have no text_lang; without any known language in `docs`, lang is null.
     Repeated pages give repeated rows.
     """
     languages, chances = learn(docs)
@@ -115,7 +115,9 @@ def identify(spark: SparkSession, pages: DataFrame, docs: DataFrame) -> DataFram
     labels = F.split("host", r"\.")
     scored = Workspace(spark, "page-language").checkpoint(scored.withColumns({
         "suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."),
-        "best": F.array_position("text_score", F.array_max("text_score")).cast("int") - 1}), "text-scores")
+        # a page without text scores 0 throughout: it has no best language and counts for none
+        "best": F.when(F.array_min("text_score") < 0, F.array_position("text_score", F.array_max("text_score")).cast("int") - 1).otherwise(-1)}),
+        "text-scores")
 
     counts = scored.groupBy("suffix", "domain", "host", "best").agg(F.count(F.lit(1)).alias("n"))
     prior = _log_prior(counts, [], None, n)
@@ -132,7 +134,7 @@ def identify(spark: SparkSession, pages: DataFrame, docs: DataFrame) -> DataFram
     names = F.lit(languages)
     return out.select("page_id", F.element_at(names, F.array_position("fused", F.col("top")).cast("int")).alias("lang"),
                       (1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))).alias("probability"),
-                      F.element_at(names, F.col("best") + 1).alias("text_lang"), "declared")
+                      F.get(names, F.col("best")).alias("text_lang"), "declared")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
