@@ -15,6 +15,8 @@ from ridgeline.session import Workspace
 
 WINDOW = 5
 LEAST_COUNT = 5
+LEAST_TOGETHER = 2
+"""Words that stand together less often than this say nothing about each other."""
 
 
 def neighbour_counts(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -28,8 +30,8 @@ def neighbour_counts(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     return counts.union(counts.select("context", "word", "n")).groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
-def word_vectors(ws: Workspace, tokens: DataFrame, size: int = 100, window: int = WINDOW, least_count: int = LEAST_COUNT,
-                 rounds: int = 5) -> DataFrame:
+def word_vectors(ws: Workspace, tokens: DataFrame, size: int = 50, window: int = WINDOW, least_count: int = LEAST_COUNT,
+                 rounds: int = 4) -> DataFrame:
     """id, word, n and features (unit length) of every word that occurs `least_count` times; ids are dense."""
     words = ws.checkpoint(tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
                           .filter(F.col("n") >= least_count), "vocabulary")
@@ -38,7 +40,7 @@ def word_vectors(ws: Workspace, tokens: DataFrame, size: int = 100, window: int
     totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
     everything = totals.agg(F.sum("total")).first()[0] or 1
     surprise = F.log(F.col("n") * F.lit(float(everything)) / (F.col("total") * F.col("context_total")))
-    weighed = (counts.join(totals, "word").join(totals.select(F.col("word").alias("context"), F.col("total").alias("context_total")), "context")
+    weighed = (counts.filter(F.col("n") >= LEAST_TOGETHER).join(totals, "word").join(totals.select(F.col("word").alias("context"), F.col("total").alias("context_total")), "context")
                .select(F.col("word").alias("user_id"), F.col("context").alias("item_id"), surprise.alias("rating")).filter("rating > 0"))
     train, ids, _ = number_ratings(ws.spark, ws.checkpoint(weighed, "weighed"))
     if ids.isEmpty():

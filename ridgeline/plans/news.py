@@ -304,7 +304,7 @@ def news_tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def news_word2vec_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = (), k: int = 20) -> DataFrame:
-    """Word vectors (size 100, window 5, min count 5) of the cleaned training tokens, and the k nearest words to each query word.
+    """Word vectors (size 50, window 5, min count 5) of the cleaned training tokens, and the k nearest words to each query word.
 
     Words missing from the vocabulary have no rows; without `words`, the two most frequent are asked for.
     """
