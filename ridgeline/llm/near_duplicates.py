@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ BANDS, ROWS = 48, 8
 """Of pairs at similarity 0.8, 1 in 7,000 shares no band; at 0.85, 1 in 4 million.  Long bands keep texts that only
 share a passage out of each other's groups."""
 BLOCK = 20_000
+LEVELS = 20
+"""Texts around a centre are looked up by level of cost: steps of 1 / LEVELS of the centre's size, the last one open."""
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,7 +108,8 @@ def prints(docs: DataFrame) -> DataFrame:
 def overlaps(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) with their multisets, the number of shingles shared, and whether that makes them similar.
 
-    `cost` is the number of shingles of a that b lacks, plus `similarity` times the number that it adds.
+    `cost` is the number of shingles of a that b lacks, plus `similarity` times the number that it adds; `level` is
+    its step on a scale of the size of a.
     """
     a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("members_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("members_b"))
@@ -113,45 +117,48 @@ def overlaps(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY)
             .withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
             .withColumn("union", F.size("members_a") + F.size("members_b") - F.col("shared"))
             .withColumn("similar", F.col("shared") >= similarity * F.col("union"))
-            .withColumn("cost", F.size("members_a") - F.col("shared") + similarity * (F.size("members_b") - F.col("shared"))))
+            .withColumn("cost", F.size("members_a") - F.col("shared") + similarity * (F.size("members_b") - F.col("shared")))
+            .withColumn("level", F.least(F.lit(LEVELS), F.floor(LEVELS * F.col("cost") / F.size("members_a"))).cast("int")))
 
 
-def pairs_beside_centres(tried: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def pairs_beside_centres(tried: DataFrame, sets: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of texts around one centre that may be similar although one of them is not similar to the centre.
 
-    `tried` holds (a = centre, b, similar, cost).  At similarity t, a text is similar to a centre of P shingles if its
-    cost is at most (1 - t) P, and two texts are similar if they have at least (both costs - (1 - t) P) / (1 + t) of
-    their differences from the centre in common.  If one of them is not similar to the centre, that is about half of the
-    other's differences.  So it is enough to look up the rarest differences of each text, and those are mostly its own
-    edits: large groups of texts that are all just too different give few pairs.
+    `tried` holds (a = centre, b, similar, cost, level), `classes` the (node, component) of texts already linked; pairs
+    within a component are left out.  At similarity t, a text is similar to a centre of P shingles if its cost is at
+    most (1 - t) P, and two texts are similar if they have at least (both costs - (1 - t) P) / (1 + t) of their
+    differences from the centre in common.  So it is enough to look up the rarest differences of each text, and those
+    are mostly its own edits.  A text looks for partners level by level: the more a partner costs, the fewer
+    differences need to be looked up.
     """
-    spread = tried.groupBy("a").agg(F.count("*").alias("texts"), F.min("cost").alias("lowest"),
-                                    F.min(F.when(~F.col("similar"), F.col("cost"))).alias("lowest_far"))
-    around = overlaps(tried.join(spread.filter("texts > 1 and lowest_far is not null"), "a")
-                      .select("a", "b", "lowest", "lowest_far"), sets, similarity)
-    size, spare = F.size("members_b"), (1 - similarity) * F.size("members_a")
-
-    def shared_with(other: str) -> Column:
-        """The differences that a text must share with any similar one whose cost is at least `other`."""
-        return F.ceil((F.col("cost") + F.col(other) - spare) / (1 + similarity) - 1e-9)
-
-    differences = around.select(
-        "a", "b", "similar", size.alias("size"),
-        shared_with("lowest_far").alias("least"), shared_with("lowest").alias("least_far"),
+    levels = tried.groupBy("a", "level").agg(F.count("*").alias("texts"), F.min("cost").alias("lowest"),
+                                             F.min(F.when(~F.col("similar"), F.col("cost"))).alias("lowest_far"))
+    spread = (levels.groupBy("a").agg(F.sum("texts").alias("texts"), F.min("lowest_far").alias("lowest_far"),
+                                      F.collect_list(F.struct("level", "lowest")).alias("levels"))
+              .filter("texts > 1 and lowest_far is not null").drop("texts"))
+    around = overlaps(tried.join(spread, "a", "left_semi").select("a", "b"), sets, similarity)
+    facts = ["similar", "cost", "level", "size", "spare"]
+    differences = around.withColumns({"size": F.size("members_b"), "spare": (1 - similarity) * F.size("members_a")}).select(
+        "a", "b", *facts,
         F.explode(F.concat(F.array_except("members_a", "members_b"), F.array_except("members_b", "members_a"))).alias("shingle"))
-    common = differences.groupBy("a", "shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    texts = (differences.join(common, ["a", "shingle"]).groupBy("a", "b")
-             .agg(*[F.first(c).alias(c) for c in ("similar", "size", "least", "least_far")],
-                  F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
-
-    def rarest(least: str) -> Column:
-        """All but the last `least` - 1 differences; those that no other text has come first and match nothing."""
-        return F.explode(F.slice("common", 1, F.greatest(F.lit(0), F.size("common") - F.col(least) + 1).cast("int")).getField("shingle"))
-
-    far = texts.filter("not similar").select("a", F.col("b").alias("x"), F.col("size").alias("size_x"), rarest("least_far").alias("shingle"))
-    near = texts.select("a", F.col("b").alias("y"), F.col("size").alias("size_y"), rarest("least").alias("shingle"))
-    return (far.join(near, ["a", "shingle"])
-            .filter((F.col("x") != F.col("y")) & (F.least("size_x", "size_y") >= similarity * F.greatest("size_x", "size_y")))
+    texts = (differences.withColumn("texts", F.count("*").over(Window.partitionBy("a", "shingle"))).filter("texts > 1")
+             .groupBy("a", "b").agg(*[F.first(c).alias(c) for c in facts],
+                                    F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+             .join(spread, "a").join(classes.select(F.col("node").alias("b"), "component"), "b", "left")
+             .withColumn("component", F.coalesce("component", "b")))
+
+    def rarest(other: str) -> Column:
+        """The differences to look up for partners whose cost is at least `other`: all but those that must be shared, and one more."""
+        least = F.ceil((F.col("cost") + F.col(other) - F.col("spare")) / (1 + similarity) - 1e-9)
+        return F.explode(F.slice("common", 1, F.greatest(F.lit(0), F.size("common") - least + 1).cast("int")).getField("shingle"))
+
+    far = (texts.filter("not similar").select("*", F.explode("levels").alias("partners")).withColumn("lowest", F.col("partners.lowest"))
+           .select("a", F.col("partners.level").alias("level"), F.col("b").alias("x"), F.col("size").alias("size_x"),
+                   F.col("component").alias("class_x"), rarest("lowest").alias("shingle")))
+    near = texts.select("a", "level", F.col("b").alias("y"), F.col("size").alias("size_y"), F.col("component").alias("class_y"),
+                        rarest("lowest_far").alias("shingle"))
+    return (far.join(near, ["a", "level", "shingle"])
+            .filter((F.col("class_x") != F.col("class_y")) & (F.least("size_x", "size_y") >= similarity * F.greatest("size_x", "size_y")))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
@@ -163,15 +170,14 @@ def components(space: Workspace, links: DataFrame, name: str) -> DataFrame:
     """
     edges = space.checkpoint(links.select(F.col("a").alias("x"), F.col("b").alias("y")).union(links.select("b", "a")).distinct(), f"{name}-edges")
     labels = space.checkpoint(edges.groupBy("x").agg(F.least("x", F.min("y")).alias("label")), f"{name}-0")
-    for i in range(1, 1000):
+    for i in count(1):
         near = edges.join(labels.select(F.col("x").alias("y"), "label"), "y").groupBy("x").agg(F.min("label").alias("near"))
         step = labels.join(near, "x").select("x", "label", F.least("label", "near").alias("best"))
         jump = labels.select(F.col("x").alias("best"), F.col("label").alias("beyond"))
         after = space.checkpoint(step.join(jump, "best").select("x", F.least("best", "beyond").alias("label"), F.col("label").alias("was")), f"{name}-{i}")
         labels = after.select("x", "label")
         if after.filter("label <> was").isEmpty():
-            break
-    return labels.select(F.col("x").alias("node"), F.col("label").alias("component"))
+            return labels.select(F.col("x").alias("node"), F.col("label").alias("component"))
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -199,11 +205,16 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = everything.select("doc_id", "members").hint("merge").join(  # one plan at every size, so small runs foretell large ones
         around.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     sets = space.checkpoint(sets, "sets")
-    tried = space.checkpoint(overlaps(around, sets).select("a", "b", "similar", "cost"), "tried")
-    beside = space.checkpoint(pairs_beside_centres(tried, sets), "beside")
-    links = tried.union(overlaps(beside, sets).select(*tried.columns)).filter("similar").select("a", "b")
-    found = components(space, space.checkpoint(links, "links"), "classes")
-    return (nodes.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
+    tried = space.checkpoint(overlaps(around, sets).select("a", "b", "similar", "cost", "level"), "tried")
+    classes = components(space, tried.filter("similar"), "classes")
+    beside = space.checkpoint(pairs_beside_centres(tried, sets, classes), "beside")
+    late = overlaps(beside, sets).filter("similar")
+    for end in "a", "b":  # links between texts of different classes merge the classes
+        late = (late.select("a", "b").join(classes.select(F.col("node").alias(end), "component"), end, "left")
+                .withColumn(end, F.coalesce("component", end)))
+    merged = components(space, late, "merged").select(F.col("node").alias("first_class"), F.col("component").alias("merged"))
+    return (nodes.join(classes, "node", "left").withColumn("first_class", F.coalesce("component", "node"))
+            .join(merged, "first_class", "left").select("doc_id", F.coalesce("merged", "first_class").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 

@@ -131,8 +131,9 @@ def test_pairs_beside_a_centre_lose_no_link(spark):
     similar = {(a, b) for b in sets for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     members = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id long, members array<int>")
     around = spark.createDataFrame([(0, i) for i in sets if i], "a long, b long")
-    tried = near_duplicates.overlaps(around, members).select("a", "b", "similar", "cost")
-    found = {tuple(r) for r in near_duplicates.pairs_beside_centres(tried, members).collect()}
+    tried = near_duplicates.overlaps(around, members).select("a", "b", "similar", "cost", "level")
+    alone = spark.createDataFrame([], "node long, component long")
+    found = {tuple(r) for r in near_duplicates.pairs_beside_centres(tried, members, alone).collect()}
     wanted = {(a, b) for a, b in similar if a and not {(0, a), (0, b)} <= similar}
     assert wanted and wanted <= found and len(found) < 159 * 158 / 2 / 3
 
