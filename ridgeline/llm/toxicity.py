@@ -20,7 +20,8 @@ from ridgeline.session import Workspace
 
 MAX_LABELLED = 6_000
 """Labelled documents of each class that the model is fitted on, chosen by a seeded hash."""
-MAX_FEATURES = 5_000
+LEAST_TOXIC = 2
+"""Toxic texts of the sample that a feature must occur in, whatever the sample's size."""
 PREFIXES = (4, 5)
 SEVERE = 4
 """Distinct telling words from which a toxic document counts as severe."""
@@ -111,7 +112,8 @@ def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """Fit on at most MAX_LABELLED toxic and as many clean labelled documents.
 
-    Features are words and word beginnings at least eight times as common in toxic documents.  Labels
+    Features are all words and word beginnings at least eight times as common in toxic documents; the size of the
+    sample bounds their number, and the penalty keeps the weights of rare ones low.  Labels
     only tell toxic from clean, so a toxic document is graded severe from SEVERE telling words on.
     """
     known = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long").alias("_id"), F.col("toxic").cast("int"))
@@ -124,8 +126,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> OrdinalMod
     lift = F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1.0))
     telling = (sample.mapInArrow(_feature_counts, "feature long, n_toxic long, n_clean long")
                .groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-               .withColumn("lift", lift).filter((F.col("n_toxic") >= max(2, n_toxic // 500)) & (F.col("lift") >= float(np.log(8))))
-               .orderBy((F.col("lift") * F.sqrt("n_toxic")).desc(), "feature").limit(MAX_FEATURES).select("feature").collect())
+               .withColumn("lift", lift).filter((F.col("n_toxic") >= LEAST_TOXIC) & (F.col("lift") >= float(np.log(8)))).select("feature").collect())
     keys = np.sort(np.array([r["feature"] for r in telling], np.int64).view(np.uint64))
     model = OrdinalModel(keys, np.zeros(len(keys)), np.array([3.0, 4.0]))
 
