@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.textbytes import Hasher, buffers, mix, owner, plain_text, text_chunks, word_bounds
@@ -28,8 +29,7 @@ CHAIN = 2
 """Content words in a signature."""
 EXTRA_ANCHORS = 16
 """One word in so many is an anchor whatever it is, so lists and menus get signatures too."""
-LEAST = 0.05
-"""Likeness that set sizes alone keep below this is reported as 0 without comparing the sets."""
+SIMILARITY = 0.8
 
 _words = "".join(sorted(set(COMMON_WORDS))).encode()
 _ends = np.cumsum([len(w.encode()) for w in sorted(set(COMMON_WORDS))])
@@ -69,16 +69,11 @@ def signatures(data: np.ndarray, off: np.ndarray) -> list[np.ndarray]:
     return [keys[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
-    """Jaccard similarity of two signature sets; pairs whose sizes bound it below `least` count as 0.
-
-    Two texts without words are alike.
-    """
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two signature sets; two texts without words are alike."""
     small, large = sorted((len(a), len(b)))
     if large == 0:
         return 1.0
-    if small < least * large:
-        return 0.0
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared / (small + large - shared)
 
@@ -91,6 +86,53 @@ def from_text(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
+def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, off in text_chunks(batches):
+        marks = signatures(data, off)
+        edges = np.concatenate([[0], np.cumsum([len(m) for m in marks])]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(edges, pa.array(np.concatenate(marks).view(np.int32)))],
+                                         ["doc_id", "marks"])
+
+
+def print_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, print_id, marks): every document's signature set, and the smallest id among documents with an equal set.
+
+    Null, empty and blank texts have an empty set and share one group; repeated rows come back repeated.
+    """
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_marks, "doc_id long, marks array<int>")
+    found = found.withColumn("digest", F.sha2(F.array_join("marks", ","), 256))
+    first = found.groupBy("digest").agg(F.min("doc_id").alias("print_id"))
+    return found.join(first, "digest").select("doc_id", "print_id", "marks")
+
+
+def similar_prints(groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b, likeness) of different signature sets with a Jaccard similarity of at least `similarity`.
+
+    `groups` comes from `print_groups`; a and b are print ids, a < b, so copies add no pairs.  Sets are partitioned by
+    length, in steps so wide that similar sets lie in the same step or in neighbouring ones.  Within those they meet
+    through their rarest signatures: a similar pair shares one even if all that may differ comes first.  Pairs whose
+    lengths alone rule them out are dropped before the sets are compared.  Sets without signatures have no partner.
+    """
+    sets = groups.filter("doc_id = print_id and size(marks) > 0").select("print_id", "marks").dropDuplicates(["print_id"])
+    ranked = (sets.select("print_id", F.explode("marks").alias("mark"))
+              .withColumn("texts", F.count("*").over(Window.partitionBy("mark")))
+              .groupBy("print_id").agg(F.array_sort(F.collect_list(F.struct("texts", "mark"))).alias("ranked"))
+              .withColumn("size", F.size("ranked"))
+              .withColumn("step", F.floor(F.log("size") / -math.log(similarity) + 1e-9)))
+    looked_up = F.explode(F.slice("ranked", 1, (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int"))).alias("entry")
+    keys = ranked.select("print_id", "size", "step", looked_up).filter("entry.texts > 1").select("print_id", "size", "step", "entry.mark")
+    short = keys.select("step", "mark", F.col("print_id").alias("x"), F.col("size").alias("size_x"))
+    long = keys.select(F.explode(F.array(F.col("step"), F.col("step") - 1)).alias("step"), "mark", F.col("print_id").alias("y"), F.col("size").alias("size_y"))
+    pairs = (short.join(long, ["step", "mark"])
+             .filter((F.struct("size_x", "x") < F.struct("size_y", "y")) & (F.col("size_x") >= similarity * F.col("size_y") - 1e-9))
+             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    shared = F.size(F.array_intersect("marks_a", "marks_b"))
+    return (pairs.join(sets.select(F.col("print_id").alias("a"), F.col("marks").alias("marks_a")), "a")
+            .join(sets.select(F.col("print_id").alias("b"), F.col("marks").alias("marks_b")), "b")
+            .select("a", "b", (shared / (F.size("marks_a") + F.size("marks_b") - shared)).alias("likeness"))
+            .filter(F.col("likeness") >= similarity))
+
+
 def with_next(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lay documents out in descending id order so that each is followed by its next document.
 

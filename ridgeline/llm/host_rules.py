@@ -110,7 +110,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame, host_limit: float = 0.
 
     A document fails its own rules with fewer than 50 words, or when over half of its words lie
     in repeated 3-word windows.  For its host's record it also fails when symbols exceed a tenth of
-    its word characters or half of its words' lines repeat.  Kept: passes its own rules, and its
+    its word characters or more than one line in 20 words repeats an earlier one.  Kept: passes its own rules, and its
     host's shrunk failure rate is at most `host_limit`.  An empty table gives an empty result;
     repeated rows are judged, and counted for their host, each on its own.
     """
