@@ -131,3 +131,12 @@ def test_tiles_give_the_same_lists_as_whole_blocks(spark, monkeypatch):
     monkeypatch.setattr(operators, "TILE_ROWS", 16)
     monkeypatch.setattr(operators, "BLOCK_ROWS", 40)
     assert results() == whole and len(whole[0]) == 500 and whole[2] == whole[3]
+
+
+def test_training_longer_keeps_no_more_shuffles(spark):
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(20) for i in range(8)], "u int, i int, rating double")
+
+    def shuffles(iterations: int) -> list[int]:
+        return [side.rdd.toDebugString().decode().count("CoGroupedRDD") for side in operators.fit_numbered(ratings, 3, iterations)]
+
+    assert shuffles(7) == shuffles(2)
