@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.operators.linalg import partition_sums, stack_arrays
+from ridgeline.operators.linalg import partition_sums, sliced, stack_arrays
 from ridgeline.session import Workspace
 
 
@@ -28,8 +28,7 @@ FACTORS = 4
 
 def column_means(df: DataFrame, col: str, d: int) -> tuple[np.ndarray, int]:
     def fn(batch: pd.DataFrame) -> np.ndarray:
-        x = stack_arrays(batch[col], d)
-        return np.concatenate([x.sum(0), [float(len(x))]])
+        return np.append(sum(stack_arrays(part[col], d).sum(0) for part in sliced([batch])), float(len(batch)))
 
     tot = partition_sums(df.select(col), d + 1, fn)
     n = int(round(tot[-1]))
@@ -45,7 +44,7 @@ def triangular_factor(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.n
     """R of the centred rows, X - mean = Q R, with at most d rows."""
     def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [np.zeros((0, d))], 0
-        for batch in batches:
+        for batch in sliced(batches):
             held.append(stack_arrays(batch[col], d) - mean)
             n += len(batch)
             if n > d:
@@ -80,11 +79,10 @@ def centred_gram(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarra
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((d, d))
         seen = False
-        for batch in batches:
-            if len(batch):
-                x = stack_arrays(batch[col], d) - mean
-                acc += x.T @ x
-                seen = True
+        for batch in sliced(batches):
+            x = stack_arrays(batch[col], d) - mean
+            acc += x.T @ x
+            seen = True
         if seen:
             yield pd.DataFrame({"i": np.arange(d), "r": [acc[i].tolist() for i in range(d)]})
 
@@ -119,9 +117,7 @@ def project(df: DataFrame, col: str, d: int, mean: np.ndarray, matrix: np.ndarra
             out: str = "projection", scale: np.ndarray | None = None) -> DataFrame:
     """(key, (x - mean) @ matrix [/ scale]) for every row, computed per Arrow batch."""
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in sliced(batches):
             p = (stack_arrays(batch[col], d) - mean) @ matrix
             if scale is not None:
                 p = p / scale

@@ -7,7 +7,7 @@ vector per partition is shuffled and only the final vector reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,17 @@ def stack_arrays(series: pd.Series, width: int | None = None) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+ROWS_AT_ONCE = 512
+"""Rows of a batch that become one matrix of wide vectors."""
+
+
+def sliced(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in pieces, so that memory doesn't grow with the size of Spark's batches."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch[at:at + ROWS_AT_ONCE]
+
+
 def partition_sums(df: DataFrame, width: int, fn: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
     """Element-wise sum over all rows of fn(batch), a vector of length `width` per batch."""
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

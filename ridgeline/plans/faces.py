@@ -51,7 +51,7 @@ def _vectors(spark: SparkSession, tables_dir: str, ws: Workspace) -> DataFrame:
 def face_pixel_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """path, person and the 50 x 50 grey pixels of every decodable face file."""
     ws = Workspace(spark, "face_pixel_vectors")
-    return _vectors(spark, tables_dir, ws)
+    return _vectors(spark, tables_dir, ws).withColumn("pixels", F.col("pixels").cast("array<double>"))
 
 
 def _pca(spark: SparkSession, tables_dir: str, ws: Workspace):

@@ -74,3 +74,22 @@ def test_components_match_numpy_svd(spark):
     np.testing.assert_allclose(sign_fixed(vecs[:, :3]), sign_fixed(vt[:3].T), atol=1e-8)
     comps = sign_fixed(vecs)
     assert np.all(np.abs(comps).argmax(0) == np.array([np.argmax(comps[:, j]) for j in range(6)]))
+
+
+def test_memory_of_decoding_does_not_grow_with_the_batch():
+    import pyarrow as pa
+    from ridgeline.sources import faces
+
+    n = 2 * faces.FILES_AT_ONCE + 3
+    files = pa.RecordBatch.from_arrays([pa.array([f"{i}.bmp" for i in range(n)]), pa.array([b"no bitmap"] * n)], ["path", "content"])
+    sizes = [part.num_rows for part in faces._pixels([files])]
+    assert sum(sizes) == n and max(sizes) == faces.FILES_AT_ONCE
+
+
+def test_wide_vectors_are_stacked_in_pieces():
+    import pandas as pd
+    from ridgeline.operators import linalg
+
+    rows = pd.DataFrame({"x": range(3 * linalg.ROWS_AT_ONCE - 1)})
+    parts = list(linalg.sliced([rows, rows[:0]]))
+    assert pd.concat(parts).equals(rows) and max(map(len, parts)) == linalg.ROWS_AT_ONCE
