@@ -97,26 +97,26 @@ def tree_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every different example line with the three tree models, from their written rules alone.
 
     A class score is the mean share of label 1 in the leaves reached; the boosted one is the logistic of twice the
-    weighted sum of leaf values.  Rules are model-sized, so they become one expression over the examples.
+    weighted sum of leaf values.  Rules are model-sized, so they become one expression over the examples, and
+    one pass over the different lines gives the scores of all models.
     """
     ws = Workspace(spark, "tree_model_scoring")
     train, _ = _split_frames(spark, tables_dir, ws)
     rules = ws.checkpoint(_model_rules(spark, _fit_models(train)), "tree_rules")
-    lines = example_lines(spark, tables_dir).groupBy("line", "text").agg(F.count(F.lit(1)).alias("n"))
-    examples = parse_examples(lines).join(lines.select("line", "n"), "line").withColumn("entries", F.map_from_arrays("indices", "values"))
+    lines = example_lines(spark, tables_dir).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    examples = parse_examples(lines.withColumn("text", F.trim("line"))).withColumn("entries", F.map_from_arrays("indices", "values"))
 
     def feature(index: int) -> Column:
         return F.coalesce(F.try_element_at("entries", F.lit(index)), F.lit(0.0))
 
-    scored = None
+    scores = []
     for model in ("tree", "forest", "boosted"):
         found = rules.filter(F.col("model") == model).collect()
         total, weight = ensemble_sum(found, feature, "prediction" if model == "boosted" else "share")
         score, sure = (1 / (1 + F.exp(-2 * total)), total > 0) if model == "boosted" else (total / weight, total / weight > 0.5)
-        rows = examples.select(F.lit(model).alias("model"), "line", _part(F.col("line")).alias("part"), "label", "n",
-                               score.alias("score"), sure.cast("double").alias("prediction"))
-        scored = rows if scored is None else scored.union(rows)
-    return scored
+        scores.append(F.struct(F.lit(model).alias("model"), score.alias("score"), sure.cast("double").alias("prediction")))
+    return (examples.select("line", _part(F.col("line")).alias("part"), "label", "n", F.inline(F.array(*scores)))
+            .select("model", "line", "part", "label", "n", "score", "prediction"))
 
 
 def tree_structure(spark: SparkSession, tables_dir: str) -> DataFrame:

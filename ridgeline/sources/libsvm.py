@@ -17,7 +17,7 @@ def example_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_examples(lines: DataFrame) -> DataFrame:
-    """label, 0-based ascending indices and values of each line (no size yet)."""
+    """label, 0-based ascending indices and values of each line (no size yet), after its other columns."""
     fields = F.filter(F.split(F.col("text"), r"\s+"), lambda f: f != "")
     entries = F.transform(F.slice(fields, 2, F.size(fields)),
                           lambda e: F.struct(
@@ -25,7 +25,7 @@ def parse_examples(lines: DataFrame) -> DataFrame:
                               F.split(e, ":").getItem(1).cast("double").alias("value")))
     sorted_entries = F.array_sort(entries)
     return lines.select(
-        "line",
+        *[c for c in lines.columns if c != "text"],
         F.get(fields, 0).cast("double").alias("label"),
         F.transform(sorted_entries, lambda s: s["index"]).alias("indices"),
         F.transform(sorted_entries, lambda s: s["value"]).alias("values"),
