@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import ensure_checkpoint_dir
+
 # The stop words removed from article tokens, as a fixed list.
 STOP_WORDS = ["the", "a", "an", "of", "or", "in", "for", "by", "on", "but", "is", "not", "with", "as", "was",
               "if", "they", "are", "this", "and", "it", "have", "from", "at", "my", "be", "that", "to"]
@@ -84,10 +86,12 @@ def hashed_term_frequencies(docs: DataFrame, tokens: str = "tokens", dim: int =
 
 
 def inverse_document_frequency(tf: DataFrame, train_docs: DataFrame) -> tuple[DataFrame, int]:
-    """(term, idf) with idf = ln((N + 1) / (df + 1)) over training documents, and N."""
+    """(term, idf) with idf = ln((N + 1) / (df + 1)) over training documents, and N.
+
+    `tf` has the terms of the training documents only.
+    """
     n = train_docs.count()
-    df = tf.join(train_docs.select("doc_id"), "doc_id", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"))
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return df.select("term", F.log(F.lit(float(n + 1)) / (F.col("df") + F.lit(1.0))).alias("idf")), n
 
 
@@ -105,7 +109,8 @@ def naive_bayes_topics(train_w: DataFrame, train_docs: DataFrame, test_w: DataFr
     Classes are the training topics numbered by name.  A test document's score for class c is
     prior_c + S_d base_c + sum over its terms seen in c of w (ln(W_ct + l) - ln(l)), where S_d is
     its total weight and base_c = ln(l) - ln(W_c + V l): terms absent from a class contribute
-    through base_c alone, so only (class, term) pairs that occur in training are joined.
+    through base_c alone, so only terms that occur in training are joined.  A term has one row with a
+    column for each class, which keeps a document's partial sums together in the shuffle.
     """
     classes = [r["topic"] for r in train_docs.select("topic").distinct().orderBy("topic").collect()]
     n_classes = len(classes)
@@ -114,25 +119,25 @@ def naive_bayes_topics(train_w: DataFrame, train_docs: DataFrame, test_w: DataFr
     per_class = train_docs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_c")).collect()
     n_c = {r["topic"]: r["n_c"] for r in per_class}
     n = sum(n_c.values())
-    class_term = (train_w.join(train_docs.select("doc_id", "topic"), "doc_id")
-                  .groupBy("topic", "term").agg(F.sum("weight").alias("w")))
-    w_c = {r["topic"]: r["s"] for r in class_term.groupBy("topic").agg(F.sum("w").alias("s")).collect()}
+    of_class = [f"_c{i}" for i in range(n_classes)]
+    ensure_checkpoint_dir(train_docs.sparkSession)
+    terms = (train_w.join(train_docs.select("doc_id", "topic"), "doc_id").groupBy("term")
+             .agg(*[F.sum(F.when(F.col("topic") == c, F.col("weight"))).alias(name) for c, name in zip(classes, of_class)])).checkpoint()
+    w_c = terms.agg(*[F.sum(name).alias(name) for name in of_class]).first()
     lam = smoothing
     prior = [math.log(n_c.get(c, 0) + lam) - math.log(n + n_classes * lam) for c in classes]
-    base = [math.log(lam) - math.log((w_c.get(c) or 0.0) + vocabulary * lam) for c in classes]
-    index = {c: i for i, c in enumerate(classes)}
-    idx_map = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(index[c]))])
-    delta = class_term.select(idx_map[F.col("topic")].alias("c"), "term",
-                              (F.log(F.col("w") + F.lit(lam)) - F.lit(math.log(lam))).alias("delta"))
-    partial = (test_w.join(delta, "term").groupBy("doc_id", "c").agg(F.sum(F.col("weight") * F.col("delta")).alias("p"))
-               .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("c", "p"))).alias("partial")))
+    base = [math.log(lam) - math.log((w or 0.0) + vocabulary * lam) for w in w_c]
+    deltas = terms.select("term", *[(F.log(F.col(name) + F.lit(lam)) - F.lit(math.log(lam))).alias(name) for name in of_class])
+    partial = (test_w.join(deltas, "term").groupBy("doc_id")
+               .agg(*[F.sum(F.col("weight") * F.col(name)).alias(name) for name in of_class])
+               .select("doc_id", F.array(*of_class).alias("partial")))
     totals = test_w.groupBy("doc_id").agg(F.sum("weight").alias("s"))
     docs = test_docs.select("doc_id", "topic").join(totals, "doc_id", "left").join(partial, "doc_id", "left")
     prior_a = F.array(*[F.lit(p) for p in prior])
     base_a = F.array(*[F.lit(b) for b in base])
     s = F.coalesce(F.col("s"), F.lit(0.0))
     scores = F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda i: F.get(prior_a, i) + s * F.get(base_a, i)
-                         + F.coalesce(F.col("partial")[i], F.lit(0.0)))
+                         + F.coalesce(F.get("partial", i), F.lit(0.0)))
     names = F.array(*[F.lit(c) for c in classes])
     scored = docs.withColumn("_scores", scores)
     best = F.array_position("_scores", F.array_max("_scores"))

@@ -14,6 +14,7 @@ from ridgeline.operators.ranking import top_k, top_k_per_group
 from ridgeline.operators.word_vectors import nearest_words, word_vectors
 from ridgeline.session import Workspace
 from ridgeline.sources.news import news_corpus as read_corpus
+from ridgeline.sources.news import split_from_path
 
 SMOOTHING = 0.1
 VOCABULARY = 2 ** 18
@@ -25,6 +26,11 @@ def is_train() -> F.Column:
     return F.col("split") == "train"
 
 
+def of_train() -> F.Column:
+    """`is_train` for rows that only have the article's doc_id: its path names the split, so no join is needed."""
+    return split_from_path(F.col("doc_id")) == "train"
+
+
 def news_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id (path), split, topic and the untouched text of every article."""
     return read_corpus(spark, tables_dir)
@@ -158,7 +164,7 @@ def _tfidf(spark: SparkSession, tables_dir: str, ws: Workspace):
     cleaned = ws.checkpoint(cleaned, "tokens")
     tf = ws.checkpoint(tx.term_counts(cleaned), "term_counts")
     train_docs = cleaned.filter(is_train()).select("doc_id", "topic")
-    idf, n_train = tx.inverse_document_frequency(tf, train_docs)
+    idf, n_train = tx.inverse_document_frequency(tf.filter(of_train()), train_docs)
     return cleaned, tf, idf, n_train, train_docs, rare
 
 
@@ -181,8 +187,8 @@ FROM tf LEFT JOIN df USING (term), n
 
 def news_tfidf_weight_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest stored weight per training article, plus a whole-corpus row."""
-    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, Workspace(spark, "news_tfidf_weight_range"))
-    weights = tx.tfidf(tf.join(train_docs.select("doc_id"), "doc_id", "left_semi"), idf, n_train)
+    _, tf, idf, n_train, _, _ = _tfidf(spark, tables_dir, Workspace(spark, "news_tfidf_weight_range"))
+    weights = tx.tfidf(tf.filter(of_train()), idf, n_train)
     return weights.rollup("doc_id").agg(F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight"))
 
 
@@ -214,7 +220,7 @@ def news_topic_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     every pair of topics.  Only the articles named by the pairs are joined."""
     ws = Workspace(spark, "news_topic_similarity")
     cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, ws)
-    weights = ws.checkpoint(tx.tfidf(tf.join(train_docs.select("doc_id"), "doc_id", "left_semi"), idf, n_train)
+    weights = ws.checkpoint(tx.tfidf(tf.filter(of_train()), idf, n_train)
                             .select("doc_id", "term", "weight"), "train_weights")
     with_terms = train_docs.join(weights.select("doc_id").distinct(), "doc_id", "left_semi")
     firsts = tx.first_docs_per_topic(with_terms, 2)
@@ -264,19 +270,18 @@ JOIN nr nb ON nb.doc_id = p.doc_b
 """
 
 
-def _classify(spark: SparkSession, ws: Workspace, train_w, train_docs, test_w, test_docs, name: str) -> dict:
-    preds = tx.naive_bayes_topics(train_w, train_docs, test_w, test_docs, SMOOTHING, VOCABULARY)
+def _classify(ws: Workspace, weights: DataFrame, docs: DataFrame, name: str) -> dict:
+    """Learn topics from the training articles' term weights and score the test articles."""
+    train_docs, test_docs = (docs.filter(side).select("doc_id", "topic") for side in (is_train(), ~is_train()))
+    preds = tx.naive_bayes_topics(weights.filter(of_train()), train_docs, weights.filter(~of_train()), test_docs, SMOOTHING, VOCABULARY)
     ws.write(preds, f"{name}_predictions")
     return multiclass_summary(ws.read(f"{name}_predictions"), "topic", "predicted")
 
 
 def _tfidf_classifier(spark: SparkSession, tables_dir: str, ws: Workspace) -> dict:
-    cleaned, tf, idf, n_train, train_docs, _ = _tfidf(spark, tables_dir, ws)
+    cleaned, tf, idf, n_train, _, _ = _tfidf(spark, tables_dir, ws)
     weights = ws.checkpoint(tx.tfidf(tf, idf, n_train).select("doc_id", "term", "weight"), "weights")
-    test_docs = cleaned.filter(~is_train()).select("doc_id", "topic")
-    train_w = weights.join(train_docs.select("doc_id"), "doc_id", "left_semi")
-    test_w = weights.join(test_docs.select("doc_id"), "doc_id", "left_semi")
-    return _classify(spark, ws, train_w, train_docs, test_w, test_docs, "tfidf")
+    return _classify(ws, weights, cleaned, "tfidf")
 
 
 def news_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,10 +299,7 @@ def news_tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     corpus = read_corpus(spark, tables_dir)
     raw = corpus.select("doc_id", "split", "topic", tx.space_tokens(F.col("text"), lower=False).alias("tokens"))
     counts = tx.term_counts(raw).select("doc_id", "term", F.col("tf").cast("double").alias("weight"))
-    train_docs = raw.filter(is_train()).select("doc_id", "topic")
-    test_docs = raw.filter(~is_train()).select("doc_id", "topic")
-    base_m = _classify(spark, ws, counts.join(train_docs.select("doc_id"), "doc_id", "left_semi"), train_docs,
-                       counts.join(test_docs.select("doc_id"), "doc_id", "left_semi"), test_docs, "baseline")
+    base_m = _classify(ws, counts, raw, "baseline")
     rows = [("tfidf", tfidf_m["accuracy"], tfidf_m["weighted_f1"], tfidf_m["n"]),
             ("baseline", base_m["accuracy"], base_m["weighted_f1"], base_m["n"])]
     return spark.createDataFrame(rows, "method string, accuracy double, weighted_f1 double, n_test bigint")

@@ -65,6 +65,23 @@ def test_naive_bayes_topics_match_brute_force(spark):
     assert got == brute_nb(train, test, 0.1, 16)
 
 
+def test_topic_scores_leave_the_term_join_as_one_row_a_document(spark):
+    weights = spark.createDataFrame([("a", "red", 2.0), ("b", "blue", 1.0)], "doc_id string, term string, weight double")
+    docs = spark.createDataFrame([("a", "x"), ("b", "y")], "doc_id string, topic string")
+    scored = tx.naive_bayes_topics(weights, docs, weights, docs, 0.1, 16)
+    assert {r.doc_id: r.predicted for r in scored.collect()} == {"a": "x", "b": "y"}
+    # rows of one class each would be gathered again behind the shuffle
+    assert "collect_list" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_document_frequencies_need_no_join(spark):
+    tf = spark.createDataFrame([("a", "red", 2), ("b", "red", 1), ("b", "blue", 1)], "doc_id string, term string, tf long")
+    idf, n = tx.inverse_document_frequency(tf, tf.select("doc_id").distinct())
+    assert n == 2
+    assert {r.term: r.idf for r in idf.collect()} == pytest.approx({"red": 0.0, "blue": math.log(1.5)})
+    assert "Join" not in idf._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("text,expected", [("a  b\nc ", ["a", "b\nc"]), ("", [])])
 def test_space_tokens_keep_newlines(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
