@@ -298,7 +298,7 @@ def news_tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     tfidf_m = _tfidf_classifier(spark, tables_dir, ws)
     corpus = read_corpus(spark, tables_dir)
     raw = corpus.select("doc_id", "split", "topic", tx.space_tokens(F.col("text"), lower=False).alias("tokens"))
-    counts = tx.term_counts(raw).select("doc_id", "term", F.col("tf").cast("double").alias("weight"))
+    counts = ws.checkpoint(tx.term_counts(raw).select("doc_id", "term", F.col("tf").cast("double").alias("weight")), "space_counts")
     base_m = _classify(ws, counts, raw, "baseline")
     rows = [("tfidf", tfidf_m["accuracy"], tfidf_m["weighted_f1"], tfidf_m["n"]),
             ("baseline", base_m["accuracy"], base_m["weighted_f1"], base_m["n"])]

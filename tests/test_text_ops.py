@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 from ridgeline.operators import text as tx
+from ridgeline.plans import news
+from ridgeline.session import Workspace
 
 
 def test_clean_tokens_order_repeats_and_rare_words(spark):
@@ -104,3 +106,15 @@ def test_hour_of_day_in_other_zones(spark):
     tokyo = [r.h for r in df.select(hour_of_day(F.col("ts"), "Asia/Tokyo").alias("h")).collect()]
     assert utc == [0, 23, 23]
     assert tokyo == [9, 8, 8]
+
+
+def test_tokenizer_comparison_counts_raw_terms_once(spark, tmp_path, monkeypatch):
+    # Made-up articles for the test.
+    posts = [(f"/news/{split}/{topic}/{i}", f"{topic} talk about {topic} again") for split in ("train", "test") for topic in ("ships", "trees") for i in range(3)]
+    spark.createDataFrame(posts, "path string, text string").write.parquet(str(tmp_path / "news_posts.parquet"))
+    written, write = {}, Workspace.write
+    monkeypatch.setattr(Workspace, "write", lambda self, df, name, *rest: written.setdefault(name, write(self, df, name, *rest)))
+    rows = news.news_tokenizer_comparison(spark, str(tmp_path)).collect()
+    assert [(r.method, r.accuracy, r.n_test) for r in rows] == [("tfidf", 1.0, 6), ("baseline", 1.0, 6)]
+    # both the training and the test side read these counts
+    assert spark.read.parquet(written["space_counts"]).count() == 12 * 4
