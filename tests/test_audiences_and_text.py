@@ -26,6 +26,18 @@ def test_users_with_many_films_are_taken_in_parts(spark, tiny_dir, monkeypatch):
     assert_same_rows(audiences.films_rated_together(spark, tiny_dir), tiny_dir, audiences.FILMS_RATED_TOGETHER_SQL)
 
 
+def test_only_the_best_matches_of_a_film_leave_its_task(spark, small_dir, monkeypatch):
+    rows, rank = [], audiences.top_k_per_group
+
+    def ranked(found, *args):
+        rows.append(found.groupBy("film").count().agg({"count": "max"}).first()[0])
+        return rank(found, *args)
+
+    monkeypatch.setattr(audiences, "top_k_per_group", ranked)
+    audiences.films_rated_together(spark, small_dir, 3)
+    assert rows == [3]
+
+
 def test_scores_survive_restart_repeats_and_late_rows(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, *places = (os.path.join(root, p) for p in ("events", "checkpoint", "results"))
