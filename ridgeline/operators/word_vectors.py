@@ -26,8 +26,13 @@ def neighbour_counts(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
                             F.slice("tokens", F.lit(offset + 1), F.greatest(F.size("tokens") - offset, F.lit(0))).alias("context"))
 
     pairs = tokens.filter(F.size("tokens") > 1).select(F.inline(F.concat(*(after(i) for i in range(1, window + 1))))).toDF("word", "context")
-    counts = pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
-    return counts.union(counts.select("context", "word", "n")).groupBy("word", "context").agg(F.sum("n").alias("n"))
+    # both orders of two words are counted as one, and told apart again afterwards
+    swapped = F.col("context") < F.col("word")
+    counts = pairs.groupBy(F.when(swapped, F.col("context")).otherwise(F.col("word")).alias("word"),
+                           F.when(swapped, F.col("word")).otherwise(F.col("context")).alias("context")).agg(F.count(F.lit(1)).alias("n"))
+    one, other = F.struct("word", "context", "n"), F.struct(F.col("context").alias("word"), F.col("word").alias("context"), "n")
+    twice = F.struct("word", "context", (2 * F.col("n")).alias("n"))
+    return counts.select(F.inline(F.when(F.col("word") == F.col("context"), F.array(twice)).otherwise(F.array(one, other))))
 
 
 def word_vectors(ws: Workspace, tokens: DataFrame, size: int = 50, window: int = WINDOW, least_count: int = LEAST_COUNT,

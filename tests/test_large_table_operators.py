@@ -53,3 +53,9 @@ def test_neighbour_counts(spark):
     tokens = spark.createDataFrame([(["a", "b", "a", "c"],), (["a"],), ([],)], "tokens array<string>")
     got = {(r.word, r.context): r.n for r in neighbour_counts(tokens, 2).collect()}
     assert got == {("a", "b"): 2, ("b", "a"): 2, ("a", "a"): 2, ("b", "c"): 1, ("c", "b"): 1, ("a", "c"): 1, ("c", "a"): 1}
+
+
+def test_pairs_of_words_are_shuffled_once(spark):
+    tokens = spark.createDataFrame([(["a", "b", "a", "c"],)], "tokens array<string>")
+    plan = neighbour_counts(tokens, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
