@@ -140,3 +140,16 @@ def test_training_longer_keeps_no_more_shuffles(spark):
         return [side.rdd.toDebugString().decode().count("CoGroupedRDD") for side in operators.fit_numbered(ratings, 3, iterations)]
 
     assert shuffles(7) == shuffles(2)
+
+
+def test_training_reads_numbered_ratings_without_shuffles(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(20) for i in range(8)], "user_id long, item_id long, rating double")
+    shuffles, fit = [], operators.fit_numbered
+
+    def watched(train, *settings):
+        shuffles.append(train.rdd.toDebugString().decode().count("ShuffledRowRDD"))
+        return fit(train, *settings)
+
+    monkeypatch.setattr(operators, "fit_numbered", watched)
+    users, items = operators.fit_als(spark, ratings, 3, 2)
+    assert (users.count(), items.count()) == (20, 8) and shuffles == [0]
